@@ -75,3 +75,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/caterlink/{label}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value when Spark sends them to Python
+    workers, so tasks run even where the package is not installed on executors.
+    (On a cluster the package is normally shipped with ``--py-files``.)"""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
