@@ -23,7 +23,13 @@ OUTCOME_SCHEMA = ("key string, success boolean, id string, error_code string, "
 
 
 class TransientError(Exception):
-    """A fault worth retrying (timeout, expired session, lock)."""
+    """A fault worth retrying (timeout, expired session, lock).
+
+    Retries test the ``transient`` attribute rather than the class, so any
+    receiver's own exception type can opt in.
+    """
+
+    transient = True
 
 
 Result = tuple[bool, str | None, str | None, str | None]   # success, id, code, message
@@ -36,7 +42,9 @@ def send_with_retry(send: Sender, batch: list[dict], max_attempts: int) -> tuple
     for attempt in range(1, max_attempts + 1):
         try:
             results = send(batch)
-        except TransientError as fault:
+        except Exception as fault:
+            if not getattr(fault, "transient", False):
+                raise
             if attempt == max_attempts:
                 return [(False, None, "TRANSIENT", str(fault))] * len(batch), attempt
             continue

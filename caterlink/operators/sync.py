@@ -181,3 +181,121 @@ def plan_client_changes(clients: DataFrame) -> DataFrame:
         .when(F.col("a.crm_id").isNull(), F.lit("create")).otherwise(F.lit("update"))
         .alias("change"))
     return client_rows.unionByName(address_rows)
+
+
+class WriteFailed(RuntimeError):
+    """A write whose policy is to stop at the first failed row."""
+
+
+def delete_bonus_change_logs(target: DataFrame, logs: DataFrame):
+    """Delete bonus change logs by id; failures are only reported."""
+    return delete_by_id(target, logs)
+
+
+def update_bonus_periods(target: DataFrame, periods: DataFrame,
+                         assign: Mapping[str, Column]) -> DataFrame:
+    """Update bonus periods by id and raise on the first failed row.
+
+    Nothing is returned until every row is known to succeed, so a failure
+    leaves the caller's target unchanged.
+    """
+    new_target, outcomes = update_by_id(target, periods, assign)
+    first_failure = outcomes.where(~F.col("success")).select("key").first()
+    if first_failure is not None:
+        raise WriteFailed(f"bonus period {first_failure['key']} could not be updated")
+    return new_target
+
+
+def upsert_activities(tasks: DataFrame, events: DataFrame, activities: DataFrame,
+                      type_map: Mapping[str, str], as_of):
+    """Upsert routed activities as tasks and events on the hub activity id.
+
+    Returns ``(tasks, events, outcomes)``; each outcome carries the ledger key
+    of its activity (account, activity date and call type) as ``key`` and the
+    activity id as ``activity_id``.
+    """
+    routed = route_activities(activities, type_map)
+    one = one_per_key(routed, "customer_hub_activity_id", [F.col("activity_date"), F.col("subject")])
+    assign = {"customer_hub_activity_id": F.col("customer_hub_activity_id"),
+              "ccd_account_number": F.col("ccd_account_number"),
+              "activity_date": F.col("activity_date"), "call_type": F.col("call_type"),
+              "subject": F.col("subject")}
+    results = []
+    new_targets = []
+    for target, object_type in ((tasks, "Task"), (events, "Event")):
+        rows = one.where(F.col("object_type") == object_type)
+        new_target, outcomes = upsert_by_key(target, rows, "customer_hub_activity_id",
+                                             F.col("customer_hub_activity_id"), assign,
+                                             entity=object_type, as_of=as_of)
+        new_targets.append(new_target)
+        results.append(outcomes.withColumn("object_type", F.lit(object_type)))
+    outcomes = results[0].unionByName(results[1])
+    ledger_key = one.select(
+        F.col("customer_hub_activity_id").alias("activity_id"),
+        F.concat_ws("|", F.col("ccd_account_number"), F.col("activity_date").cast("string"),
+                    F.col("call_type")).alias("ledger_key"),
+        F.to_json(F.struct(*[F.col(c) for c in activities.columns])).alias("payload"))
+    outcomes = outcomes.join(ledger_key, outcomes["key"] == ledger_key["activity_id"], "left") \
+        .drop("key").withColumnRenamed("ledger_key", "key")
+    return new_targets[0], new_targets[1], outcomes
+
+
+def upsert_clients(accounts: DataFrame, leads: DataFrame, addresses: DataFrame,
+                   clients: DataFrame, as_of):
+    """Create, then update, then delete CRM accounts, leads and addresses.
+
+    ``clients`` has ``hub_client_id``, ``crm_id``, ``client_type``, ``name`` and
+    ``addresses`` (array of ``customer_hub_id``, ``crm_id``, ``is_delete``).
+    Clients of type ``CLIENT`` live on Account, others on Lead.  Returns
+    ``(accounts, leads, addresses, clients, outcomes)`` where the clients and
+    their addresses carry the CRM ids assigned on creation.  Each record's
+    outcome is independent: one failure never stops the rest.
+    """
+    plan = plan_client_changes(clients)
+    names = clients.select(F.col("hub_client_id").alias("client_hub_id"), "name")
+    client_plan = plan.where(F.col("entity") == "client").join(names, "client_hub_id")
+    assign = {"hub_id": F.col("hub_id"), "name": F.col("name")}
+    outcomes = []
+    targets = {}
+    for target, obj in ((accounts, "Account"), (leads, "Lead")):
+        mine = client_plan.where(F.col("object") == obj)
+        created, out_c = insert_rows(target, mine.where(F.col("change") == "create"), "hub_id",
+                                     assign, entity=obj)
+        updated, out_u = update_by_id(
+            created, mine.where(F.col("change") == "update").withColumnRenamed("crm_id", "id"),
+            {"name": F.col("name")})
+        targets[obj] = updated
+        outcomes += [out_c.withColumn("object", F.lit(obj)),
+                     out_u.withColumn("object", F.lit(obj))]
+    addr_plan = plan.where(F.col("entity") == "address")
+    addr_assign = {"hub_id": F.col("hub_id"), "client_hub_id": F.col("client_hub_id")}
+    created, out_ac = insert_rows(addresses, addr_plan.where(F.col("change") == "create"),
+                                  "hub_id", addr_assign, entity="Address")
+    updated, out_au = update_by_id(
+        created, addr_plan.where(F.col("change") == "update").withColumnRenamed("crm_id", "id"),
+        {"client_hub_id": F.col("client_hub_id")})
+    kept, out_ad = delete_by_id(
+        updated, addr_plan.where(F.col("change") == "delete").withColumnRenamed("crm_id", "id"))
+    outcomes += [o.withColumn("object", F.lit("Address")) for o in (out_ac, out_au, out_ad)]
+    all_outcomes = outcomes[0]
+    for o in outcomes[1:]:
+        all_outcomes = all_outcomes.unionByName(o)
+    # Copy the ids of created records back to clients and their addresses.
+    created_ids = all_outcomes.where((F.col("action") == "insert") & F.col("success")).select(
+        F.col("key").alias("_hub"), F.col("id").alias("_new_id"))
+    with_ids = clients.join(created_ids, clients["hub_client_id"] == created_ids["_hub"], "left") \
+        .withColumn("crm_id", F.coalesce("crm_id", "_new_id")).drop("_hub", "_new_id")
+    exploded = with_ids.select("hub_client_id", F.posexplode_outer("addresses").alias("pos", "a"))
+    fixed = exploded.join(created_ids, exploded["a.customer_hub_id"] == created_ids["_hub"],
+                          "left").select(
+        "hub_client_id", "pos",
+        F.when(F.col("a").isNotNull(), F.struct(
+            F.col("a.customer_hub_id").alias("customer_hub_id"),
+            F.coalesce(F.col("a.crm_id"), F.col("_new_id")).alias("crm_id"),
+            F.col("a.is_delete").alias("is_delete"))).alias("a"))
+    renested = fixed.groupBy("hub_client_id").agg(
+        F.filter(F.transform(F.sort_array(F.collect_list(F.struct("pos", "a"))),
+                             lambda x: x["a"]), lambda x: x.isNotNull()).alias("_addresses"))
+    clients_out = with_ids.join(renested, "hub_client_id", "left").withColumn(
+        "addresses", F.col("_addresses")).drop("_addresses")
+    return targets["Account"], targets["Lead"], kept, clients_out, all_outcomes

@@ -158,3 +158,12 @@ SELECT k.business_day, k.cafe_nbr, k.pos_ord_nbr, k.cust_nbr,
        CAST(CASE WHEN k.resolve_code < 0 THEN k.resolve_code ELSE cnt.n END AS INTEGER)
          AS result_code
 FROM k JOIN cnt USING (business_day, cafe_nbr, pos_ord_nbr, cust_nbr)"""
+
+MARK_DCR_PROCESSED_SQL = f"""
+WITH sent AS (SELECT DISTINCT reassignment_id FROM ({sales_plan.DCR_SALES_TO_PROCESS_SQL}))
+SELECT r.reassignment_id, r.order_date, r.cafe_nbr, r.pos_ord_nbr, r.dest_to, r.gross_loc_amt,
+       CAST(CASE WHEN s.reassignment_id IS NOT NULL THEN 1 ELSE r.sf_processed_flag END AS INTEGER)
+         AS sf_processed_flag,
+       r.edw_processed_flag, r.requested_by, r.insert_dttm,
+       (SELECT count(*) FROM sent) AS marked_count
+FROM reassignments r LEFT JOIN sent s USING (reassignment_id)"""

@@ -352,3 +352,58 @@ def merge_status_sync(spark: SparkSession, root: str, since=merge_plan.SINCE, as
                           lambda: t.member_merges.agg(F.max("update_dttm")).first()[0], body)
     return store.read("crm_merge_statuses").select("name", "status")
 
+
+
+# --- the same results in SQL -------------------------------------------------------------
+
+CATERING_SALES_SYNC_SQL = f"""
+WITH s AS ({sales_plan.CATERING_SALES_BY_DATE_SQL}),
+keys AS (SELECT DISTINCT CAST(transaction_num AS VARCHAR) AS k FROM s),
+m AS (SELECT trim(ccd_sales_number) AS k, count(*) AS n FROM opportunities
+      WHERE ccd_sales_number IS NOT NULL GROUP BY 1)
+SELECT keys.k AS ccd_sales_number,
+       CASE WHEN m.n IS NULL THEN 'insert' WHEN m.n = 1 THEN 'update' ELSE 'fail' END AS action,
+       (m.n IS NULL OR m.n = 1) AS success
+FROM keys LEFT JOIN m USING (k)"""
+
+CAFE_FEED_SYNC_SQL = f"""
+WITH s AS ({cafe_plan.CAFE_DATA_SQL}),
+keys AS (SELECT DISTINCT CAST(cafe_nbr AS VARCHAR) AS k FROM s),
+m AS (SELECT trim(caf_number) AS k, count(*) AS n FROM crm_cafes
+      WHERE caf_number IS NOT NULL GROUP BY 1)
+SELECT keys.k AS caf_number,
+       CASE WHEN m.n IS NULL THEN 'insert' WHEN m.n = 1 THEN 'update' ELSE 'fail' END AS action,
+       (m.n IS NULL OR m.n = 1) AS success
+FROM keys LEFT JOIN m USING (k)"""
+
+DEAD_CAFE_CLEANUP_SQL = f"""
+SELECT id, caf_number FROM crm_cafes
+WHERE trim(caf_number) IN (SELECT CAST(cafe_nbr AS VARCHAR) FROM ({cafe_plan.DEAD_CAFES_SQL}))"""
+
+_ORDER_ID_RESULTS_SQL = """
+WITH req AS (
+  SELECT DISTINCT business_day, store_nbr, transaction_num, cust_acct
+  FROM ({cat30})),
+cafe_n AS (SELECT cafe_nbr, count(*) AS n, min(cafe_dw_id) AS id FROM cafes GROUP BY 1),
+mem_n AS (SELECT catering_cust_nbr, count(*) AS n FROM members GROUP BY 1),
+coded AS (
+  SELECT r.*, c.id AS cafe_id,
+         CASE WHEN m.n IS NULL THEN -2
+              WHEN coalesce(c.n, 0) <> 1 OR m.n <> 1 THEN -1 ELSE 0 END AS code
+  FROM req r LEFT JOIN cafe_n c ON c.cafe_nbr = r.store_nbr
+  LEFT JOIN mem_n m ON m.catering_cust_nbr = r.cust_acct)
+SELECT {columns},
+       CAST(CASE WHEN code < 0 THEN code ELSE (
+         SELECT count(*) FROM cafe_orders o
+         WHERE o.cafe_ord_dw_id = coded.transaction_num AND o.cafe_dw_id = coded.cafe_id
+           AND o.day_dw_id = CAST(strftime(coded.business_day, '%Y%m%d') AS BIGINT)) END
+         AS INTEGER) AS result_code
+FROM coded"""
+
+MEMBER_NUMBER_SYNC_SQL = _ORDER_ID_RESULTS_SQL.format(
+    cat30=sales_plan.CAT30_SALES_BY_DATE_SQL,
+    columns="coded.transaction_num, coded.cust_acct, coded.store_nbr, coded.business_day")
+
+REASSIGN_CLIENT_BY_ORDER_ID_SQL = _ORDER_ID_RESULTS_SQL.format(
+    cat30=sales_plan.CAT30_SALES_BY_DATE_SQL,
+    columns="coded.business_day, coded.store_nbr, coded.transaction_num, coded.cust_acct")
