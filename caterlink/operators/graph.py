@@ -24,19 +24,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = both.distinct().checkpoint()
     labels = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")) \
-        .withColumnRenamed("a", "vertex").checkpoint()
+        .withColumnRenamed("a", "vertex")
     for _ in range(max_rounds):
         spread = (links.join(labels.withColumnRenamed("vertex", "b"), "b")
                   .groupBy("a").agg(F.min("label").alias("cand"))
                   .withColumnRenamed("a", "vertex"))
         merged = labels.join(spread, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("cand", "label")).alias("label"))
+            "vertex", F.col("label").alias("old"),
+            F.least("label", F.coalesce("cand", "label")).alias("label"))
         hop = merged.select(F.col("vertex").alias("label"), F.col("label").alias("hop"))
         jumped = merged.join(hop, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("hop", "label")).alias("label")).checkpoint()
-        settled = (jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
-                   .where(F.col("label") != F.col("old")).isEmpty())
-        labels = jumped
-        if settled:
+            "vertex", F.least("label", F.coalesce("hop", "label")).alias("label"),
+            "old").checkpoint()
+        labels = jumped.select("vertex", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
