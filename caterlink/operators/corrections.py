@@ -63,8 +63,19 @@ def resolve_sale_keys(requests: DataFrame, cafes: DataFrame, members: DataFrame,
         code.alias("resolve_code"))
 
 
+def touched_days(resolved: DataFrame) -> list[int]:
+    """Business days (``day_dw_id``) that resolved corrections touch.
+
+    Bounded by the calendar, so it is fetched to the driver and used as a
+    partition filter on the facts.
+    """
+    days = resolved.where(F.col("resolve_code") == 0).select("day_dw_id").distinct()
+    return sorted(r[0] for r in days.collect())
+
+
 def reassign_client(orders: DataFrame, lines: DataFrame, resolved: DataFrame,
-                    sale_key: str, request_cols: list[str], as_of):
+                    sale_key: str, request_cols: list[str], as_of,
+                    days: list[int] | None = None):
     """Apply resolved corrections to both facts.
 
     ``sale_key`` is the third key besides day and cafe (``pos_ord_nbr`` or
@@ -75,8 +86,13 @@ def reassign_client(orders: DataFrame, lines: DataFrame, resolved: DataFrame,
 
     Returns ``(results, new_orders, new_lines)``: one result row per request
     (``result_code`` = its resolve code when negative, else the number of
-    orders on its key), and the rewritten facts.
+    orders on its key), and the rewritten facts.  With ``days`` (see
+    ``touched_days``) the facts are read and returned for those business days
+    only, so a batch of corrections rewrites only the partitions it touches.
     """
+    if days is not None:
+        orders = orders.where(F.col("day_dw_id").isin(days))
+        lines = lines.where(F.col("day_dw_id").isin(days))
     keys = ["day_dw_id", "cafe_dw_id", sale_key]
     good = resolved.where(F.col("resolve_code") == 0)
     per_key = good.groupBy(*keys).agg(

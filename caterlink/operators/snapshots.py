@@ -7,6 +7,11 @@ writes every new table version to its own folder and then writes one small
 manifest naming them; the manifest write is the commit.  A run that stops
 before it leaves no visible change, and readers always see whole versions.
 One writer per store is assumed, as for the scheduled jobs.
+
+Large facts need not be rewritten whole: ``commit(..., partitions=...)``
+replaces only the given values of a partition column (business days), written
+as new folders, while the manifest keeps pointing at the previous files for
+every other value.
 """
 
 from __future__ import annotations
@@ -38,42 +43,101 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def latest(self) -> tuple[int, dict[str, str], dict]:
-        """``(version, {table: path}, meta)`` of the last commit, or version 0."""
+    def latest(self) -> tuple[int, dict, dict]:
+        """``(version, {table: entry}, meta)`` of the last commit, or version 0.
+
+        An entry is a folder path, or for a table with replaced partitions a
+        dict ``{"base": entry or None, "column": name, "parts": {value: path}}``.
+        """
         manifests = self._manifests()
         row = None if manifests is None else manifests.orderBy(F.col("version").desc()).first()
         if row is None:
             return 0, {}, {}
         return row["version"], json.loads(row["tables"]), json.loads(row["meta"] or "{}")
 
+    def _read_entry(self, name: str, entry) -> DataFrame:
+        if entry is None:
+            if self.base is None:
+                raise KeyError(f"table {name} has no committed version")
+            return read_table(self.spark, name, self.base)
+        if isinstance(entry, str):
+            return self.spark.read.parquet(entry)
+        column, parts = entry["column"], entry["parts"]
+        base = self._read_entry(name, entry["base"])
+        if not parts:
+            return base
+        kept = base.where(~F.col(column).isin([int(v) for v in parts]))
+        paths = [p for p in parts.values() if p]
+        if not paths:
+            return kept
+        # Leaf folders are read in one scan; the partition value comes back
+        # from each file's path.
+        replaced = self.spark.read.schema(base.drop(column).schema).parquet(*paths).withColumn(
+            column, F.regexp_extract(F.input_file_name(), f"{column}=(-?[0-9]+)", 1)
+            .cast(base.schema[column].dataType))
+        return kept.unionByName(replaced.select(*base.columns))
+
     def read(self, name: str) -> DataFrame:
-        _, paths, _ = self.latest()
-        if name in paths:
-            return self.spark.read.parquet(paths[name])
-        if self.base is None:
-            raise KeyError(f"table {name} has no committed version")
-        return read_table(self.spark, name, self.base)
+        return self._read_entry(name, self.latest()[1].get(name))
 
     def has(self, name: str) -> bool:
         return name in self.latest()[1]
 
     def commit(self, frames: dict[str, DataFrame], meta: dict | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write each frame as a new version, then publish them in one manifest."""
-        version, paths, _ = self.latest()
+               partitions: dict[str, tuple[str, list[int], DataFrame]] | None = None) -> int:
+        """Write each frame as a new version, then publish them in one manifest.
+
+        ``partitions`` maps a table to ``(column, values, rows)``: ``rows`` holds
+        the complete new contents of exactly those column values, which replace
+        the old ones; the rest of the table is not rewritten.
+        """
+        version, entries, _ = self.latest()
         version += 1
-        paths = dict(paths)
+        entries = dict(entries)
         for name, df in frames.items():
             path = f"{self.root}/{name}/v{version:012d}"
-            writer = df.write.mode("overwrite")
-            cols = (partition_by or {}).get(name)
-            if cols:
-                writer = writer.partitionBy(*cols)
-            writer.parquet(path)
-            paths[name] = path
-        record = {"version": version, "tables": json.dumps(paths, sort_keys=True),
+            df.write.mode("overwrite").parquet(path)
+            entries[name] = path
+        for name, (column, values, rows) in (partitions or {}).items():
+            folder = f"{self.root}/{name}/v{version:012d}"
+            # Rebalance: one hash partition per value, with adaptive execution
+            # splitting a large day and merging small ones, so files stay sized.
+            (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
+             .parquet(folder))
+            previous = entries.get(name)
+            if isinstance(previous, dict) and previous.get("column") == column:
+                parts, base = dict(previous["parts"]), previous["base"]
+            else:
+                parts, base = {}, previous
+            written = self._written_values(folder, column)
+            for value in values:
+                # A value with no rows left is simply dropped from the table.
+                parts[str(value)] = (f"{folder}/{column}={value}" if str(value) in written
+                                     else None)
+            entries[name] = {"base": base, "column": column, "parts": parts}
+        record = {"version": version, "tables": json.dumps(entries, sort_keys=True),
                   "meta": json.dumps({"committed_at": _dt.datetime.now().isoformat(),
                                       **(meta or {})}, default=str)}
         (self.spark.createDataFrame([record], "version bigint, tables string, meta string")
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/v{version:012d}"))
         return version
+
+    def compact(self, name: str, meta: dict | None = None) -> int:
+        """Fold a table's replaced partitions into one new full version.
+
+        Run it when many partitions have been replaced, so readers scan one
+        folder again instead of a base plus many partition folders.
+        """
+        entry = self.latest()[1].get(name)
+        if not isinstance(entry, dict):
+            return self.latest()[0]
+        return self.commit({name: self.read(name)}, {"job": f"compact {name}", **(meta or {})})
+
+    def _written_values(self, folder: str, column: str) -> set[str]:
+        """Partition values present in a just-written folder (from its file list)."""
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:
+            return set()
+        marker = f"/{column}="
+        return {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}

@@ -58,6 +58,9 @@ def run_incremental(store: SnapshotStore, job: str, clock: Callable[[], object],
                     body: Callable[[object], dict[str, DataFrame]], meta: dict | None = None):
     """Run ``body(since)`` and commit its tables with the advanced checkpoint.
 
+    ``body`` returns ``{table: frame}`` or ``(frames, partitions)`` as taken by
+    ``SnapshotStore.commit``.
+
     The clock is read **before** extracting, so rows changing during the run
     are picked up next time.  If ``body`` raises, nothing is committed and
     the checkpoint keeps both former values.  Row failures inside a
@@ -65,11 +68,12 @@ def run_incremental(store: SnapshotStore, job: str, clock: Callable[[], object],
     """
     since = last_run(store, job)
     now = clock()
-    frames = body(since)
-    checkpoints = advance_checkpoint(read_checkpoints(store), job, now)
+    result = body(since)
+    frames, partitions = result if isinstance(result, tuple) else (result, None)
     frames = dict(frames)
-    frames["checkpoints"] = checkpoints
-    return store.commit(frames, {"job": job, "clock": str(now), **(meta or {})})
+    frames["checkpoints"] = advance_checkpoint(read_checkpoints(store), job, now)
+    return store.commit(frames, {"job": job, "clock": str(now), **(meta or {})},
+                        partitions=partitions)
 
 
 # --- error ledger --------------------------------------------------------------------------

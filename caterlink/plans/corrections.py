@@ -58,14 +58,19 @@ def resolved_order_id_requests(t: Tables, requests: DataFrame | None = None) ->
 def apply_corrections(spark: SparkSession, t: Tables, store: SnapshotStore,
                       resolved: DataFrame, sale_key: str, request_cols: list[str], as_of,
                       process_id: int, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rewrite both facts, record results and audit rows, commit together."""
-    results, orders, lines = ops.reassign_client(t.cafe_orders, t.order_lines, resolved,
-                                                 sale_key, request_cols, as_of)
+    """Rewrite the touched days of both facts, record results and audit rows,
+    and commit them together."""
+    resolved = resolved.checkpoint()
+    days = ops.touched_days(resolved)
+    results, orders, lines = ops.reassign_client(store.read("cafe_orders"),
+                                                 store.read("order_lines"), resolved,
+                                                 sale_key, request_cols, as_of, days)
     results = results.checkpoint()
     audit = _append_audit(store, ops.audit_rows(results, request_cols, process_id))
-    frames = {"cafe_orders": orders, "order_lines": lines,
-              "correction_results": results, "audit": audit, **(extra or {})}
-    store.commit(frames, {"job": f"corrections-{process_id}", "as_of": as_of})
+    frames = {"correction_results": results, "audit": audit, **(extra or {})}
+    store.commit(frames, {"job": f"corrections-{process_id}", "as_of": as_of},
+                 partitions={"cafe_orders": ("day_dw_id", days, orders),
+                             "order_lines": ("day_dw_id", days, lines)})
     return store.read("correction_results")
 
 

@@ -154,14 +154,16 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
         outcomes = first.join(second.select("key"), "key", "left_anti").unionByName(second)
         ledger, _ = state.update_error_ledger(ledger, outcomes, "sales", as_of)
         requests = rows.select(*corr_plan.ORDER_ID_REQUEST).distinct()
-        resolved = corr_plan.resolved_order_id_requests(t, requests)
+        resolved = corr_plan.resolved_order_id_requests(t, requests).checkpoint()
+        days = corr_ops.touched_days(resolved)
         results, orders, lines = corr_ops.reassign_client(
-            t.cafe_orders, t.order_lines, resolved, "cafe_ord_dw_id",
-            corr_plan.ORDER_ID_REQUEST, as_of)
+            store.read("cafe_orders"), store.read("order_lines"), resolved, "cafe_ord_dw_id",
+            corr_plan.ORDER_ID_REQUEST, as_of, days)
         out = results.select("transaction_num", "cust_acct", "store_nbr", "business_day",
                              "result_code")
-        return {"opportunities": target, "error_ledger": ledger, "cafe_orders": orders,
-                "order_lines": lines, "member_sync_results": out}
+        return ({"opportunities": target, "error_ledger": ledger, "member_sync_results": out},
+                {"cafe_orders": ("day_dw_id", days, orders),
+                 "order_lines": ("day_dw_id", days, lines)})
 
     state.run_incremental(store, "member_number_sync", lambda: _data_clock(t), body)
     return store.read("member_sync_results")
@@ -292,14 +294,18 @@ def process_merge_requests(spark: SparkSession, root: str, as_of=merge_plan.AS_O
             if c == "update_dttm" else F.col(c) for c in t.members.columns])
 
     moves = merge_ops.order_moves(t.cafe_orders, t.members, replay).checkpoint()
-    orders = t.cafe_orders.join(moves.select("cafe_ord_dw_id", F.col("catering_member_dw_id")
-                                             .alias("_m")), "cafe_ord_dw_id", "left").select(*[
+    line_pairs = merge_ops.line_moves(t.order_lines, moves).checkpoint()
+    # Orders and lines change only on the business days of moved orders.
+    days = sorted(r[0] for r in moves.select("day_dw_id").distinct().collect())
+    day_orders = t.cafe_orders.where(F.col("day_dw_id").isin(days))
+    day_lines = t.order_lines.where(F.col("day_dw_id").isin(days))
+    orders = day_orders.join(moves.select("cafe_ord_dw_id", F.col("catering_member_dw_id")
+                                          .alias("_m")), "cafe_ord_dw_id", "left").select(*[
         F.coalesce("_m", c).alias(c) if c == "catering_member_dw_id" else F.col(c)
         for c in t.cafe_orders.columns])
 
-    line_pairs = merge_ops.line_moves(t.order_lines, moves).checkpoint()
     line_new = merge_ops.merged_line_members(line_pairs, as_of)
-    lines = t.order_lines.join(line_new.select(
+    lines = day_lines.join(line_new.select(
         "cafe_ord_line_item_dw_id", F.col("catering_member_dw_id").alias("_m"),
         F.col("version_increase").alias("_dv")), "cafe_ord_line_item_dw_id", "left").select(*[
             F.coalesce("_m", c).alias(c) if c == "catering_member_dw_id"
@@ -324,9 +330,11 @@ def process_merge_requests(spark: SparkSession, root: str, as_of=merge_plan.AS_O
     audit = state.append_audit(store, spark.createDataFrame(
         [(load_id, MERGE_PROCESS_ID, False, None, "process_merge_requests",
           as_timestamp(as_of))], state.AUDIT_SCHEMA))
-    store.commit({"members": members, "cafe_orders": orders, "order_lines": lines,
-                  "member_merges": queue, "merge_summary": summary, "audit": audit},
-                 {"job": "process_merge_requests", "load_id": load_id})
+    store.commit({"members": members, "member_merges": queue, "merge_summary": summary,
+                  "audit": audit},
+                 {"job": "process_merge_requests", "load_id": load_id},
+                 partitions={"cafe_orders": ("day_dw_id", days, orders),
+                             "order_lines": ("day_dw_id", days, lines)})
     return store.read("merge_summary")
 
 

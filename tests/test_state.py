@@ -119,3 +119,20 @@ def test_route_and_flags(spark):
                                     "crm_id string, client_type string")
     assert sorted(map(tuple, sync.clear_dirty_flags(clients).collect())) == [
         ("x", "Account", False), ("y", "Lead", False)]
+
+
+def test_partition_replacement_and_compaction(spark, workdir):
+    base = spark.createDataFrame([(20250101, 1, "a"), (20250101, 2, "b"), (20250102, 3, "c"),
+                                  (20250103, 4, "d")], "day_dw_id bigint, id int, v string")
+    store = SnapshotStore(spark, f"{workdir}/p")
+    store.commit({"facts": base})
+    day1 = spark.createDataFrame([(20250101, 1, "A")], "day_dw_id bigint, id int, v string")
+    store.commit({}, partitions={"facts": ("day_dw_id", [20250101, 20250103], day1)})
+    got = sorted(map(tuple, store.read("facts").collect()))
+    assert got == [(20250101, 1, "A"), (20250102, 3, "c")]
+    day2 = spark.createDataFrame([(20250102, 3, "C")], "day_dw_id bigint, id int, v string")
+    store.commit({}, partitions={"facts": ("day_dw_id", [20250102], day2)})
+    store.compact("facts")
+    assert isinstance(store.latest()[1]["facts"], str)
+    assert sorted(map(tuple, store.read("facts").collect())) == [(20250101, 1, "A"),
+                                                               (20250102, 3, "C")]
