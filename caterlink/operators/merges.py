@@ -205,24 +205,27 @@ def replay_component(requests: list[tuple[int, int, int]],
     return out
 
 
-def _replay_group(requests: pd.DataFrame, pointers: pd.DataFrame) -> pd.DataFrame:
+def _replay_bucket(requests: pd.DataFrame, pointers: pd.DataFrame) -> pd.DataFrame:
+    """Replay every component that hashed into one bucket, one after another."""
     cols = [f.name for f in REPLAY_SCHEMA.fields]
     if requests.empty:
         return pd.DataFrame(columns=cols)
-    component = int(requests["component"].iloc[0])
-    ordered = requests.sort_values("req_idx")
-    reqs = [(int(i), int(o), int(n)) for i, o, n in
-            zip(ordered["req_idx"], ordered["old_member_dw_id"], ordered["new_member_dw_id"])]
     pointer_of = {int(m): (None if pd.isna(p) else int(p))
                   for m, p in zip(pointers["member"], pointers["pointer"])}
-    rows = [(component,) + r for r in replay_component(reqs, pointer_of)]
+    rows = []
+    ordered = requests.sort_values(["component", "req_idx"])
+    for component, part in ordered.groupby("component", sort=False):
+        reqs = [(int(i), int(o), int(n)) for i, o, n in
+                zip(part["req_idx"], part["old_member_dw_id"], part["new_member_dw_id"])]
+        rows.extend((int(component),) + r for r in replay_component(reqs, pointer_of))
     return pd.DataFrame(rows, columns=cols)
 
 
 def replay_merges(resolved: DataFrame, members: DataFrame) -> DataFrame:
     """Per initial pointer value touched by the resolved requests: final value,
     rewriting requests and the moves of orders under it (``REPLAY_SCHEMA``)."""
-    reqs = resolved.where("resolved").select("req_idx", "old_member_dw_id", "new_member_dw_id")
+    reqs = resolved.where("resolved").select(
+        "req_idx", "old_member_dw_id", "new_member_dw_id").checkpoint()
     ends = reqs.select(F.col("new_member_dw_id").alias("member")).distinct()
     pointers = ends.join(members.select(F.col("catering_member_dw_id").alias("member"),
                                         F.col("catering_member_dw_id_xref").alias("pointer")),
@@ -231,13 +234,18 @@ def replay_merges(resolved: DataFrame, members: DataFrame) -> DataFrame:
                         F.col("new_member_dw_id").alias("dst")).unionByName(
         pointers.select(F.col("member").alias("src"), F.col("pointer").alias("dst")))
     comps = connected_components(edges)
+    # Components are hashed into buckets (one pandas call per bucket, not per
+    # component); a component never spans two buckets.
+    buckets = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     req_c = reqs.join(comps.select(F.col("vertex").alias("old_member_dw_id"),
-                                   F.col("component")), "old_member_dw_id")
+                                   F.col("component")), "old_member_dw_id").withColumn(
+        "bucket", F.pmod(F.xxhash64("component"), F.lit(buckets)))
     ptr_c = pointers.join(comps.select(F.col("vertex").alias("member"),
-                                       F.col("component").alias("ptr_component")), "member")
+                                       F.col("component").alias("ptr_component")), "member") \
+        .withColumn("ptr_bucket", F.pmod(F.xxhash64("ptr_component"), F.lit(buckets)))
     ship_by_value(sys.modules[__name__])
-    return (req_c.groupBy("component").cogroup(ptr_c.groupBy("ptr_component"))
-            .applyInPandas(_replay_group, REPLAY_SCHEMA))
+    return (req_c.groupBy("bucket").cogroup(ptr_c.groupBy("ptr_bucket"))
+            .applyInPandas(_replay_bucket, REPLAY_SCHEMA))
 
 
 def merge_effects(members: DataFrame, replay: DataFrame) -> DataFrame:
