@@ -31,10 +31,15 @@ MANIFEST = "_manifests"
 class SnapshotStore:
     """Versioned tables under ``root``; unversioned tables fall back to ``base``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None,
+                 max_replaced_partitions: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        # Above this many replaced values a commit rewrites the whole table in one
+        # folder: cheaper than hundreds of partition folders when a batch touches
+        # most of the table.
+        self.max_replaced_partitions = max_replaced_partitions
 
     def _manifests(self) -> DataFrame | None:
         try:
@@ -94,11 +99,19 @@ class SnapshotStore:
         version, entries, _ = self.latest()
         version += 1
         entries = dict(entries)
+        frames = dict(frames)
+        partitions = dict(partitions or {})
+        for name, (column, values, rows) in list(partitions.items()):
+            if len(values) > self.max_replaced_partitions:
+                current = self.read(name)
+                frames[name] = current.where(~F.col(column).isin(list(values))).unionByName(
+                    rows.select(*current.columns))
+                del partitions[name]
         for name, df in frames.items():
             path = f"{self.root}/{name}/v{version:012d}"
             df.write.mode("overwrite").parquet(path)
             entries[name] = path
-        for name, (column, values, rows) in (partitions or {}).items():
+        for name, (column, values, rows) in partitions.items():
             folder = f"{self.root}/{name}/v{version:012d}"
             # Rebalance: one hash partition per value, with adaptive execution
             # splitting a large day and merging small ones, so files stay sized.
