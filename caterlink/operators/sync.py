@@ -299,3 +299,20 @@ def upsert_clients(accounts: DataFrame, leads: DataFrame, addresses: DataFrame,
     clients_out = with_ids.join(renested, "hub_client_id", "left").withColumn(
         "addresses", F.col("_addresses")).drop("_addresses")
     return targets["Account"], targets["Lead"], kept, clients_out, all_outcomes
+
+
+def reset_dirty_flags(accounts: DataFrame, leads: DataFrame, flags: DataFrame,
+                      flag_col: str = "changed_in_crm"):
+    """Apply ``clear_dirty_flags`` rows to the Account and Lead targets.
+
+    Records that no longer exist fail on their own; their errors are swallowed
+    and never stop the others.  Returns ``(accounts, leads, outcomes)``.
+    """
+    results = []
+    targets = []
+    for target, obj in ((accounts, "Account"), (leads, "Lead")):
+        rows = flags.where(F.col("object") == obj).select(F.col("crm_id").alias("id"))
+        updated, outcomes = update_by_id(target, rows, {flag_col: F.lit(False)})
+        targets.append(updated)
+        results.append(outcomes.withColumn("object", F.lit(obj)))
+    return targets[0], targets[1], results[0].unionByName(results[1])

@@ -147,3 +147,37 @@ def test_many_replaced_partitions_rewrite_the_table(spark, workdir):
     assert isinstance(store.latest()[1]["facts"], str)
     got = sorted(map(tuple, store.read("facts").collect()))
     assert got == [(d, -d) for d in range(5)] + [(d, d) for d in range(6, 10)]
+
+
+def test_dirty_flag_reset_swallows_missing_records(spark):
+    accounts = spark.createDataFrame([("x", True)], "id string, changed_in_crm boolean")
+    leads = spark.createDataFrame([("y", True)], "id string, changed_in_crm boolean")
+    flags = spark.createDataFrame([("x", "Account"), ("gone", "Lead"), ("y", "Lead")],
+                                  "crm_id string, object string")
+    accounts, leads, outcomes = sync.reset_dirty_flags(accounts, leads, flags)
+    assert [r.changed_in_crm for r in accounts.collect()] == [False]
+    assert [r.changed_in_crm for r in leads.collect()] == [False]
+    assert sorted((r.key, r.success) for r in outcomes.collect()) == [
+        ("gone", False), ("x", True), ("y", True)]
+
+
+def test_sync_stop_before_commit_changes_nothing(spark, sf001, workdir, monkeypatch):
+    from caterlink.operators import corrections
+    from caterlink.plans import jobs
+    store = SnapshotStore(spark, f"{workdir}/sync", base=sf001)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("executor lost and retries exhausted")
+
+    monkeypatch.setattr(corrections, "reassign_client", crash)
+    with pytest.raises(RuntimeError):
+        jobs.member_number_sync(spark, sf001, store=store)
+    assert store.latest()[0] == 0
+    monkeypatch.undo()
+    jobs.member_number_sync(spark, sf001, store=store)
+    _, tables, meta = store.latest()
+    assert {"opportunities", "error_ledger", "cafe_orders", "order_lines",
+            "checkpoints"} <= set(tables)
+    assert meta["job"] == "member_number_sync"
+    row = store.read("checkpoints").first()
+    assert row.job == "member_number_sync" and row.last_run is not None

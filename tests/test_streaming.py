@@ -18,3 +18,14 @@ def test_restart_from_saved_progress_changes_nothing(spark, sf001, workdir):
     feeds.start_merge_status_feed(spark, sf001, target, progress).awaitTermination()
     assert target.latest()[0] == version
     assert rows_of(target.read("merge_statuses")) == first
+
+
+def test_sales_stream_restart_adds_nothing(spark, sf001, workdir):
+    target = SnapshotStore(spark, f"{workdir}/st")
+    progress = f"{workdir}/sp"
+    feeds.start_sales_feed(spark, sf001, target, progress, sales.SINCE, sales.START,
+                           sales.END).awaitTermination()
+    first = rows_of(target.read("catering_sales"))
+    feeds.start_sales_feed(spark, sf001, target, progress, sales.SINCE, sales.START,
+                           sales.END).awaitTermination()
+    assert rows_of(target.read("catering_sales")) == first
