@@ -88,10 +88,11 @@ def open_cafes(crm_cafes: DataFrame, today) -> DataFrame:
 
 
 def cafes_with_sales(open_: DataFrame, opportunities: DataFrame, day) -> DataFrame:
-    """Ids of the given cafes with at least one CRM sale closing on ``day``."""
+    """Ids of the given cafes with at least one CRM sale closing on ``day``; a
+    semi-join, so many sales still give one row per cafe."""
     sold = opportunities.where(F.col("close_date") == F.lit(as_date(day))).select(
         F.col("b_c").alias("id"))
-    return open_.select("id").join(sold, "id", "left_semi").distinct()
+    return open_.select("id").join(sold, "id", "left_semi")
 
 
 def cafes_without_sales(open_: DataFrame, opportunities: DataFrame, day) -> DataFrame:

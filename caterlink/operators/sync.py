@@ -73,9 +73,12 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: str, target_key: Colu
     updates = decided.where(F.col("action") == "update").select(
         F.col(key).alias("_key"), F.lit(True).alias("_hit"),
         *[expr.alias(f"_new_{c}") for c, expr in values.items()])
-    merged = keyed.join(updates, "_key", "left").select(*[
+    # Records without a key never match; they bypass the join so a mass of
+    # null keys cannot pile into one shuffle partition.
+    unkeyed = keyed.where(F.col("_key").isNull()).select(*target.columns)
+    merged = keyed.where(F.col("_key").isNotNull()).join(updates, "_key", "left").select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-        if c in values else F.col(c) for c in target.columns])
+        if c in values else F.col(c) for c in target.columns]).unionByName(unkeyed)
     inserts = decided.where(F.col("action") == "insert").select(*[
         crm_id(entity, key).alias(c) if c == id_col
         else values[c].cast(target.schema[c].dataType).alias(c) if c in values
