@@ -9,9 +9,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caterlink.functions.columns import as_date
 from caterlink.operators import cafes as ops
+from caterlink.session import scratch_path
 from caterlink.sources.tables import Tables
 
 AS_OF = "2025-07-01 12:00:00"   # the moment the feeds describe
@@ -52,10 +54,21 @@ def cafes_without_sales(spark: SparkSession, root: str, day=REPORT_DAY,
     return ops.cafes_without_sales(ops.open_cafes(t.crm_cafes, today), t.opportunities, day)
 
 
-def cafes_without_sales_report(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """The daily report: open cafes with no sale yesterday, as subject and HTML."""
+def cafes_without_sales_report(spark: SparkSession, root: str, today=TODAY,
+                               outbox: str | None = None,
+                               recipients: tuple[str, ...] = ()) -> DataFrame:
+    """The daily report: open cafes with no sale yesterday, as subject and HTML.
+
+    The finished message is written to ``outbox`` (a fresh folder under the
+    checkpoint folder by default) with its recipients, for the mail relay to
+    send; the written message is returned.
+    """
     yesterday = as_date(today) - _dt.timedelta(days=1)
-    return ops.render_html_report(cafes_without_sales(spark, root, yesterday, today), today)
+    report = ops.render_html_report(cafes_without_sales(spark, root, yesterday, today), today)
+    out = outbox or scratch_path(spark, "cafes-without-sales-outbox")
+    (report.withColumn("recipients", F.array(*[F.lit(r) for r in recipients]).cast("array<string>"))
+     .coalesce(1).write.mode("overwrite").json(out))
+    return spark.read.schema("subject string, html string, cafe_count bigint").json(out)
 
 
 # --- the same results in SQL -------------------------------------------------------------
