@@ -29,7 +29,11 @@ MANIFEST = "_manifests"
 
 
 class SnapshotStore:
-    """Versioned tables under ``root``; unversioned tables fall back to ``base``."""
+    """Versioned tables under ``root``; unversioned tables fall back to ``base``.
+
+    The latest manifest is cached per store object (one writer per store);
+    ``refresh`` re-reads it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None,
                  max_replaced_partitions: int = 100):
@@ -40,6 +44,7 @@ class SnapshotStore:
         # folder: cheaper than hundreds of partition folders when a batch touches
         # most of the table.
         self.max_replaced_partitions = max_replaced_partitions
+        self._latest: tuple[int, dict, dict] | None = None
 
     def _manifests(self) -> DataFrame | None:
         try:
@@ -54,11 +59,17 @@ class SnapshotStore:
         An entry is a folder path, or for a table with replaced partitions a
         dict ``{"base": entry or None, "column": name, "parts": {value: path}}``.
         """
-        manifests = self._manifests()
-        row = None if manifests is None else manifests.orderBy(F.col("version").desc()).first()
-        if row is None:
-            return 0, {}, {}
-        return row["version"], json.loads(row["tables"]), json.loads(row["meta"] or "{}")
+        if self._latest is None:
+            manifests = self._manifests()
+            row = None if manifests is None else manifests.orderBy(F.col("version").desc()).first()
+            self._latest = ((0, {}, {}) if row is None else
+                            (row["version"], json.loads(row["tables"]),
+                             json.loads(row["meta"] or "{}")))
+        return self._latest
+
+    def refresh(self) -> None:
+        """Forget the cached manifest (another process may have committed)."""
+        self._latest = None
 
     def _read_entry(self, name: str, entry) -> DataFrame:
         if entry is None:
@@ -133,6 +144,7 @@ class SnapshotStore:
                                       **(meta or {})}, default=str)}
         (self.spark.createDataFrame([record], "version bigint, tables string, meta string")
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/v{version:012d}"))
+        self._latest = (version, json.loads(record["tables"]), json.loads(record["meta"]))
         return version
 
     def compact(self, name: str, meta: dict | None = None) -> int:
