@@ -319,3 +319,62 @@ def reset_dirty_flags(accounts: DataFrame, leads: DataFrame, flags: DataFrame,
         targets.append(updated)
         results.append(outcomes.withColumn("object", F.lit(obj)))
     return targets[0], targets[1], results[0].unionByName(results[1])
+
+
+def upsert_cafes(target: DataFrame, cafes: DataFrame, as_of):
+    """Upsert the cafe feed into CRM cafes on the cafe number (unpadded text),
+    matched against the CRM number with spaces trimmed; failures are reported."""
+    keyed = cafes.withColumn("caf_key", F.col("cafe_nbr").cast("bigint").cast("string"))
+    one = one_per_key(keyed, "caf_key", [F.col("cafe_dw_id")])
+    return upsert_by_key(
+        target, one, "caf_key", F.trim(F.col("caf_number")),
+        {"name": F.col("cafe_name"), "caf_number": F.col("caf_key"),
+         "open_date": F.to_date("opened_date"), "close_date": F.to_date("closed_date")},
+        entity="Cafe", as_of=as_of)
+
+
+def upsert_discounts(target: DataFrame, discounts: DataFrame, as_of,
+                     discount_id: Column | None = None):
+    """Upsert discount lines on a discount id (by default sale id and code;
+    amounts sharing an id are summed)."""
+    key = discount_id if discount_id is not None else F.concat_ws(
+        "-", F.col("sale_dw_id").cast("string"), F.col("discount_code"))
+    per_id = discounts.withColumn("discount_id", key).groupBy(
+        "discount_id", "sale_dw_id", "discount_code").agg(
+        F.sum("discount_amt").alias("discount_amt"))
+    one = one_per_key(per_id, "discount_id", [F.col("sale_dw_id"), F.col("discount_code")])
+    return upsert_by_key(
+        target, one, "discount_id", F.col("discount_id"),
+        {"discount_id": F.col("discount_id"), "discount_code": F.col("discount_code"),
+         "ccd_sales_number": F.col("sale_dw_id").cast("string"),
+         "discount_amount": F.col("discount_amt")}, entity="Discount", as_of=as_of)
+
+
+def upsert_merge_statuses(target: DataFrame, statuses: DataFrame, as_of):
+    """Upsert merge statuses on the merge name; one status per name."""
+    one = one_per_key(statuses.withColumnRenamed("merge_seq", "name"), "name",
+                      [F.col("status")])
+    return upsert_by_key(target, one, "name", F.col("name"),
+                         {"name": F.col("name"), "status": F.col("status")},
+                         entity="MergeStatus", as_of=as_of)
+
+
+def delete_dead_cafes(target: DataFrame, dead_numbers: DataFrame):
+    """Delete the CRM cafes whose trimmed number is in ``dead_numbers``
+    (column ``dead_nbr``); numbers without a record are ignored.  Returns
+    ``(target, deleted_records)``."""
+    doomed = target.join(dead_numbers.distinct(),
+                         F.trim(target["caf_number"]) == dead_numbers["dead_nbr"],
+                         "left_semi").select("id", "caf_number")
+    kept, _ = delete_by_id(target, doomed)
+    return kept, doomed
+
+
+def delivery_outcomes(delivered: DataFrame, action: str = "upsert") -> DataFrame:
+    """``deliver_in_batches`` results in the outcome shape the ledger takes."""
+    return delivered.select(
+        "key", F.lit(action).alias("action"), "success", "id",
+        F.when(F.col("error_code").isNotNull() | F.col("error_message").isNotNull(),
+               F.array(F.struct(F.col("error_code").alias("code"),
+                                F.col("error_message").alias("message"))))
+        .otherwise(F.lit(None).cast(ERROR_TYPE)).alias("errors"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caterlink.operators import compare as ops
+from caterlink.operators.delivery import deliver_in_batches
 from caterlink.session import scratch_path
 from caterlink.sources.incremental import modified_last_n_days as _recent
 from caterlink.sources.query import extract_by_query as _by_query
@@ -40,9 +41,15 @@ def unpivot_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_export(spark: SparkSession, extract: DataFrame, out_path: str | None,
-                   label: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Write one extract's payloads in batches where the comparer reads them and
-    return what was written (id, payload)."""
+                   label: str, batch_size: int = BATCH_SIZE, send=None) -> DataFrame:
+    """Hand one extract's payloads to the comparer in batches of ``batch_size``.
+
+    By default the batches are JSON-lines files where the comparer reads them,
+    and the written payloads (id, payload) are returned.  With ``send`` each
+    batch goes to a live endpoint instead and the delivery outcomes are returned.
+    """
+    if send is not None:
+        return deliver_in_batches(ops.to_payload(extract), send, "id", batch_size)
     out = out_path or scratch_path(spark, label)
     ops.write_payload_batches(ops.to_payload(extract), out, batch_size)
     return spark.read.schema("id string, payload string").json(out)

@@ -23,6 +23,7 @@ from caterlink.operators import merges as merge_ops
 from caterlink.operators import sales as sale_ops
 from caterlink.operators import state
 from caterlink.operators import sync
+from caterlink.operators.delivery import Sender, deliver_in_batches
 from caterlink.operators.snapshots import SnapshotStore
 from caterlink.plans import cafes as cafe_plan
 from caterlink.plans import corrections as corr_plan
@@ -94,6 +95,24 @@ def upsert_sales(target: DataFrame, rows: DataFrame, as_of):
     return new_target, outcomes.join(payloads, "key", "left")
 
 
+def deliver_sales(rows: DataFrame, send: Sender, max_attempts: int = 4) -> DataFrame:
+    """Send sale records to a live CRM endpoint: one row per sale number (fresh
+    before replayed), batches of 50, then whatever still fails again in
+    batches of 20.  Returns ledger-ready outcomes with payloads."""
+    order = [F.col("replayed")] if "replayed" in rows.columns else [F.lit(0)]
+    keyed = rows.withColumn("sale_key", number_to_text("transaction_num"))
+    one = sync.one_per_key(keyed, "sale_key", order + [F.col("cust_acct")]).checkpoint()
+    first = deliver_in_batches(one, send, "sale_key", SALE_BATCH, max_attempts).checkpoint()
+    failed = one.join(first.where(~F.col("success")).select(F.col("key").alias("sale_key")),
+                      "sale_key", "left_semi")
+    second = deliver_in_batches(failed, send, "sale_key", SALE_RETRY_BATCH,
+                                max_attempts).checkpoint()
+    final = first.join(second.select("key"), "key", "left_anti").unionByName(second)
+    payloads = one.select(F.col("sale_key").alias("key"), F.to_json(F.struct(
+        *[c for c in one.columns if c not in ("sale_key", "replayed")])).alias("payload"))
+    return sync.delivery_outcomes(final).join(payloads, "key", "left")
+
+
 def stored_sales(ledger: DataFrame, entity: str = "sales") -> DataFrame:
     """Sale rows rebuilt from the ledger's stored payloads, for replay."""
     schema = ("store_nbr bigint, total_amt decimal(18,2), pretax_sales_amt decimal(18,2), "
@@ -112,19 +131,29 @@ def stored_sales(ledger: DataFrame, entity: str = "sales") -> DataFrame:
 
 def catering_sales_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                         start=sales_plan.START, end=sales_plan.END, as_of=AS_OF,
-                        store: SnapshotStore | None = None) -> DataFrame:
-    """Push changed catering sales to the CRM sales object, with ledger and checkpoint."""
+                        store: SnapshotStore | None = None,
+                        send: Sender | None = None) -> DataFrame:
+    """Push changed catering sales to the CRM sales object, with ledger and checkpoint.
+
+    With ``send`` the sales go to a live endpoint in batches (``deliver_sales``)
+    and the CRM table is not written; otherwise they are upserted into it.
+    """
     t = Tables(spark, root)
     store = _store(spark, root, store, "catering-sales-sync")
 
     def body(last):
         rows = sale_ops.catering_sales_by_date(t.cafe_orders, t.cafes, t.members, t.wh_codes,
                                                last or since, start, end)
-        target, outcomes = upsert_sales(store.read("opportunities"), rows, as_of)
+        written = {}
+        if send is None:
+            target, outcomes = upsert_sales(store.read("opportunities"), rows, as_of)
+            written["opportunities"] = target
+        else:
+            outcomes = deliver_sales(rows, send)
         outcomes = outcomes.checkpoint()
         ledger, _ = state.update_error_ledger(_table(store, "error_ledger", state.LEDGER_SCHEMA),
                                               outcomes, "sales", as_of)
-        return {"opportunities": target, "error_ledger": ledger,
+        return {**written, "error_ledger": ledger,
                 "sales_sync_outcomes": outcomes.select(
                     F.col("key").alias("ccd_sales_number"), "action", "success")}
 
@@ -134,9 +163,16 @@ def catering_sales_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
 
 def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                        start=sales_plan.START, end=sales_plan.END, as_of=AS_OF,
-                       store: SnapshotStore | None = None) -> DataFrame:
+                       store: SnapshotStore | None = None,
+                       send: Sender | None = None) -> DataFrame:
     """Recover the customer of placeholder Catering 3.0 sales, push them to the CRM,
-    correct both facts and advance the checkpoint, all in one commit."""
+    correct both facts and advance the checkpoint, all in one commit.
+
+    With ``send`` the sales go to a live endpoint (batches of 50, then failures
+    again in batches of 20); otherwise they are upserted into the CRM table,
+    with a second pass over the failed keys.  The warehouse is corrected even
+    for sales the CRM refused.
+    """
     t = Tables(spark, root)
     store = _store(spark, root, store, "member-number-sync")
 
@@ -145,13 +181,18 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                                              last or since, start, end)
         ledger = _table(store, "error_ledger", state.LEDGER_SCHEMA)
         rows = state.with_replayed_errors(fresh, stored_sales(ledger)).checkpoint()
-        target, first = upsert_sales(store.read("opportunities"), rows, as_of)
-        first = first.checkpoint()
-        failed_keys = first.where(~F.col("success")).select(F.col("key").alias("sale_key"))
-        retry_rows = rows.withColumn("sale_key", number_to_text("transaction_num")) \
-            .join(failed_keys, "sale_key", "left_semi").drop("sale_key")
-        target, second = upsert_sales(target, retry_rows, as_of)
-        outcomes = first.join(second.select("key"), "key", "left_anti").unionByName(second)
+        written = {}
+        if send is None:
+            target, first = upsert_sales(store.read("opportunities"), rows, as_of)
+            first = first.checkpoint()
+            failed_keys = first.where(~F.col("success")).select(F.col("key").alias("sale_key"))
+            retry_rows = rows.withColumn("sale_key", number_to_text("transaction_num")) \
+                .join(failed_keys, "sale_key", "left_semi").drop("sale_key")
+            target, second = upsert_sales(target, retry_rows, as_of)
+            outcomes = first.join(second.select("key"), "key", "left_anti").unionByName(second)
+            written["opportunities"] = target
+        else:
+            outcomes = deliver_sales(rows, send)
         ledger, _ = state.update_error_ledger(ledger, outcomes, "sales", as_of)
         requests = rows.select(*corr_plan.ORDER_ID_REQUEST).distinct()
         resolved = corr_plan.resolved_order_id_requests(t, requests).checkpoint()
@@ -161,7 +202,7 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
             corr_plan.ORDER_ID_REQUEST, as_of, days)
         out = results.select("transaction_num", "cust_acct", "store_nbr", "business_day",
                              "result_code")
-        return ({"opportunities": target, "error_ledger": ledger, "member_sync_results": out},
+        return ({**written, "error_ledger": ledger, "member_sync_results": out},
                 {"cafe_orders": ("day_dw_id", days, orders),
                  "order_lines": ("day_dw_id", days, lines)})
 
@@ -177,15 +218,8 @@ def discount_feed_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     t = Tables(spark, root)
     store = _store(spark, root, store, "discount-feed-sync")
     lines = sale_ops.discounts_by_date(t.order_lines, t.wh_codes, since, until, start, end)
-    per_id = lines.groupBy("sale_dw_id", "discount_code").agg(
-        F.sum("discount_amt").alias("discount_amt")).withColumn(
-        "discount_id", F.concat_ws("-", number_to_text("sale_dw_id"), F.col("discount_code")))
-    target, outcomes = sync.upsert_by_key(
-        _table(store, "crm_discounts", CRM_DISCOUNTS), per_id, "discount_id",
-        F.col("discount_id"),
-        {"discount_id": F.col("discount_id"), "discount_code": F.col("discount_code"),
-         "ccd_sales_number": number_to_text("sale_dw_id"),
-         "discount_amount": F.col("discount_amt")}, entity="Discount", as_of=as_of)
+    target, outcomes = sync.upsert_discounts(_table(store, "crm_discounts", CRM_DISCOUNTS),
+                                             lines, as_of)
     outcomes = outcomes.withColumn("payload", F.lit(None).cast("string")).checkpoint()
     ledger, _ = state.update_error_ledger(_table(store, "error_ledger", state.LEDGER_SCHEMA),
                                           outcomes, "discounts", as_of)
@@ -229,14 +263,8 @@ def cafe_feed_sync(spark: SparkSession, root: str, as_of=cafe_plan.AS_OF,
     """Upsert the live cafe feed into the CRM cafes on the cafe number."""
     t = Tables(spark, root)
     store = _store(spark, root, store, "cafe-feed-sync")
-    feed = cafe_ops.cafe_data(t.cafes, t.wh_codes, t.staff_spans, as_of).withColumn(
-        "caf_key", number_to_text("cafe_nbr"))
-    one = sync.one_per_key(feed, "caf_key", [F.col("cafe_dw_id")])
-    target, outcomes = sync.upsert_by_key(
-        store.read("crm_cafes"), one, "caf_key", F.trim(F.col("caf_number")),
-        {"name": F.col("cafe_name"), "caf_number": F.col("caf_key"),
-         "open_date": F.to_date("opened_date"), "close_date": F.to_date("closed_date")},
-        entity="Cafe", as_of=as_of)
+    feed = cafe_ops.cafe_data(t.cafes, t.wh_codes, t.staff_spans, as_of)
+    target, outcomes = sync.upsert_cafes(store.read("crm_cafes"), feed, as_of)
     outcomes = outcomes.checkpoint()
     counts = sync.outcome_counts(outcomes, "cafes")
     store.commit({"crm_cafes": target, "cafe_sync_outcomes": outcomes.select(
@@ -252,10 +280,8 @@ def dead_cafe_cleanup(spark: SparkSession, root: str, as_of=cafe_plan.AS_OF,
     store = _store(spark, root, store, "dead-cafe-cleanup")
     dead = cafe_ops.dead_cafes(t.cafes, t.wh_codes, t.staff_spans, as_of).select(
         number_to_text("cafe_nbr").alias("dead_nbr")).distinct()
-    crm = store.read("crm_cafes")
-    doomed = crm.join(dead, F.trim(crm["caf_number"]) == dead["dead_nbr"], "left_semi").select(
-        "id", "caf_number").checkpoint()
-    kept, _ = sync.delete_by_id(crm, doomed)
+    kept, doomed = sync.delete_dead_cafes(store.read("crm_cafes"), dead)
+    doomed = doomed.checkpoint()
     store.commit({"crm_cafes": kept, "deleted_cafes": doomed}, {"job": "dead_cafe_cleanup"})
     return store.read("deleted_cafes")
 
@@ -347,12 +373,8 @@ def merge_status_sync(spark: SparkSession, root: str, since=merge_plan.SINCE, as
 
     def body(last):
         feed = merge_ops.merge_status_feed(t.member_merges, last or since)
-        one = sync.one_per_key(feed.withColumnRenamed("merge_seq", "name"), "name",
-                               [F.col("status")])
-        target, outcomes = sync.upsert_by_key(
-            _table(store, "crm_merge_statuses", CRM_MERGE_STATUSES), one, "name", F.col("name"),
-            {"name": F.col("name"), "status": F.col("status")}, entity="MergeStatus",
-            as_of=as_of)
+        target, outcomes = sync.upsert_merge_statuses(
+            _table(store, "crm_merge_statuses", CRM_MERGE_STATUSES), feed, as_of)
         return {"crm_merge_statuses": target,
                 "merge_status_counts": sync.outcome_counts(outcomes, "merge_statuses")}
 

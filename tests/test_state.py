@@ -181,3 +181,28 @@ def test_sync_stop_before_commit_changes_nothing(spark, sf001, workdir, monkeypa
     assert meta["job"] == "member_number_sync"
     row = store.read("checkpoints").first()
     assert row.job == "member_number_sync" and row.last_run is not None
+
+
+class Recorder:
+    """A made-up CRM endpoint: in batches of more than 20 rows it refuses sale
+    numbers ending in 7 (as if the request grew too large); smaller batches
+    are accepted.  Every executor gets its own copy, so it keeps no state."""
+
+    def __call__(self, batch):
+        out = []
+        for row in batch:
+            key = row["sale_key"]
+            if key.endswith("7") and len(batch) > 20:
+                out.append((False, None, "REQUEST_TOO_LARGE", "batch too large"))
+            else:
+                out.append((True, "ID" + key, None, None))
+        return out
+
+
+def test_sales_sync_to_live_endpoint(spark, sf01, workdir):
+    from caterlink.plans import jobs
+    store = SnapshotStore(spark, f"{workdir}/live", base=sf01)
+    out = jobs.catering_sales_sync(spark, sf01, store=store, send=Recorder())
+    assert out.count() == out.where("success").count() > 0
+    assert not store.has("opportunities")
+    assert store.read("error_ledger").count() == 0
