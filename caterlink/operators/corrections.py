@@ -162,3 +162,36 @@ def audit_rows(calls: DataFrame, request_cols: list[str], process_id: int) -> Da
         *request_cols, F.lit(process_id).cast("int").alias("process_id"),
         (F.col("result_code") == AMBIGUOUS_OR_FAILED).alias("failed"),
         F.monotonically_increasing_id().alias("load_id"))
+
+
+def placeholder_backlog(orders: DataFrame, cafes: DataFrame, members: DataFrame) -> DataFrame:
+    """Per business day, the sales still on the placeholder member and what
+    their till customer numbers would resolve to: ``correctable`` (code 0),
+    ``ambiguous`` (-1), ``unknown_customer`` (-2) and ``no_customer`` (no number
+    keyed at the till or no known cafe).
+
+    Counts are of orders, not of distinct requests; the per-order join with
+    the resolved requests is on the request key, so nothing is multiplied.
+    """
+    placeholder = orders.where(F.col("catering_member_dw_id") == PLACEHOLDER_MEMBER).join(
+        cafes.select("cafe_dw_id", "cafe_nbr"), "cafe_dw_id", "left").select(
+        business_day().alias("business_day"), "cafe_nbr", "pos_ord_nbr",
+        F.col("pos_catering_cust_nbr").alias("cust_nbr"))
+    requests = placeholder.where(F.col("cust_nbr").isNotNull()
+                                 & F.col("cafe_nbr").isNotNull()).distinct()
+    codes = resolve_sale_keys(requests, cafes, members).select(
+        "business_day", "cafe_nbr", "pos_ord_nbr", "cust_nbr", "resolve_code")
+    c = codes.alias("c")
+    p = placeholder.alias("p")
+    keyed = p.join(c, F.col("p.business_day").eqNullSafe(F.col("c.business_day"))
+                   & (F.col("p.cafe_nbr") == F.col("c.cafe_nbr"))
+                   & (F.col("p.pos_ord_nbr") == F.col("c.pos_ord_nbr"))
+                   & (F.col("p.cust_nbr") == F.col("c.cust_nbr")), "left").select(
+        F.col("p.business_day").alias("business_day"), F.col("c.resolve_code"))
+    code = F.col("resolve_code")
+    return keyed.groupBy("business_day").agg(
+        F.count(F.lit(1)).alias("placeholder_sales"),
+        F.count_if(code == 0).alias("correctable"),
+        F.count_if(code == AMBIGUOUS_OR_FAILED).alias("ambiguous"),
+        F.count_if(code == UNKNOWN_CUSTOMER).alias("unknown_customer"),
+        F.count_if(code.isNull()).alias("no_customer"))

@@ -112,6 +112,13 @@ def append_audit(spark: SparkSession, root: str, as_of=AS_OF,
         *TICKET_REQUEST, "process_id", "failed", "load_id")
 
 
+def placeholder_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per business day, sales still on the placeholder customer by what a
+    correction from the till's customer number would do."""
+    t = Tables(spark, root)
+    return ops.placeholder_backlog(t.cafe_orders, t.cafes, t.members)
+
+
 def mark_dcr_processed(spark: SparkSession, root: str,
                        store: SnapshotStore | None = None) -> DataFrame:
     """Flag the reassignment requests matched to sales as done in the CRM."""
@@ -172,3 +179,20 @@ SELECT r.reassignment_id, r.order_date, r.cafe_nbr, r.pos_ord_nbr, r.dest_to, r.
        r.edw_processed_flag, r.requested_by, r.insert_dttm,
        (SELECT count(*) FROM sent) AS marked_count
 FROM reassignments r LEFT JOIN sent s USING (reassignment_id)"""
+
+PLACEHOLDER_BACKLOG_SQL = f"""
+WITH p AS (
+  SELECT CAST(try_strptime(lpad(CAST(o.day_dw_id AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE)
+           AS business_day,
+         c.cafe_nbr, o.pos_ord_nbr, o.pos_catering_cust_nbr AS cust_nbr
+  FROM cafe_orders o LEFT JOIN cafes c ON c.cafe_dw_id = o.cafe_dw_id
+  WHERE o.catering_member_dw_id = -1),
+k AS ({RESOLVE_SALE_KEYS_SQL})
+SELECT p.business_day, count(*) AS placeholder_sales,
+       count(*) FILTER (WHERE k.resolve_code = 0) AS correctable,
+       count(*) FILTER (WHERE k.resolve_code = -1) AS ambiguous,
+       count(*) FILTER (WHERE k.resolve_code = -2) AS unknown_customer,
+       count(*) FILTER (WHERE k.resolve_code IS NULL) AS no_customer
+FROM p LEFT JOIN k ON k.business_day IS NOT DISTINCT FROM p.business_day
+  AND k.cafe_nbr = p.cafe_nbr AND k.pos_ord_nbr = p.pos_ord_nbr AND k.cust_nbr = p.cust_nbr
+GROUP BY p.business_day"""

@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("name", ["resolve_sale_keys", "reassign_client_by_ticket",
-                                  "mark_dcr_processed"])
+                                  "mark_dcr_processed", "placeholder_backlog"])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_matches_sql(spark, name, scale, request):
     root = request.getfixturevalue(scale)
