@@ -41,3 +41,21 @@ def test_overlap_bounds_are_inclusive(spark):
 
 def test_count_uses_insert_time_without_overlap(spark, sf001):
     assert sales.count_catering_sales(spark, sf001).first()["sale_count"] >= 0
+
+
+def test_after_midnight_close_keeps_business_day(spark, sf001):
+    import datetime as dt
+    from caterlink.operators import sales as ops
+    from caterlink.sources.tables import Tables
+    t = Tables(spark, sf001)
+    sale = ops.eligible_orders(t.cafe_orders, t.cafes, t.members, t.wh_codes).select(
+        *t.cafe_orders.columns).first().asDict()
+    # A made-up sale on business day 2025-03-10 that closed at 00:30 the next day.
+    sale.update(day_dw_id=20250310, pos_orig_close_dttm=dt.datetime(2025, 3, 11, 0, 30),
+                update_dttm=dt.datetime(2025, 6, 2), cafe_ord_dw_id=-777)
+    orders = spark.createDataFrame([sale], t.cafe_orders.schema)
+    row = ops.eligible_sales(orders, t.cafes, t.members, t.wh_codes, "2025-03-10",
+                             "2025-03-10").first()
+    assert row.transaction_dt == "2025-03-11" and row.business_day == dt.date(2025, 3, 10)
+    assert ops.eligible_sales(orders, t.cafes, t.members, t.wh_codes, "2025-03-11",
+                              "2025-03-11").count() == 0

@@ -206,3 +206,51 @@ def test_sales_sync_to_live_endpoint(spark, sf01, workdir):
     assert out.count() == out.where("success").count() > 0
     assert not store.has("opportunities")
     assert store.read("error_ledger").count() == 0
+
+
+CLIENTS = ("hub_client_id string, crm_id string, client_type string, name string, "
+           "addresses array<struct<customer_hub_id:string,crm_id:string,is_delete:boolean>>")
+
+
+def test_client_changes_copy_new_ids_back(spark):
+    # Made-up hub clients: one new prospect with a new address, one known
+    # client whose old address is flagged for deletion.
+    clients = spark.createDataFrame([
+        ("H1", None, "PROSPECT", "New Lead", [("A1", None, False)]),
+        ("H2", "ACC2", "CLIENT", "Known Co", [("A2", "ADDR2", True), ("A3", "ADDR3", False)]),
+    ], CLIENTS)
+    plan = {(r.entity, r.hub_id): (r.object, r.change)
+            for r in sync.plan_client_changes(clients).collect()}
+    assert plan == {("client", "H1"): ("Lead", "create"), ("client", "H2"): ("Account", "update"),
+                    ("address", "A1"): ("Address", "create"),
+                    ("address", "A2"): ("Address", "delete"),
+                    ("address", "A3"): ("Address", "update")}
+    accounts = spark.createDataFrame([("ACC2", "H2", "Old name")], "id string, hub_id string, name string")
+    leads = spark.createDataFrame([], "id string, hub_id string, name string")
+    addresses = spark.createDataFrame([("ADDR2", "A2", "H2"), ("ADDR3", "A3", "H2")],
+                                      "id string, hub_id string, client_hub_id string")
+    accounts, leads, addresses, out, outcomes = sync.upsert_clients(
+        accounts, leads, addresses, clients, "2025-07-01")
+    assert [r.name for r in accounts.collect()] == ["Known Co"]
+    assert [r.hub_id for r in leads.collect()] == ["H1"]
+    assert sorted(r.hub_id for r in addresses.collect()) == ["A1", "A3"]
+    new = {r.hub_client_id: r for r in out.collect()}
+    assert new["H1"].crm_id == leads.first().id
+    assert new["H1"].addresses[0].crm_id is not None
+    assert outcomes.where(~F.col("success")).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tests.oracle import rows_of
+    from caterlink.plans import merges, sales
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = (rows_of(sales.dcr_sales_to_process(spark, sf001)),
+               rows_of(merges.merged_line_members(spark, sf001)))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = (rows_of(sales.dcr_sales_to_process(spark, sf001)),
+                rows_of(merges.merged_line_members(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
