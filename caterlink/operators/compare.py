@@ -103,6 +103,7 @@ def unpivot_contacts(orgs: DataFrame) -> DataFrame:
 
 def write_payload_batches(payloads: DataFrame, out_path: str, batch_size: int = 50) -> None:
     """Hand payloads to the comparer: JSON-lines files of at most ``batch_size``
-    records each, published together when the write commits."""
-    (payloads.write.mode("overwrite").option("maxRecordsPerFile", batch_size)
+    records each, published together when the write commits.  ``out_path``
+    must not exist yet; nothing is ever replaced."""
+    (payloads.write.mode("errorifexists").option("maxRecordsPerFile", batch_size)
      .json(out_path))

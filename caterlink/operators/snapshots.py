@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,9 @@ class SnapshotStore:
         version, entries, _ = self.latest()
         version += 1
         entries = dict(entries)
+        # Every folder a commit writes is new (version plus a run token), so a
+        # commit never replaces files, not even those of an earlier failed run.
+        tag = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
         frames = dict(frames)
         partitions = dict(partitions or {})
         for name, (column, values, rows) in list(partitions.items()):
@@ -119,14 +123,14 @@ class SnapshotStore:
                     rows.select(*current.columns))
                 del partitions[name]
         for name, df in frames.items():
-            path = f"{self.root}/{name}/v{version:012d}"
-            df.write.mode("overwrite").parquet(path)
+            path = f"{self.root}/{name}/{tag}"
+            df.write.mode("errorifexists").parquet(path)
             entries[name] = path
         for name, (column, values, rows) in partitions.items():
-            folder = f"{self.root}/{name}/v{version:012d}"
+            folder = f"{self.root}/{name}/{tag}"
             # Rebalance: one hash partition per value, with adaptive execution
             # splitting a large day and merging small ones, so files stay sized.
-            (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
+            (rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column)
              .parquet(folder))
             previous = entries.get(name)
             if isinstance(previous, dict) and previous.get("column") == column:
@@ -143,7 +147,7 @@ class SnapshotStore:
                   "meta": json.dumps({"committed_at": _dt.datetime.now().isoformat(),
                                       **(meta or {})}, default=str)}
         (self.spark.createDataFrame([record], "version bigint, tables string, meta string")
-         .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/v{version:012d}"))
+         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/{tag}"))
         self._latest = (version, json.loads(record["tables"]), json.loads(record["meta"]))
         return version
 

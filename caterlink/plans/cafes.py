@@ -67,7 +67,7 @@ def cafes_without_sales_report(spark: SparkSession, root: str, today=TODAY,
     report = ops.render_html_report(cafes_without_sales(spark, root, yesterday, today), today)
     out = outbox or scratch_path(spark, "cafes-without-sales-outbox")
     (report.withColumn("recipients", F.array(*[F.lit(r) for r in recipients]).cast("array<string>"))
-     .coalesce(1).write.mode("overwrite").json(out))
+     .coalesce(1).write.mode("errorifexists").json(out))
     return spark.read.schema("subject string, html string, cafe_count bigint").json(out)
 
 
