@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,11 +123,12 @@ class SnapshotStore:
                 frames[name] = current.where(~F.col(column).isin(list(values))).unionByName(
                     rows.select(*current.columns))
                 del partitions[name]
-        for name, df in frames.items():
+        def write_frame(name: str, df: DataFrame) -> tuple[str, object]:
             path = f"{self.root}/{name}/{tag}"
             df.write.mode("errorifexists").parquet(path)
-            entries[name] = path
-        for name, (column, values, rows) in partitions.items():
+            return name, path
+
+        def write_parts(name: str, column: str, values, rows: DataFrame) -> tuple[str, object]:
             folder = f"{self.root}/{name}/{tag}"
             # Rebalance: one hash partition per value, with adaptive execution
             # splitting a large day and merging small ones, so files stay sized.
@@ -142,7 +144,15 @@ class SnapshotStore:
                 # A value with no rows left is simply dropped from the table.
                 parts[str(value)] = (f"{folder}/{column}={value}" if str(value) in written
                                      else None)
-            entries[name] = {"base": base, "column": column, "parts": parts}
+            return name, {"base": base, "column": column, "parts": parts}
+
+        # The tables are independent, so they are written by concurrent Spark
+        # jobs; the manifest below is written only once all have finished.
+        tasks = [(write_frame, (name, df)) for name, df in frames.items()]
+        tasks += [(write_parts, (name, *spec)) for name, spec in partitions.items()]
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 8))) as pool:
+            for name, entry in pool.map(lambda task: task[0](*task[1]), tasks):
+                entries[name] = entry
         record = {"version": version, "tables": json.dumps(entries, sort_keys=True),
                   "meta": json.dumps({"committed_at": _dt.datetime.now().isoformat(),
                                       **(meta or {})}, default=str)}
