@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from caterlink import schemas
 from caterlink.sources.tables import read_table
 
 MANIFEST = "_manifests"
@@ -81,18 +82,25 @@ class SnapshotStore:
         if isinstance(entry, str):
             return self.spark.read.parquet(entry)
         column, parts = entry["column"], entry["parts"]
-        base = self._read_entry(name, entry["base"])
-        if not parts:
-            return base
-        kept = base.where(~F.col(column).isin([int(v) for v in parts]))
+        has_base = entry["base"] is not None or (self.base is not None
+                                                 and name in schemas.TABLE_DDL)
+        base = self._read_entry(name, entry["base"]) if has_base else None
         paths = [p for p in parts.values() if p]
+        if base is not None and not paths:
+            return base.where(~F.col(column).isin([int(v) for v in parts])) if parts else base
         if not paths:
-            return kept
+            raise KeyError(f"table {name} has no rows in any committed version")
         # Leaf folders are read in one scan; the partition value comes back
         # from each file's path.
-        replaced = self.spark.read.schema(base.drop(column).schema).parquet(*paths).withColumn(
+        reader = self.spark.read
+        if base is not None:
+            reader = reader.schema(base.drop(column).schema)
+        replaced = reader.parquet(*paths).withColumn(
             column, F.regexp_extract(F.input_file_name(), f"{column}=(-?[0-9]+)", 1)
-            .cast(base.schema[column].dataType))
+            .cast("bigint" if base is None else base.schema[column].dataType))
+        if base is None:
+            return replaced
+        kept = base.where(~F.col(column).isin([int(v) for v in parts]))
         return kept.unionByName(replaced.select(*base.columns))
 
     def read(self, name: str) -> DataFrame:
@@ -119,9 +127,11 @@ class SnapshotStore:
         partitions = dict(partitions or {})
         for name, (column, values, rows) in list(partitions.items()):
             if len(values) > self.max_replaced_partitions:
-                current = self.read(name)
-                frames[name] = current.where(~F.col(column).isin(list(values))).unionByName(
-                    rows.select(*current.columns))
+                if name in entries or (self.base is not None and name in schemas.TABLE_DDL):
+                    current = self.read(name)
+                    rows = current.where(~F.col(column).isin(list(values))).unionByName(
+                        rows.select(*current.columns))
+                frames[name] = rows
                 del partitions[name]
         def write_frame(name: str, df: DataFrame) -> tuple[str, object]:
             path = f"{self.root}/{name}/{tag}"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caterlink import schemas
+from caterlink.functions.columns import day_id_of
 from caterlink.operators import merges as merge_ops
 from caterlink.operators import sales as sale_ops
 from caterlink.operators.snapshots import SnapshotStore
@@ -39,11 +40,11 @@ def _already_done(store: SnapshotStore, stream: str, batch_id: int) -> bool:
 
 
 def _commit_batch(store: SnapshotStore, stream: str, batch_id: int,
-                  frames: dict[str, DataFrame]) -> None:
+                  frames: dict[str, DataFrame], partitions: dict | None = None) -> None:
     _, _, meta = store.latest()
     batches = dict(meta.get("batches", {}))
     batches[stream] = batch_id
-    store.commit(frames, {"batches": batches})
+    store.commit(frames, {"batches": batches}, partitions=partitions)
 
 
 def merge_keyed(current: DataFrame | None, batch: DataFrame, key: str,
@@ -69,18 +70,29 @@ def start_sales_feed(spark: SparkSession, root: str, target: SnapshotStore,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Stream ``cafe_orders``; keep the target ``catering_sales`` current on
-    ``transaction_num`` with the sales that qualify for the feed."""
+    ``transaction_num`` with the sales that qualify for the feed.
+
+    The target is kept by business day (``day_dw_id``, which never changes for
+    an order), and each micro-batch replaces only the days it touches.
+    """
     t = Tables(spark, root)
     orders = read_stream(spark, "cafe_orders", root, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _already_done(target, "sales", batch_id):
             return
-        sales = sale_ops.catering_sales_by_date(batch, t.cafes, t.members, t.wh_codes,
-                                                since, start, end)
-        current = target.read("catering_sales") if target.has("catering_sales") else None
-        _commit_batch(target, "sales", batch_id,
-                      {"catering_sales": merge_keyed(current, sales, "transaction_num")})
+        sales = sale_ops.catering_sales_by_date(
+            batch, t.cafes, t.members, t.wh_codes, since, start, end,
+            with_business_day=True).withColumn("day_dw_id", day_id_of("business_day")) \
+            .drop("business_day").checkpoint()
+        days = sorted(r[0] for r in sales.select("day_dw_id").distinct().collect())
+        if target.has("catering_sales"):
+            current = target.read("catering_sales").where(F.col("day_dw_id").isin(days))
+        else:
+            current = None
+        merged = merge_keyed(current, sales, "transaction_num")
+        _commit_batch(target, "sales", batch_id, {},
+                      {"catering_sales": ("day_dw_id", days, merged)})
 
     writer = orders.writeStream.foreachBatch(apply).option("checkpointLocation",
                                                            checkpoint_location)
