@@ -26,10 +26,22 @@ TICKET_REQUEST = ["business_day", "cafe_nbr", "pos_ord_nbr", "cust_nbr"]
 ORDER_ID_REQUEST = ["business_day", "store_nbr", "transaction_num", "cust_acct"]
 
 
+# Tables the jobs change; a job reads them from its store so that a rerun sees
+# what earlier runs committed.
+MUTABLE_TABLES = ("cafe_orders", "order_lines", "members", "member_merges", "reassignments",
+                  "crm_cafes", "opportunities")
+
+
 def store_for(spark: SparkSession, root: str, store: SnapshotStore | None, label: str):
     return store or SnapshotStore(spark, scratch_path(spark, label), base=root)
 
 
+def store_tables(spark: SparkSession, root: str, store: SnapshotStore) -> Tables:
+    """The tables as the store has them: committed versions where a job wrote
+    one, the input tables otherwise."""
+    return Tables(spark, root, {n: store.read(n) for n in MUTABLE_TABLES if store.has(n)})
+
+
 def ticket_requests(t: Tables) -> DataFrame:
     return ops.placeholder_corrections(t.cafe_orders, t.cafes)
 
@@ -77,8 +89,8 @@ def apply_corrections(spark: SparkSession, t: Tables, store: SnapshotStore,
 def reassign_client_by_ticket(spark: SparkSession, root: str, as_of=AS_OF,
                               store: SnapshotStore | None = None) -> DataFrame:
     """Correct sales found by day, cafe number and ticket; one result per request."""
-    t = Tables(spark, root)
     store = store_for(spark, root, store, "ticket-corrections")
+    t = store_tables(spark, root, store)
     resolved = ops.resolve_sale_keys(ticket_requests(t), t.cafes, t.members)
     return apply_corrections(spark, t, store, resolved, "pos_ord_nbr", TICKET_REQUEST, as_of,
                              TICKET_PROCESS_ID)
@@ -88,8 +100,8 @@ def reassign_client_by_order_id(spark: SparkSession, root: str, as_of=AS_OF,
                                 store: SnapshotStore | None = None,
                                 requests: DataFrame | None = None) -> DataFrame:
     """Correct Catering 3.0 sales found by day, cafe number and order id."""
-    t = Tables(spark, root)
     store = store_for(spark, root, store, "order-id-corrections")
+    t = store_tables(spark, root, store)
     resolved = resolved_order_id_requests(t, requests)
     return apply_corrections(spark, t, store, resolved, "cafe_ord_dw_id", ORDER_ID_REQUEST,
                              as_of, ORDER_ID_PROCESS_ID)
@@ -122,8 +134,8 @@ def placeholder_backlog(spark: SparkSession, root: str) -> DataFrame:
 def mark_dcr_processed(spark: SparkSession, root: str,
                        store: SnapshotStore | None = None) -> DataFrame:
     """Flag the reassignment requests matched to sales as done in the CRM."""
-    t = Tables(spark, root)
     store = store_for(spark, root, store, "reassignments")
+    t = store_tables(spark, root, store)
     sent = sale_ops.dcr_sales_to_process(t.reassignments, t.cafe_orders, t.cafes)
     marked, count = ops.mark_dcr_processed(t.reassignments, sent)
     store.commit({"reassignments": marked}, {"job": "mark_dcr_processed", "marked": count})

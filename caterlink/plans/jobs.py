@@ -27,6 +27,7 @@ from caterlink.operators.delivery import Sender, deliver_in_batches
 from caterlink.operators.snapshots import SnapshotStore
 from caterlink.plans import cafes as cafe_plan
 from caterlink.plans import corrections as corr_plan
+from caterlink.plans.corrections import store_tables
 from caterlink.plans import merges as merge_plan
 from caterlink.plans import sales as sales_plan
 from caterlink.sources.tables import Tables
@@ -138,8 +139,8 @@ def catering_sales_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     With ``send`` the sales go to a live endpoint in batches (``deliver_sales``)
     and the CRM table is not written; otherwise they are upserted into it.
     """
-    t = Tables(spark, root)
     store = _store(spark, root, store, "catering-sales-sync")
+    t = store_tables(spark, root, store)
 
     def body(last):
         rows = sale_ops.catering_sales_by_date(t.cafe_orders, t.cafes, t.members, t.wh_codes,
@@ -173,8 +174,8 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     with a second pass over the failed keys.  The warehouse is corrected even
     for sales the CRM refused.
     """
-    t = Tables(spark, root)
     store = _store(spark, root, store, "member-number-sync")
+    t = store_tables(spark, root, store)
 
     def body(last):
         fresh = sale_ops.cat30_sales_by_date(t.cafe_orders, t.cafes, t.members, t.wh_codes,
@@ -215,8 +216,8 @@ def discount_feed_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                        as_of=AS_OF, store: SnapshotStore | None = None) -> DataFrame:
     """Upsert discount lines into the CRM on the discount id (sale id and code;
     amounts of one sale and code are summed), keeping failures in the ledger."""
-    t = Tables(spark, root)
     store = _store(spark, root, store, "discount-feed-sync")
+    t = store_tables(spark, root, store)
     lines = sale_ops.discounts_by_date(t.order_lines, t.wh_codes, since, until, start, end)
     target, outcomes = sync.upsert_discounts(_table(store, "crm_discounts", CRM_DISCOUNTS),
                                              lines, as_of)
@@ -232,8 +233,8 @@ def discount_feed_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
 def dcr_sales_sync(spark: SparkSession, root: str, as_of=AS_OF,
                    store: SnapshotStore | None = None) -> DataFrame:
     """Send warehouse-done reassignments to the CRM, then mark the sent ones."""
-    t = Tables(spark, root)
     store = _store(spark, root, store, "dcr-sales-sync")
+    t = store_tables(spark, root, store)
     rows = sale_ops.dcr_sales_to_process(t.reassignments, t.cafe_orders, t.cafes).withColumn(
         "reassignment_key", F.concat_ws("-", number_to_text("reassignment_id"),
                                         number_to_text("cafe_ord_dw_id")))
@@ -261,8 +262,8 @@ def dcr_sales_sync(spark: SparkSession, root: str, as_of=AS_OF,
 def cafe_feed_sync(spark: SparkSession, root: str, as_of=cafe_plan.AS_OF,
                    store: SnapshotStore | None = None) -> DataFrame:
     """Upsert the live cafe feed into the CRM cafes on the cafe number."""
-    t = Tables(spark, root)
     store = _store(spark, root, store, "cafe-feed-sync")
+    t = store_tables(spark, root, store)
     feed = cafe_ops.cafe_data(t.cafes, t.wh_codes, t.staff_spans, as_of)
     target, outcomes = sync.upsert_cafes(store.read("crm_cafes"), feed, as_of)
     outcomes = outcomes.checkpoint()
@@ -276,8 +277,8 @@ def cafe_feed_sync(spark: SparkSession, root: str, as_of=cafe_plan.AS_OF,
 def dead_cafe_cleanup(spark: SparkSession, root: str, as_of=cafe_plan.AS_OF,
                       store: SnapshotStore | None = None) -> DataFrame:
     """Delete from the CRM the cafes recently marked dead; returns the deleted records."""
-    t = Tables(spark, root)
     store = _store(spark, root, store, "dead-cafe-cleanup")
+    t = store_tables(spark, root, store)
     dead = cafe_ops.dead_cafes(t.cafes, t.wh_codes, t.staff_spans, as_of).select(
         number_to_text("cafe_nbr").alias("dead_nbr")).distinct()
     kept, doomed = sync.delete_dead_cafes(store.read("crm_cafes"), dead)
@@ -368,8 +369,8 @@ def merge_status_sync(spark: SparkSession, root: str, since=merge_plan.SINCE, as
                       store: SnapshotStore | None = None) -> DataFrame:
     """Publish changed merge statuses to the CRM keyed on the merge name, then
     advance the checkpoint."""
-    t = Tables(spark, root)
     store = _store(spark, root, store, "merge-status-sync")
+    t = store_tables(spark, root, store)
 
     def body(last):
         feed = merge_ops.merge_status_feed(t.member_merges, last or since)

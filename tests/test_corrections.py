@@ -74,3 +74,14 @@ def test_ticket_job_commits_both_facts(spark, sf001, workdir):
     corrections.reassign_client_by_ticket(spark, sf001, store=store)
     _, tables, _ = store.latest()
     assert {"cafe_orders", "order_lines", "audit", "correction_results"} <= set(tables)
+
+
+def test_reassignment_push_is_not_repeated(spark, sf001, workdir):
+    from caterlink.operators.snapshots import SnapshotStore
+    from caterlink.plans import jobs
+    store = SnapshotStore(spark, f"{workdir}/dcr", base=sf001)
+    first = jobs.dcr_sales_sync(spark, sf001, store=store).count()
+    assert first > 0
+    flags = store.read("reassignments").where("sf_processed_flag = 1").count()
+    assert flags >= 1
+    assert jobs.dcr_sales_sync(spark, sf001, store=store).count() == 0
