@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caterlink.functions.columns import (as_timestamp, business_day, day_id, day_id_of,
                                          whole_number_text)
 from caterlink.operators.ranking import global_row_number
-from caterlink.sources.incremental import changed_since
+from caterlink.sources.incremental import DEFAULT_OVERLAP, changed_since
 
 CATERING_DEST_CODES = ("8", "64")      # destination codes that count as catering
 VALID_STATUS = "Valid"                 # standard order status of a countable sale
@@ -223,3 +223,25 @@ def dcr_sales_to_process(reassignments: DataFrame, orders: DataFrame,
         "dest_to", "gross_loc_amt", "sf_processed_flag", "edw_processed_flag")
     return global_row_number(rows, ["reassignment_id", "cafe_ord_dw_id"], "request_rank")
 
+
+
+def sales_feed_reconciliation(orders: DataFrame, cafes: DataFrame, members: DataFrame,
+                              wh_codes: DataFrame, since, start=None, end=None,
+                              late_after_hours: int = 24) -> DataFrame:
+    """Per business day of eligible sales: how many the incremental feed picks
+    up (changed since ``since`` less the one-hour overlap), how many were
+    inserted since ``since`` (what the reconciliation count sees), and how many
+    of those arrived late (inserted more than ``late_after_hours`` after the
+    sale closed).  One scan and one aggregation, combined map-side.
+    """
+    lower = as_timestamp(since) - DEFAULT_OVERLAP
+    since_ts = F.lit(as_timestamp(since))
+    joined = eligible_orders(orders, cafes, members, wh_codes, start, end)
+    late = (F.col("insert_dttm") >= since_ts) & (
+        F.col("insert_dttm") > F.col("pos_orig_close_dttm")
+        + F.expr(f"INTERVAL {int(late_after_hours)} HOURS"))
+    return joined.groupBy(business_day().alias("business_day")).agg(
+        F.count_if(F.col("update_dttm") >= F.lit(lower)).alias("changed_sales"),
+        F.count_if(F.col("insert_dttm") >= since_ts).alias("inserted_sales"),
+        F.count_if(late).alias("late_arrivals")).where(
+        (F.col("changed_sales") > 0) | (F.col("inserted_sales") > 0))

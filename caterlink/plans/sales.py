@@ -70,6 +70,15 @@ def dcr_sales_to_process(spark: SparkSession, root: str) -> DataFrame:
     return ops.dcr_sales_to_process(t.reassignments, t.cafe_orders, t.cafes)
 
 
+def sales_feed_reconciliation(spark: SparkSession, root: str, since=SINCE, start=START,
+                              end=END) -> DataFrame:
+    """Per business day: sales the feed picks up, sales inserted since the last
+    run, and late arrivals among them."""
+    t = Tables(spark, root)
+    return ops.sales_feed_reconciliation(t.cafe_orders, t.cafes, t.members, t.wh_codes,
+                                         since, start, end)
+
+
 # --- the same results in SQL -------------------------------------------------------------
 
 _SALE_COLUMNS_SQL = """
@@ -161,3 +170,17 @@ JOIN cafes c ON c.cafe_nbr = r.cafe_nbr
 JOIN cafe_orders o ON o.cafe_dw_id = c.cafe_dw_id AND o.pos_ord_nbr = r.pos_ord_nbr
   AND o.day_dw_id = CAST(strftime(r.order_date, '%Y%m%d') AS BIGINT)
 WHERE r.edw_processed_flag = 1 AND r.sf_processed_flag = 0"""
+
+SALES_FEED_RECONCILIATION_SQL = f"""
+SELECT {_BUSINESS_DAY_SQL} AS business_day,
+       count(*) FILTER (WHERE o.update_dttm >= TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 1 HOUR)
+         AS changed_sales,
+       count(*) FILTER (WHERE o.insert_dttm >= TIMESTAMP '2025-06-01 00:00:00') AS inserted_sales,
+       count(*) FILTER (WHERE o.insert_dttm >= TIMESTAMP '2025-06-01 00:00:00'
+                        AND o.insert_dttm > o.pos_orig_close_dttm + INTERVAL 24 HOUR)
+         AS late_arrivals
+{_RESOLVED_SQL} {_ELIGIBLE_WHERE_SQL}
+  AND {_BUSINESS_DAY_SQL} BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+GROUP BY 1
+HAVING count(*) FILTER (WHERE o.update_dttm >= TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 1 HOUR) > 0
+    OR count(*) FILTER (WHERE o.insert_dttm >= TIMESTAMP '2025-06-01 00:00:00') > 0"""

@@ -5,7 +5,7 @@ from tests.oracle import assert_same
 
 QUERIES = ["sale_record", "eligible_sales", "changed_since_orders", "catering_sales_by_date",
            "cat30_sales_by_date", "sale_by_id", "count_catering_sales", "discounts_by_date",
-           "dcr_sales_to_process"]
+           "dcr_sales_to_process", "sales_feed_reconciliation"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
