@@ -59,7 +59,7 @@ def merge_keyed(current: DataFrame | None, batch: DataFrame, key: str,
     else:
         combined = current.withColumn("_from_batch", F.lit(0)).unionByName(
             batch.withColumn("_from_batch", F.lit(1)))
-    order = [F.coalesce(c, F.lit(None)) for c in (rank or [])] + [F.col("_from_batch")]
+    order = list(rank or []) + [F.col("_from_batch")]
     cols = [c for c in batch.columns if c != key]
     best = combined.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
