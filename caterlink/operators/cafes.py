@@ -114,29 +114,47 @@ def html_escape(col) -> "F.Column":
     return c
 
 
-REPORT_HEADERS = ("Cafe Number", "Average # of Daily Sales", "Open Date")
-
-
-def render_html_report(ranked: DataFrame, today,
-                       subject_prefix: str = "Cafes Without Sales for ") -> DataFrame:
-    """One row: ``subject``, ``html`` (header row even when empty) and ``cafe_count``.
-
-    Rows are rendered on the executors; only the finished ``<tr>`` strings,
-    one per listed cafe, meet in the final aggregate.
+def no_sales_columns():
+    """Header and cell of each column of the no-sales report, in display order
+    (the column headed "Cafe Number" shows the cafe's name)."""
+    return (
+        ("Cafe Number", F.col("name")),
+        ("Average # of Daily Sales", F.col("average_num_orders_ytd").cast("string")),
+        ("Open Date", F.date_format("open_date", "yyyy-MM-dd")),
+    )
+
+
+def render_html_table(rows: DataFrame, columns, order, subject: str) -> DataFrame:
+    """One row: ``subject``, ``html`` and ``row_count``.
+
+    ``columns`` is a sequence of (header, column expression); ``order`` the
+    expressions that order the rows.  Each ``<tr>`` is rendered and escaped on
+    the executors; only the finished row strings meet in the final aggregate,
+    which must produce one document.  The header row is there even with no rows.
     """
     def cell(c):
         return F.concat(F.lit("<td>"), html_escape(c), F.lit("</td>"))
 
-    rows = ranked.select("report_rank", F.concat(
-        F.lit("<tr>"), cell("name"), cell(F.col("average_num_orders_ytd").cast("string")),
-        cell(F.date_format("open_date", "yyyy-MM-dd")), F.lit("</tr>")).alias("tr"))
-    header = "<tr>" + "".join(f"<th>{h.replace('&', '&amp;')}</th>" for h in REPORT_HEADERS) + "</tr>"
-    body = rows.agg(
-        F.count(F.lit(1)).alias("cafe_count"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("report_rank", "tr"))),
+    keyed = rows.select(F.struct(*order).alias("_order"), F.concat(
+        F.lit("<tr>"), *[cell(expr) for _, expr in columns], F.lit("</tr>")).alias("tr"))
+    header = "<tr>" + "".join(
+        "<th>" + h.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;") + "</th>"
+        for h, _ in columns) + "</tr>"
+    body = keyed.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_order", "tr"))),
                                  lambda x: x["tr"]), "").alias("body"))
     return body.select(
-        F.lit(subject_prefix + as_date(today).isoformat()).alias("subject"),
+        F.lit(subject).alias("subject"),
         F.concat(F.lit("<table border=\"1\">" + header), F.coalesce("body", F.lit("")),
                  F.lit("</table>")).alias("html"),
-        F.col("cafe_count").cast("bigint").alias("cafe_count"))
+        F.col("row_count").cast("bigint").alias("row_count"))
+
+
+def render_html_report(ranked: DataFrame, today,
+                       subject_prefix: str = "Cafes Without Sales for ") -> DataFrame:
+    """The no-sales report: ``subject`` (with today's date), ``html`` in
+    ``report_rank`` order and ``cafe_count``."""
+    table = render_html_table(ranked, no_sales_columns(), [F.col("report_rank")],
+                              subject_prefix + as_date(today).isoformat())
+    return table.withColumnRenamed("row_count", "cafe_count")
