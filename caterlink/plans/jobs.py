@@ -67,8 +67,8 @@ def _data_clock(t: Tables):
 
 # --- sales to the CRM -----------------------------------------------------------------------
 
-def sale_assignments(rows: DataFrame) -> dict:
-    """Fields of a CRM sale set from a sale record (our mapping)."""
+def sale_assignments() -> dict:
+    """Fields of a CRM sale that a sale record sets (keyed rows carry ``sale_key``)."""
     return {
         "name": F.concat(F.lit("Catering sale "), F.col("sale_key")),
         "close_date": F.to_date("transaction_dt"),
@@ -89,7 +89,7 @@ def upsert_sales(target: DataFrame, rows: DataFrame, as_of):
     keyed = rows.withColumn("sale_key", number_to_text("transaction_num"))
     one = sync.one_per_key(keyed, "sale_key", order + [F.col("cust_acct")])
     new_target, outcomes = sync.upsert_by_key(
-        target, one, "sale_key", F.trim(F.col("ccd_sales_number")), sale_assignments(one),
+        target, one, "sale_key", F.trim(F.col("ccd_sales_number")), sale_assignments(),
         entity="Opportunity", as_of=as_of)
     payloads = one.select(F.col("sale_key").alias("key"), F.to_json(F.struct(
         *[c for c in one.columns if c not in ("sale_key", "replayed")])).alias("payload"))
