@@ -148,3 +148,27 @@ def test_status_text(spark):
         ("4", 1, 2, "FAIL2", 1, None, None, None)], QUEUE)
     got = {r.merge_seq: r.status for r in ops.merge_status_feed(queue, "2025-06-01").collect()}
     assert got == {"1": "Success", "2": "FAIL1-12", "3": "loaded"}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_merge_job_counts_equal_model(spark, scale, request, workdir):
+    from caterlink.operators.snapshots import SnapshotStore
+    from caterlink.plans import jobs
+    from tests.merge_model import per_name_counts
+    root = request.getfixturevalue(scale)
+
+    def read(name):
+        return pd.read_parquet(f"{root}/{name}.parquet")
+
+    want = per_name_counts(read("member_merges"), read("members"), read("cafe_orders"),
+                           read("order_lines"))
+    store = SnapshotStore(spark, f"{workdir}/{scale}", base=root)
+    got = {r.merge_seq: (r.members_repointed, r.orders_moved, r.lines_moved)
+           for r in jobs.process_merge_requests(spark, root, store=store).collect()}
+    assert got == want
+    # A second run sees no NEW or INWORK request and leaves LOADED names alone.
+    queue = store.read("member_merges")
+    assert queue.where("status in ('NEW', 'INWORK')").count() == 0
+    loaded = {r.merge_seq for r in queue.where("status = 'LOADED'").collect()}
+    again = {r.merge_seq for r in jobs.process_merge_requests(spark, root, store=store).collect()}
+    assert not (again & loaded)
