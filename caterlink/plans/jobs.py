@@ -438,3 +438,16 @@ MEMBER_NUMBER_SYNC_SQL = _ORDER_ID_RESULTS_SQL.format(
 REASSIGN_CLIENT_BY_ORDER_ID_SQL = _ORDER_ID_RESULTS_SQL.format(
     cat30=sales_plan.CAT30_SALES_BY_DATE_SQL,
     columns="coded.business_day, coded.store_nbr, coded.transaction_num, coded.cust_acct")
+
+# The CRM discount and reassignment objects start empty, so every key is inserted
+# with the id derived from entity and key.
+DISCOUNT_FEED_SYNC_SQL = f"""
+SELECT DISTINCT CAST(sale_dw_id AS VARCHAR) || '-' || discount_code AS key,
+       'insert' AS action, true AS success,
+       upper(substr(sha256('Discount|' || CAST(sale_dw_id AS VARCHAR) || '-' || discount_code),
+                    1, 18)) AS id
+FROM ({sales_plan.DISCOUNTS_BY_DATE_SQL})"""
+
+DCR_SALES_SYNC_SQL = f"""
+SELECT reassignment_id, cafe_ord_dw_id, 'insert' AS action, true AS success
+FROM ({sales_plan.DCR_SALES_TO_PROCESS_SQL})"""
