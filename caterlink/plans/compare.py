@@ -131,3 +131,8 @@ SELECT * FROM (
   SELECT id, 4, additional_contact_name_4, additional_contact_email_4,
          additional_contact_phone_4, email_invoices_to_additional_contact_4 FROM organisations)
 WHERE coalesce(name, '') <> '' OR coalesce(email, '') <> '' OR coalesce(phone, '') <> ''"""
+
+# The default caller query of extract_by_query, in plain SQL.
+EXTRACT_BY_QUERY_SQL = f"""
+SELECT * FROM organisations WHERE {_WINDOW_SQL}
+  AND (status IS NULL OR lower(status) NOT IN ('rejected', 'requested'))"""

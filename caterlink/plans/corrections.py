@@ -208,3 +208,29 @@ SELECT p.business_day, count(*) AS placeholder_sales,
 FROM p LEFT JOIN k ON k.business_day IS NOT DISTINCT FROM p.business_day
   AND k.cafe_nbr = p.cafe_nbr AND k.pos_ord_nbr = p.pos_ord_nbr AND k.cust_nbr = p.cust_nbr
 GROUP BY p.business_day"""
+
+CORRECTED_ORDER_FACTS_SQL = """
+WITH req AS (
+  SELECT DISTINCT business_day, store_nbr, transaction_num, cust_acct FROM ({cat30})),
+cafe_n AS (SELECT cafe_nbr, count(*) AS n, min(cafe_dw_id) AS id FROM cafes GROUP BY 1),
+mem_n AS (SELECT catering_cust_nbr, count(*) AS n, min(catering_member_dw_id) AS id
+          FROM members GROUP BY 1),
+ok AS (
+  SELECT CAST(strftime(r.business_day, '%Y%m%d') AS BIGINT) AS day_dw_id,
+         c.id AS cafe_dw_id, r.transaction_num AS cafe_ord_dw_id, r.cust_acct,
+         m.id AS member_id
+  FROM req r JOIN cafe_n c ON c.cafe_nbr = r.store_nbr AND c.n = 1
+  JOIN mem_n m ON m.catering_cust_nbr = r.cust_acct AND m.n = 1),
+per_key AS (
+  SELECT day_dw_id, cafe_dw_id, cafe_ord_dw_id, count(*) AS n,
+         arg_max(member_id, cust_acct) AS member_id
+  FROM ok GROUP BY ALL),
+lc AS (
+  SELECT day_dw_id, cafe_dw_id, cafe_ord_dw_id, count(*) AS line_count
+  FROM order_lines GROUP BY ALL)
+SELECT o.cafe_ord_dw_id, k.member_id AS catering_member_dw_id,
+       TIMESTAMP '2025-07-01 12:00:00' AS update_dttm, o.version + k.n AS version,
+       coalesce(lc.line_count, 0) AS line_count
+FROM cafe_orders o JOIN per_key k USING (day_dw_id, cafe_dw_id, cafe_ord_dw_id)
+LEFT JOIN lc USING (day_dw_id, cafe_dw_id, cafe_ord_dw_id)""".format(
+    cat30=sales_plan.CAT30_SALES_BY_DATE_SQL)

@@ -1,6 +1,6 @@
 import pytest
 
-from caterlink.plans import corrections, jobs
+from caterlink.plans import compare, corrections, jobs
 from tests.oracle import assert_same
 
 JOBS = [
@@ -11,6 +11,9 @@ JOBS = [
     (jobs.dcr_sales_sync, jobs.DCR_SALES_SYNC_SQL),
     (jobs.member_number_sync, jobs.MEMBER_NUMBER_SYNC_SQL),
     (corrections.reassign_client_by_order_id, jobs.REASSIGN_CLIENT_BY_ORDER_ID_SQL),
+    (corrections.corrected_order_facts, corrections.CORRECTED_ORDER_FACTS_SQL),
+    (jobs.load_star_schema, jobs.LOAD_STAR_SCHEMA_SQL),
+    (compare.extract_by_query, compare.EXTRACT_BY_QUERY_SQL),
 ]
 
 
