@@ -457,3 +457,16 @@ LOAD_STAR_SCHEMA_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, "
     f"CAST({len(ddl.split(', '))} AS INTEGER) AS column_count FROM {name}"
     for name, ddl in TABLE_DDL.items())
+
+
+def compact_store(store: SnapshotStore, max_parts: int = 200) -> list[str]:
+    """Maintenance: fold the replaced partitions of any table that has more than
+    ``max_parts`` of them into one new version, so readers scan one folder.
+    Returns the compacted table names."""
+    _, entries, _ = store.latest()
+    done = []
+    for name, entry in entries.items():
+        if isinstance(entry, dict) and len(entry.get("parts", {})) > max_parts:
+            store.compact(name, {"job": "compact_store"})
+            done.append(name)
+    return done

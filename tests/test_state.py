@@ -254,3 +254,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_compact_store_folds_many_partitions(spark, workdir):
+    from caterlink.plans import jobs
+    base = spark.createDataFrame([(d, d) for d in range(6)], "day_dw_id bigint, v bigint")
+    store = SnapshotStore(spark, f"{workdir}/c")
+    store.commit({"facts": base})
+    for day in range(4):
+        store.commit({}, partitions={"facts": ("day_dw_id", [day], spark.createDataFrame(
+            [(day, 10 * day)], "day_dw_id bigint, v bigint"))})
+    before = sorted(map(tuple, store.read("facts").collect()))
+    assert jobs.compact_store(store, max_parts=3) == ["facts"]
+    assert isinstance(store.latest()[1]["facts"], str)
+    assert sorted(map(tuple, store.read("facts").collect())) == before
+    assert jobs.compact_store(store, max_parts=3) == []
