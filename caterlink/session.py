@@ -28,9 +28,17 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "caterlink",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra: dict[str, str] | None = None,
+                  event_log_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``event_log_dir`` turns on Spark's event log there, for stage and task
+    timings without the web UI.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if event_log_dir:
+        builder = builder.config("spark.eventLog.enabled", "true").config(
+            "spark.eventLog.dir", event_log_dir)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
