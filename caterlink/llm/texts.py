@@ -22,9 +22,10 @@ class Texts(NamedTuple):
     bounds: np.ndarray
 
 
-def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[Texts]:
-    """Cut a string column into runs of whole texts of about ``limit`` bytes, so
-    working arrays stay small whatever the batch size.  Null texts are empty."""
+def text_slices(column: pa.Array, limit: int = 1 << 20, rows: int = 1 << 20) -> Iterator[Texts]:
+    """Cut a string column into runs of at most ``rows`` whole texts of about
+    ``limit`` bytes, so working arrays stay small whatever the batch size.  Null
+    texts are empty."""
     column = column.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -36,7 +37,7 @@ def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[Texts]:
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + rows, len(column))
         part = bounds[first:last + 1]
         yield Texts(first, data[part[0]:part[-1]], part - part[0])
         first = last
