@@ -1,9 +1,10 @@
 """Ranks over a whole DataFrame without moving it into one partition.
 
 A window with no ``partitionBy`` sends every row to a single task.  Instead the
-rows are range-partitioned on the sort keys, numbered inside each partition,
-and shifted by the running count of the partitions before them.  The offset
-table has one row per partition, so broadcasting it is bounded by the
+rows are range-partitioned and sorted on the keys, numbered where they lie, and
+shifted by the running count of the partitions before them.  The numbered rows
+are checkpointed once, so the counts and the result see the same partitions.
+The offset table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
 """
 
@@ -20,18 +21,20 @@ def _cols(cols) -> list[Column]:
 def global_row_number(df: DataFrame, order_by, name: str) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order_by`` order over all rows."""
     order = _cols(order_by)
-    ranged = df.repartitionByRange(*order).withColumn("_rank_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_rank_local", F.row_number().over(Window.partitionBy("_rank_part").orderBy(*order)))
-    sizes = local.groupBy("_rank_part").agg(F.max("_rank_local").alias("_rank_size"))
-    offsets = sizes.select(
+    # The generated id holds the partition's number above its lower 33 bits and
+    # the row's place in the partition in them.
+    numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_rank_id", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_rank_id", 33)
+    offsets = numbered.groupBy(part.alias("_rank_part")).agg(F.count(F.lit(1)).alias("_rank_size")).select(
         "_rank_part",
         F.coalesce(F.sum("_rank_size").over(
             Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_rank_offset"))
-    return (local.join(F.broadcast(offsets), "_rank_part")
-            .withColumn(name, (F.col("_rank_offset") + F.col("_rank_local")).cast("bigint"))
-            .drop("_rank_part", "_rank_local", "_rank_offset"))
+    place = F.col("_rank_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (numbered.join(F.broadcast(offsets), part == F.col("_rank_part"))
+            .withColumn(name, (F.col("_rank_offset") + place + 1).cast("bigint"))
+            .drop("_rank_id", "_rank_part", "_rank_offset"))
 
 
 def global_dense_rank(df: DataFrame, key: str, name: str) -> DataFrame:
