@@ -20,9 +20,11 @@ import datetime as _dt
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from caterlink import schemas
@@ -38,15 +40,10 @@ class SnapshotStore:
     ``refresh`` re-reads it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None,
-                 max_replaced_partitions: int = 100):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        # Above this many replaced values a commit rewrites the whole table in one
-        # folder: cheaper than hundreds of partition folders when a batch touches
-        # most of the table.
-        self.max_replaced_partitions = max_replaced_partitions
         self._latest: tuple[int, dict, dict] | None = None
 
     def _manifests(self) -> DataFrame | None:
@@ -60,7 +57,8 @@ class SnapshotStore:
         """``(version, {table: entry}, meta)`` of the last commit, or version 0.
 
         An entry is a folder path, or for a table with replaced partitions a
-        dict ``{"base": entry or None, "column": name, "parts": {value: path}}``.
+        dict ``{"base": entry or None, "column": name, "parts": {value: path},
+        "schema": of the rows}``.
         """
         if self._latest is None:
             manifests = self._manifests()
@@ -88,16 +86,17 @@ class SnapshotStore:
         paths = [p for p in parts.values() if p]
         if base is not None and not paths:
             return base.where(~F.col(column).isin([int(v) for v in parts])) if parts else base
+        schema = base.schema if base is not None else StructType.fromJson(json.loads(entry["schema"]))
         if not paths:
-            raise KeyError(f"table {name} has no rows in any committed version")
-        # Leaf folders are read in one scan; the partition value comes back
-        # from each file's path.
-        reader = self.spark.read
-        if base is not None:
-            reader = reader.schema(base.drop(column).schema)
-        replaced = reader.parquet(*paths).withColumn(
-            column, F.regexp_extract(F.input_file_name(), f"{column}=(-?[0-9]+)", 1)
-            .cast("bigint" if base is None else base.schema[column].dataType))
+            return self.spark.createDataFrame([], schema)
+        # One scan per commit; with its folder as the base path the value is a
+        # real partition column, so filters on it and on others reach the scan.
+        folders: dict[str, list[str]] = {}
+        for path in paths:
+            folders.setdefault(path.rsplit("/", 1)[0], []).append(path)
+        replaced = reduce(DataFrame.unionByName, (
+            self.spark.read.schema(schema).option("basePath", folder).parquet(*held)
+            for folder, held in folders.items()))
         if base is None:
             return replaced
         kept = base.where(~F.col(column).isin([int(v) for v in parts]))
@@ -123,16 +122,8 @@ class SnapshotStore:
         # Every folder a commit writes is new (version plus a run token), so a
         # commit never replaces files, not even those of an earlier failed run.
         tag = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
-        frames = dict(frames)
-        partitions = dict(partitions or {})
-        for name, (column, values, rows) in list(partitions.items()):
-            if len(values) > self.max_replaced_partitions:
-                if name in entries or (self.base is not None and name in schemas.TABLE_DDL):
-                    current = self.read(name)
-                    rows = current.where(~F.col(column).isin(list(values))).unionByName(
-                        rows.select(*current.columns))
-                frames[name] = rows
-                del partitions[name]
+        partitions = partitions or {}
+
         def write_frame(name: str, df: DataFrame) -> tuple[str, object]:
             path = f"{self.root}/{name}/{tag}"
             df.write.mode("errorifexists").parquet(path)
@@ -154,7 +145,7 @@ class SnapshotStore:
                 # A value with no rows left is simply dropped from the table.
                 parts[str(value)] = (f"{folder}/{column}={value}" if str(value) in written
                                      else None)
-            return name, {"base": base, "column": column, "parts": parts}
+            return name, {"base": base, "column": column, "parts": parts, "schema": rows.schema.json()}
 
         # The tables are independent, so they are written by concurrent Spark
         # jobs; the manifest below is written only once all have finished.

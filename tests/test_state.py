@@ -138,13 +138,13 @@ def test_partition_replacement_and_compaction(spark, workdir):
                                                                (20250102, 3, "C")]
 
 
-def test_many_replaced_partitions_rewrite_the_table(spark, workdir):
+def test_replaced_partitions_leave_the_rest_in_place(spark, workdir):
     base = spark.createDataFrame([(d, d) for d in range(10)], "day_dw_id bigint, v bigint")
-    store = SnapshotStore(spark, f"{workdir}/m", max_replaced_partitions=3)
+    store = SnapshotStore(spark, f"{workdir}/m")
     store.commit({"facts": base})
     new = spark.createDataFrame([(d, -d) for d in range(5)], "day_dw_id bigint, v bigint")
     store.commit({}, partitions={"facts": ("day_dw_id", list(range(6)), new)})
-    assert isinstance(store.latest()[1]["facts"], str)
+    assert store.latest()[1]["facts"]["base"].startswith(f"{workdir}/m/facts/v000000000001-")
     got = sorted(map(tuple, store.read("facts").collect()))
     assert got == [(d, -d) for d in range(5)] + [(d, d) for d in range(6, 10)]
 
