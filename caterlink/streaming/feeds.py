@@ -3,8 +3,9 @@
 The source is read with ``readStream`` (new order or merge-queue files as they
 land); each micro-batch is merged into a keyed target in ``foreachBatch``.
 The target is a ``SnapshotStore`` table and every commit records the batch
-id, so a batch replayed after a restart is skipped: writes are idempotent and
-the stream's own checkpoint gives exactly-once results.  Dimension tables
+id under the stream's progress folder, so a batch replayed after a restart is
+skipped: writes are idempotent and the stream's own checkpoint gives exactly-once
+results.  A new progress folder starts over and merges every batch again.  Dimension tables
 are static and joined per batch.
 """
 
@@ -76,10 +77,11 @@ def start_sales_feed(spark: SparkSession, root: str, target: SnapshotStore,
     an order), and each micro-batch replaces only the days it touches.
     """
     t = Tables(spark, root)
+    stream = f"sales {checkpoint_location}"
     orders = read_stream(spark, "cafe_orders", root, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(target, "sales", batch_id):
+        if _already_done(target, stream, batch_id):
             return
         sales = sale_ops.catering_sales_by_date(
             batch, t.cafes, t.members, t.wh_codes, since, start, end,
@@ -91,7 +93,7 @@ def start_sales_feed(spark: SparkSession, root: str, target: SnapshotStore,
         else:
             current = None
         merged = merge_keyed(current, sales, "transaction_num")
-        _commit_batch(target, "sales", batch_id, {},
+        _commit_batch(target, stream, batch_id, {},
                       {"catering_sales": ("day_dw_id", days, merged)})
 
     writer = orders.writeStream.foreachBatch(apply).option("checkpointLocation",
@@ -105,16 +107,17 @@ def start_merge_status_feed(spark: SparkSession, root: str, target: SnapshotStor
                             available_now: bool = True) -> StreamingQuery:
     """Stream the merge queue; keep ``merge_statuses`` at the CRM status of each
     name's latest-changed row."""
+    stream = f"merge_statuses {checkpoint_location}"
     queue = read_stream(spark, "member_merges", root, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(target, "merge_statuses", batch_id):
+        if _already_done(target, stream, batch_id):
             return
         mapped = batch.select("merge_seq", merge_ops.merge_status_text("status", "version")
                               .alias("status"), "update_dttm")
         current = target.read("merge_statuses") if target.has("merge_statuses") else None
         merged = merge_keyed(current, mapped, "merge_seq", [F.col("update_dttm")])
-        _commit_batch(target, "merge_statuses", batch_id, {"merge_statuses": merged})
+        _commit_batch(target, stream, batch_id, {"merge_statuses": merged})
 
     writer = queue.writeStream.foreachBatch(apply).option("checkpointLocation",
                                                           checkpoint_location)
