@@ -133,7 +133,19 @@ def with_replayed_errors(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 # --- audit ---------------------------------------------------------------------------------
 
 def append_audit(store: SnapshotStore, rows: DataFrame) -> DataFrame:
-    """The audit table with ``rows`` appended (earlier rows unchanged)."""
-    current = store.read("audit") if store.has("audit") else None
-    return rows if current is None else current.unionByName(rows, allowMissingColumns=True)
+    """The audit table with ``rows`` appended (earlier rows unchanged).  Their
+    ``load_id``, where they have one, goes on from the last one in the table."""
+    if not store.has("audit"):
+        return rows
+    if "load_id" in rows.columns:
+        rows = rows.withColumn("load_id", F.col("load_id") + last_load_id(store) + 1)
+    return store.read("audit").unionByName(rows, allowMissingColumns=True)
+
+
+def last_load_id(store: SnapshotStore) -> int:
+    """The greatest audit ``load_id`` so far, or -1."""
+    if not store.has("audit") or "load_id" not in store.read("audit").columns:
+        return -1
+    last = store.read("audit").agg(F.max("load_id")).first()[0]
+    return -1 if last is None else last
 

@@ -89,8 +89,9 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: str, target_key: Colu
 
 def update_by_id(target: DataFrame, rows: DataFrame, assign: Mapping[str, Column],
                  id_col: str = "id"):
-    """Set the given fields on existing records; unknown ids fail."""
-    known = target.select(F.col(id_col).alias("_id")).withColumn("_known", F.lit(True))
+    """Set the given fields on existing records; unknown ids fail.  Where rows
+    repeat an id, one of them is written."""
+    known = target.select(F.col(id_col).alias("_id")).distinct().withColumn("_known", F.lit(True))
     decided = rows.join(known, rows[id_col] == known["_id"], "left")
     outcomes = decided.select(
         F.col(id_col).alias("key"), F.lit("update").alias("action"),
@@ -99,6 +100,7 @@ def update_by_id(target: DataFrame, rows: DataFrame, assign: Mapping[str, Column
             _error("ENTITY_IS_DELETED", "record not found")).alias("errors"))
     updates = rows.select(F.col(id_col).alias("_uid"), F.lit(True).alias("_hit"),
                           *[e.alias(f"_new_{c}") for c, e in assign.items()])
+    updates = one_per_key(updates, "_uid", [F.xxhash64(*updates.columns)])
     merged = target.join(updates, target[id_col] == updates["_uid"], "left").select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(target[c]).alias(c)
         if c in assign else target[c] for c in target.columns])
@@ -120,7 +122,7 @@ def delete_by_id(target: DataFrame, ids: DataFrame, id_col: str = "id"):
 
 def insert_rows(target: DataFrame, rows: DataFrame, key: str, assign: Mapping[str, Column],
                 entity: str, id_col: str = "id"):
-    """Append records with derived ids; returns ``(target, outcomes)``."""
+    """Append records with derived ids, one for each key; returns ``(target, outcomes)``."""
     inserts = rows.select(*[
         crm_id(entity, key).alias(c) if c == id_col
         else assign[c].cast(target.schema[c].dataType).alias(c) if c in assign
@@ -130,7 +132,7 @@ def insert_rows(target: DataFrame, rows: DataFrame, key: str, assign: Mapping[st
                            _no_errors().alias("errors"))
     existing = target.select(F.col(id_col).alias("_id"))
     fresh = inserts.join(existing, inserts[id_col] == existing["_id"], "left_anti")
-    return target.unionByName(fresh), outcomes
+    return target.unionByName(one_per_key(fresh, id_col, [F.xxhash64(*fresh.columns)])), outcomes
 
 
 def outcome_counts(outcomes: DataFrame, write: str) -> DataFrame:
@@ -252,8 +254,10 @@ def upsert_clients(accounts: DataFrame, leads: DataFrame, addresses: DataFrame,
     Clients of type ``CLIENT`` live on Account, others on Lead.  Returns
     ``(accounts, leads, addresses, clients, outcomes)`` where the clients and
     their addresses carry the CRM ids assigned on creation.  Each record's
-    outcome is independent: one failure never stops the rest.
+    outcome is independent: one failure never stops the rest.  Where clients
+    repeat a hub id, one of them is written.
     """
+    clients = one_per_key(clients, "hub_client_id", [F.xxhash64(*clients.columns)]).select(*clients.columns)
     plan = plan_client_changes(clients)
     names = clients.select(F.col("hub_client_id").alias("client_hub_id"), "name")
     client_plan = plan.where(F.col("entity") == "client").join(names, "client_hub_id")
@@ -285,8 +289,11 @@ def upsert_clients(accounts: DataFrame, leads: DataFrame, addresses: DataFrame,
         all_outcomes = all_outcomes.unionByName(o)
     # Copy the ids of created records back to clients and their addresses.
     created_ids = all_outcomes.where((F.col("action") == "insert") & F.col("success")).select(
-        F.col("key").alias("_hub"), F.col("id").alias("_new_id"))
-    with_ids = clients.join(created_ids, clients["hub_client_id"] == created_ids["_hub"], "left") \
+        (F.col("object") == "Address").alias("_address"), F.col("key").alias("_hub"),
+        F.col("id").alias("_new_id")).distinct()
+    client_ids = created_ids.where("not _address").drop("_address")
+    created_ids = created_ids.where("_address").drop("_address")
+    with_ids = clients.join(client_ids, clients["hub_client_id"] == client_ids["_hub"], "left") \
         .withColumn("crm_id", F.coalesce("crm_id", "_new_id")).drop("_hub", "_new_id")
     exploded = with_ids.select("hub_client_id", F.posexplode_outer("addresses").alias("pos", "a"))
     fixed = exploded.join(created_ids, exploded["a.customer_hub_id"] == created_ids["_hub"],

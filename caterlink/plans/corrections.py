@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caterlink.operators import corrections as ops
 from caterlink.operators import sales as sale_ops
 from caterlink.operators.snapshots import SnapshotStore
-from caterlink.operators.state import append_audit as _append_audit
+from caterlink.operators.state import append_audit as _append_audit, last_load_id
 from caterlink.plans import sales as sales_plan
 from caterlink.session import scratch_path
 from caterlink.sources.tables import Tables
@@ -118,9 +118,9 @@ def append_audit(spark: SparkSession, root: str, as_of=AS_OF,
                  store: SnapshotStore | None = None) -> DataFrame:
     """The audit rows appended by one run of the ticket-keyed corrections."""
     store = store_for(spark, root, store, "audit")
-    results = reassign_client_by_ticket(spark, root, as_of, store)
-    logged = store.read("audit")
-    return logged.join(results.select(*TICKET_REQUEST), TICKET_REQUEST, "left_semi").select(
+    earlier = last_load_id(store)
+    reassign_client_by_ticket(spark, root, as_of, store)
+    return store.read("audit").where(F.col("load_id") > earlier).select(
         *TICKET_REQUEST, "process_id", "failed", "load_id")
 
 
