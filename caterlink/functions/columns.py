@@ -140,4 +140,4 @@ def trimmed(col) -> Column:
 def whole_number_text(col) -> Column:
     """A trimmed text that is a whole decimal integer, as ``bigint``; else null."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(c.rlike("^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
+    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))
