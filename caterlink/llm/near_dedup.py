@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_VALUES = 10, 5
 VALUES = CHUNKS * CHUNK_VALUES
 MAX_DISTANCE = 2 * CHUNKS - 1
-KEY_BLOCK, CLUSTER_BLOCK = 256, 128
+KEY_BLOCK, CLUSTER_BLOCK = 1024, 128
 
 
 def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -43,9 +43,10 @@ def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
     rows = np.concatenate([row, np.full(SHINGLE_WORDS, -1)])
     joined = np.zeros(len(words), np.uint64)
+    factors = mix(np.arange(7, 7 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
     for k in range(SHINGLE_WORDS):
         same = rows[k:k + len(words)] == row
-        joined += np.where(same, padded[k:k + len(words)], 0) * np.uint64(2 * mix(np.array([k + 7], np.uint64))[0] | 1)
+        joined += np.where(same, padded[k:k + len(words)], 0) * factors[k]
     joined = mix(joined)
     first = np.concatenate([[0], np.cumsum(count)])
     for i, n in enumerate(count):
@@ -66,22 +67,21 @@ def fingerprint(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)]).tobytes()
 
 
-SKETCH = "doc_id long, n_shingles long, node binary, signature binary"
+SKETCH = "doc_id long, mark long, n_shingles long, node binary, signature binary"
 
 
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, column = batch.column(0), batch.column(1)
-        for texts in text_slices(column):
+        for texts in text_slices(batch.column(2)):
             sets = list(shingle_sets(texts))
             some = [s for s in sets if len(s)]
             rows = iter(signatures(some)) if some else iter(())
             yield pa.RecordBatch.from_arrays([
-                ids.slice(texts.first, len(sets)),
+                batch.column(0).slice(texts.first, len(sets)), batch.column(1).slice(texts.first, len(sets)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([fingerprint(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
-            ], names=["doc_id", "n_shingles", "node", "signature"])
+            ], names=["doc_id", "mark", "n_shingles", "node", "signature"])
 
 
 def index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,17 +136,28 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spanning links between signatures within ``MAX_DISTANCE``."""
+    """Spanning links between signatures within ``MAX_DISTANCE``.  The same
+    signatures meet under many keys; a task tells each connection once."""
+    above: dict[bytes, bytes] = {}
+
+    def top(node: bytes) -> bytes:
+        while (up := above.get(node, node)) != node:
+            above[node] = node = above.get(up, up)
+        return node
+
     for batch in batches:
-        out = set()
+        out = []
         for members in batch.column(0):
             members = sorted({(m["node"], m["signature"]) for m in members.as_py()})
             rows = np.frombuffer(b"".join(m[1] for m in members), np.uint16).reshape(-1, VALUES)
             apart = np.zeros((len(rows), len(rows)), np.uint8)
             for k in range(VALUES):
                 apart += rows[:, None, k] != rows[None, :, k]
-            out.update((members[a][0], members[b][0]) for a, b in spanning_links(apart <= MAX_DISTANCE))
-        out = sorted(out)
+            for a, b in spanning_links(apart <= MAX_DISTANCE):
+                a, b = top(members[a][0]), top(members[b][0])
+                if a != b:
+                    above[b] = a
+                    out.append((a, b))
         yield pa.RecordBatch.from_arrays([pa.array([e[k] for e in out], pa.binary()) for k in (0, 1)],
                                          names=["a", "b"])
 
@@ -208,13 +219,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     ``component_id`` (smallest doc_id of the component) and ``kept`` (the row
     has that doc_id).  Null, empty and blank texts have no shingles and form
     components of their own.  Rows without doc_id link nothing; they are kept
-    with a null component.  Repeated rows get the same answer each.
+    with a null component.  Repeated rows get the same answer each.  ``mark``, a
+    hash of the text, and ``group``, one of the component, tell rows and
+    components apart where ids repeat.
     """
     if not 85 <= percent <= 100:
         raise ValueError("the signature distance covers similarities from 85 to 100 percent")
     ensure_checkpoint_dir(documents.sparkSession)
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = own.mapInArrow(sketch_batches, SKETCH).checkpoint()
+    sketches = own.select("doc_id", F.xxhash64("text").alias("mark"), "text").mapInArrow(sketch_batches, SKETCH).checkpoint()
     nodes = (sketches.where("node is not null and doc_id is not null").groupBy("node")
              .agg(F.min("doc_id").alias("least_id"), F.min("signature").alias("signature"))).checkpoint()
 
@@ -234,13 +247,28 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     components = connected_components(links, "a", "b").withColumnRenamed("vertex", "node").join(
         nodes.select("node", "least_id"), "node")
     least = components.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    moved = components.join(least, "component").select("node", "component_id")
+    moved = components.join(least, "component").select("node", "component", "component_id")
     classes = nodes.select("node", "least_id").join(moved, "node", "left").select(
-        "node", F.coalesce("component_id", "least_id").alias("component_id"))
+        "node", F.coalesce("component_id", "least_id").alias("component_id"),
+        F.xxhash64(F.coalesce("component", "node")).alias("group"))
     found = sketches.join(classes, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "mark",
+                        F.coalesce("group", F.xxhash64("doc_id", "mark")).alias("group"))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """``documents`` with one row of each component, that with the smallest
+    doc_id.  Rows without doc_id stay."""
+    chosen = (near_duplicates(documents, percent).where("kept and doc_id is not null").groupBy("group")
+              .agg(F.min(F.struct("doc_id", "mark")).alias("chosen")).select("chosen.doc_id", "chosen.mark").alias("chosen"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                            F.xxhash64(F.col("text").cast("string")).alias("mark"))
+    kept = rows.join(chosen, ["doc_id", "mark"])
+    if not documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "mark"])
+    return kept.select("row.*").unionByName(documents.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
