@@ -29,3 +29,20 @@ def test_sales_stream_restart_adds_nothing(spark, sf001, workdir):
     feeds.start_sales_feed(spark, sf001, target, progress, sales.SINCE, sales.START,
                            sales.END).awaitTermination()
     assert rows_of(target.read("catering_sales")) == first
+
+
+def test_new_progress_on_an_old_target_merges_every_batch_again(spark, sf001, workdir):
+    target = SnapshotStore(spark, f"{workdir}/again")
+    feeds.start_merge_status_feed(spark, sf001, target, f"{workdir}/first").awaitTermination()
+    version, first = target.latest()[0], rows_of(target.read("merge_statuses"))
+    feeds.start_merge_status_feed(spark, sf001, target, f"{workdir}/second").awaitTermination()
+    assert target.latest()[0] > version
+    assert rows_of(target.read("merge_statuses")) == first
+
+
+def test_sales_stream_without_a_qualifying_sale_is_an_empty_table(spark, sf001, workdir):
+    target = SnapshotStore(spark, f"{workdir}/empty")
+    for progress in ("a", "b"):
+        feeds.start_sales_feed(spark, sf001, target, f"{workdir}/{progress}", "2090-01-01", sales.START,
+                               sales.END).awaitTermination()
+        assert target.read("catering_sales").count() == 0
