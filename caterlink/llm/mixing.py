@@ -16,6 +16,7 @@ from ..session import ensure_checkpoint_dir
 WEIGHTS = (5.0, 2.0, 1.0)
 BINS = 4096
 FILLERS = 3
+BROADCAST_SOURCES = 50_000
 
 
 def words(text: str) -> Column:
@@ -37,6 +38,13 @@ def _upto(sums: DataFrame, bin_column: str) -> DataFrame:
             .select("source", F.col(bin_column).alias("bin"), (F.col("need") - F.col("before")).alias("need")))
 
 
+def _beside(rows: DataFrame) -> DataFrame:
+    """A table with one row per source, sent whole to the tasks where it is small.
+    Otherwise texts would be shuffled by source, and a large source meet in one task."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_SOURCES else rows
+
+
 def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
                 epochs: float = 2.0, seed: int = 17) -> DataFrame:
     """One row per source of ``documents`` (``doc_id``, ``source``, ``text``).
@@ -75,19 +83,20 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     # Find where the order must be cut in two steps: a bin, then a place in it.
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
     coarse = _upto(bins.alias("b").join(planned.alias("p"), same("b", "p")).select("b.*", "need"), "bin")
+    coarse = _beside(coarse)
     fine = (sized.alias("d").join(coarse.alias("c"), same("d", "c") & ((F.col("d.place") / BINS).cast("int") == F.col("c.bin")))
             .groupBy("d.source", "d.place").agg(F.sum("d.size").alias("size"), F.first("need").alias("need")))
-    cuts = _upto(fine, "place").checkpoint()
-    filled = cuts.select("source", F.col("bin").alias("cut"), "need",
-                         F.array().cast("array<bigint>").alias("last"))
+    cuts = _upto(fine, "place")
+    filled = _beside(cuts.select("source", F.col("bin").alias("cut"), "need",
+                                 F.array().cast("array<bigint>").alias("last")))
     for _ in range(FILLERS):  # the largest document that still fits
         largest = (sized.alias("d").join(filled.alias("f"), same("d", "f") & (F.col("d.place") >= F.col("cut")) & (
             F.col("d.size") <= F.col("need")) & (F.col("d.size") > 0) & ~F.array_contains("last", F.col("d.doc_id")))
             .groupBy("d.source").agg(F.max(F.struct("d.size", "d.doc_id")).alias("best")))
-        filled = filled.alias("f").join(largest.alias("l"), same("f", "l"), "left").select(
+        filled = _beside(filled.alias("f").join(largest.alias("l"), same("f", "l"), "left").select(
             "f.source", "cut", (F.col("need") - F.coalesce("best.size", F.lit(0))).alias("need"),
             F.concat("last", F.when(F.col("best").isNull(), F.array().cast("array<bigint>")).otherwise(
-                F.array("best.doc_id"))).alias("last")).checkpoint()
+                F.array("best.doc_id"))).alias("last")))
     return planned.alias("p").join(filled.alias("f"), same("p", "f"), "left").select(
         "p.source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut"), "last")
 
@@ -96,7 +105,7 @@ def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 17) -> DataFr
     """``documents`` with ``copies``, the times the mix takes each, and the
     ``source_size`` and ``target`` of its source."""
     again = ((_place(seed) < F.col("plan.cut")) | F.coalesce(F.array_contains("plan.last", F.col("own.doc_id")), F.lit(False))).cast("int")
-    return documents.alias("own").join(plan.alias("plan"), F.col("own.source").eqNullSafe(F.col("plan.source"))).select(
+    return documents.alias("own").join(_beside(plan).alias("plan"), F.col("own.source").eqNullSafe(F.col("plan.source"))).select(
         "own.*", (F.col("plan.whole") + again).cast("int").alias("copies"), "plan.source_size", "plan.target")
 
 
