@@ -46,10 +46,11 @@ def compare_export(spark: SparkSession, extract: DataFrame, out_path: str | None
 
     By default the batches are JSON-lines files where the comparer reads them,
     and the written payloads (id, payload) are returned.  With ``send`` each
-    batch goes to a live endpoint instead and the delivery outcomes are returned.
+    batch goes to a live endpoint instead and the delivery outcomes are returned;
+    they are checkpointed, so reading them again sends nothing.
     """
     if send is not None:
-        return deliver_in_batches(ops.to_payload(extract), send, "id", batch_size)
+        return deliver_in_batches(ops.to_payload(extract), send, "id", batch_size).checkpoint()
     out = out_path or scratch_path(spark, label)
     ops.write_payload_batches(ops.to_payload(extract), out, batch_size)
     return spark.read.schema("id string, payload string").json(out)
