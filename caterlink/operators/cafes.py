@@ -66,10 +66,14 @@ def _cafe_record(cafes: DataFrame, wh_codes: DataFrame, coordinators: DataFrame)
         for c in CAFE_RECORD_COLUMNS])
 
 
+def live_cafes(cafes: DataFrame) -> DataFrame:
+    """Numbered cafes whose status is known and does not contain ``Dead``."""
+    return cafes.where((F.col("cafe_nbr") > 0) & ~F.col("cafe_status").like(DEAD_PATTERN))
+
+
 def cafe_data(cafes: DataFrame, wh_codes: DataFrame, spans: DataFrame, as_of) -> DataFrame:
-    """The live cafe feed: numbered cafes whose status does not contain ``Dead``."""
-    live = cafes.where((F.col("cafe_nbr") > 0) & ~F.col("cafe_status").like(DEAD_PATTERN))
-    return _cafe_record(live, wh_codes, cafe_coordinators(spans, as_of))
+    """The live cafe feed, with each cafe's coordinators."""
+    return _cafe_record(live_cafes(cafes), wh_codes, cafe_coordinators(spans, as_of))
 
 
 def dead_cafes(cafes: DataFrame, wh_codes: DataFrame, spans: DataFrame, as_of,

@@ -16,6 +16,7 @@ from caterlink.functions.columns import as_timestamp, business_day, day_id_of
 UNKNOWN_CUSTOMER = -2     # result code: no member holds the customer number
 AMBIGUOUS_OR_FAILED = -1  # result code: cafe or customer unknown or not unique
 PLACEHOLDER_MEMBER = -1   # member id of sales not yet tied to a customer
+KEY_LOOKUP_STEP = 10      # audit step in which a correction's keys are looked up
 
 
 def placeholder_corrections(orders: DataFrame, cafes: DataFrame) -> DataFrame:
@@ -37,9 +38,10 @@ def _unique_owner(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
 
 def resolve_sale_keys(requests: DataFrame, cafes: DataFrame, members: DataFrame,
                       cafe_col: str = "cafe_nbr", cust_col: str = "cust_nbr") -> DataFrame:
-    """Add ``day_dw_id``, ``cafe_dw_id``, ``catering_member_dw_id`` and
+    """Add ``day_dw_id``, ``cafe_dw_id``, ``catering_member_dw_id``,
     ``resolve_code`` (-2 unknown customer, -1 cafe or customer not unique,
-    0 resolved); the ids are null unless the code is 0."""
+    0 resolved) and ``error_text``, the reason for -1; the ids are null unless
+    the code is 0."""
     cafe_keys = _unique_owner(
         cafes.select(F.col("cafe_nbr").alias(cafe_col), "cafe_dw_id")
         .join(requests.select(cafe_col).distinct(), cafe_col, "left_semi"),
@@ -55,12 +57,19 @@ def resolve_sale_keys(requests: DataFrame, cafes: DataFrame, members: DataFrame,
                   | F.col("business_day").isNull(), F.lit(AMBIGUOUS_OR_FAILED))
             .otherwise(F.lit(0)).cast("int"))
     ok = code == 0
+    several_cafes, several_members = F.col("cafe_matches") > 1, F.col("member_matches") > 1
+    reason = (F.when(several_cafes & several_members, F.lit("several cafes and customers"))
+              .when(several_cafes, F.lit("several cafes"))
+              .when(several_members, F.lit("several customers"))
+              .when(F.col("cafe_matches").isNull(), F.lit("unknown cafe"))
+              .otherwise(F.lit("no business day")))
     return joined.select(
         *requests.columns,
         F.when(ok, day_id_of("business_day")).alias("day_dw_id"),
         F.when(ok, F.col("cafe")).alias("cafe_dw_id"),
         F.when(ok, F.col("member")).alias("catering_member_dw_id"),
-        code.alias("resolve_code"))
+        code.alias("resolve_code"),
+        F.when(code == AMBIGUOUS_OR_FAILED, reason).alias("error_text"))
 
 
 def touched_days(resolved: DataFrame) -> list[int]:
@@ -86,7 +95,7 @@ def reassign_client(orders: DataFrame, lines: DataFrame, resolved: DataFrame,
 
     Returns ``(results, new_orders, new_lines)``: one result row per request
     (``result_code`` = its resolve code when negative, else the number of
-    orders on its key), and the rewritten facts.  With ``days`` (see
+    orders on its key; ``error_text`` = the reason for -1), and the rewritten facts.  With ``days`` (see
     ``touched_days``) the facts are read and returned for those business days
     only, so a batch of corrections rewrites only the partitions it touches.
     """
@@ -117,7 +126,8 @@ def reassign_client(orders: DataFrame, lines: DataFrame, resolved: DataFrame,
     results = resolved.join(order_counts, keys, "left").select(
         *request_cols,
         F.when(F.col("resolve_code") < 0, F.col("resolve_code"))
-        .otherwise(F.coalesce(F.col("_orders"), F.lit(0))).cast("int").alias("result_code"))
+        .otherwise(F.coalesce(F.col("_orders"), F.lit(0))).cast("int").alias("result_code"),
+        "error_text")
     return results, rewrite(orders), rewrite(lines)
 
 
@@ -156,11 +166,13 @@ def mark_dcr_processed(reassignments: DataFrame, processed_ids: DataFrame):
 
 
 def audit_rows(calls: DataFrame, request_cols: list[str], process_id: int) -> DataFrame:
-    """One audit row per correction call: its request, process id, whether it
-    failed (-1) and a load id unique within the batch."""
+    """One audit row per correction call: its request, process id, result, whether
+    it failed (-1), in which step and why, and a load id unique within the batch."""
+    failed = F.col("result_code") == AMBIGUOUS_OR_FAILED
     return calls.select(
-        *request_cols, F.lit(process_id).cast("int").alias("process_id"),
-        (F.col("result_code") == AMBIGUOUS_OR_FAILED).alias("failed"),
+        *request_cols, F.lit(process_id).cast("int").alias("process_id"), "result_code",
+        failed.alias("failed"), F.when(failed, F.lit(KEY_LOOKUP_STEP)).alias("error_step"),
+        "error_text",
         F.monotonically_increasing_id().alias("load_id"))
 
 

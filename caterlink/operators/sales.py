@@ -182,9 +182,10 @@ def count_catering_sales(orders: DataFrame, cafes: DataFrame, members: DataFrame
 
 
 def discounts_by_date(lines: DataFrame, wh_codes: DataFrame, since, until=None, start=None,
-                      end=None, codes: Iterable[str] = DISCOUNT_CODES) -> DataFrame:
+                      end=None, codes: Iterable[str] = DISCOUNT_CODES,
+                      drop_copies: bool = False) -> DataFrame:
     """Discount lines with a listed code, valid status and catering destination,
-    changed in the window; one row per line row."""
+    changed in the window; one row per line row, or per line with ``drop_copies``."""
     wanted = sorted(set(codes))
     line_items = code_dimension(wh_codes, "std_line_item").where(
         (F.col("description") == "DISCOUNT") & F.col("code").isin(*wanted)).select(
@@ -194,11 +195,13 @@ def discounts_by_date(lines: DataFrame, wh_codes: DataFrame, since, until=None,
     dest = code_dimension(wh_codes, "ord_dest").where(
         F.col("code").isin(*CATERING_DEST_CODES)).select(F.col("dw_id").alias("ord_dest_dw_id"))
     changed = business_day_filter(changed_since(lines, "update_dttm", since, until), start, end)
-    return (changed.join(line_items, "std_line_dw_id")
-            .join(valid, "std_ord_status_dw_id", "left_semi")
-            .join(dest, "ord_dest_dw_id", "left_semi")
-            .select("discount_code", F.col("cafe_ord_dw_id").alias("sale_dw_id"),
-                    F.col("disc_loc_amt").alias("discount_amt")))
+    found = (changed.join(line_items, "std_line_dw_id")
+             .join(valid, "std_ord_status_dw_id", "left_semi")
+             .join(dest, "ord_dest_dw_id", "left_semi"))
+    if drop_copies:
+        found = found.dropDuplicates(["cafe_ord_line_item_dw_id"])
+    return found.select("discount_code", F.col("cafe_ord_dw_id").alias("sale_dw_id"),
+                        F.col("disc_loc_amt").alias("discount_amt"))
 
 
 def pending_reassignments(reassignments: DataFrame) -> DataFrame:

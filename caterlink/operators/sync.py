@@ -330,9 +330,14 @@ def reset_dirty_flags(accounts: DataFrame, leads: DataFrame, flags: DataFrame,
 
 def upsert_cafes(target: DataFrame, cafes: DataFrame, as_of):
     """Upsert the cafe feed into CRM cafes on the cafe number (unpadded text),
-    matched against the CRM number with spaces trimmed; failures are reported."""
+    matched against the CRM number with spaces trimmed; failures are reported.  Of
+    cafes sharing a number, the one changed last is sent, then the highest id."""
     keyed = cafes.withColumn("caf_key", F.col("cafe_nbr").cast("bigint").cast("string"))
-    one = one_per_key(keyed, "caf_key", [F.col("cafe_dw_id")])
+    if "update_dttm" in keyed.columns:
+        stamp = F.unix_micros(F.col("update_dttm").cast("timestamp"))
+        one = one_per_key(keyed, "caf_key", [-stamp, -F.col("cafe_dw_id")])
+    else:
+        one = one_per_key(keyed, "caf_key", [-F.col("cafe_dw_id")])
     return upsert_by_key(
         target, one, "caf_key", F.trim(F.col("caf_number")),
         {"name": F.col("cafe_name"), "caf_number": F.col("caf_key"),

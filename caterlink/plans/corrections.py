@@ -29,7 +29,7 @@ ORDER_ID_REQUEST = ["business_day", "store_nbr", "transaction_num", "cust_acct"]
 # Tables the jobs change; a job reads them from its store so that a rerun sees
 # what earlier runs committed.
 MUTABLE_TABLES = ("cafe_orders", "order_lines", "members", "member_merges", "reassignments",
-                  "crm_cafes", "opportunities")
+                  "crm_cafes", "opportunities", "crm_records", "hub_clients")
 
 
 def store_for(spark: SparkSession, root: str, store: SnapshotStore | None, label: str):
@@ -79,7 +79,7 @@ def apply_corrections(spark: SparkSession, t: Tables, store: SnapshotStore,
                                                  sale_key, request_cols, as_of, days)
     results = results.checkpoint()
     audit = _append_audit(store, ops.audit_rows(results, request_cols, process_id))
-    frames = {"correction_results": results, "audit": audit, **(extra or {})}
+    frames = {"correction_results": results.drop("error_text"), "audit": audit, **(extra or {})}
     store.commit(frames, {"job": f"corrections-{process_id}", "as_of": as_of},
                  partitions={"cafe_orders": ("day_dw_id", days, orders),
                              "order_lines": ("day_dw_id", days, lines)})
@@ -124,6 +124,27 @@ def append_audit(spark: SparkSession, root: str, as_of=AS_OF,
         *TICKET_REQUEST, "process_id", "failed", "load_id")
 
 
+def correction_audit_trail(spark: SparkSession, root: str, as_of=AS_OF,
+                           store: SnapshotStore | None = None) -> DataFrame:
+    """Run both kinds of correction, each on the tables as given, and append one
+    audit row per call: the request, its result, and the step and reason of a
+    failure.  Returns the rows of this run."""
+    store = store_for(spark, root, store, "audit-trail")
+    earlier = last_load_id(store)
+    calls = []
+    for job, (_, cafe, sale, customer) in ((reassign_client_by_ticket, TICKET_REQUEST),
+                                           (reassign_client_by_order_id, ORDER_ID_REQUEST)):
+        run = store_for(spark, root, None, "audited-corrections")
+        job(spark, root, as_of, run)
+        calls.append(run.read("audit").select(
+            "process_id", "business_day", F.col(cafe).alias("cafe_nbr"),
+            F.col(sale).alias("sale_nbr"), F.col(customer).alias("cust_nbr"), "result_code",
+            "error_step", "error_text"))
+    rows = calls[0].unionByName(calls[1]).withColumn("load_id", F.monotonically_increasing_id())
+    store.commit({"audit": _append_audit(store, rows)}, {"job": "correction_audit_trail"})
+    return store.read("audit").where(F.col("load_id") > earlier)
+
+
 def placeholder_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per business day, sales still on the placeholder customer by what a
     correction from the till's customer number would do."""
@@ -183,6 +204,29 @@ SELECT k.business_day, k.cafe_nbr, k.pos_ord_nbr, k.cust_nbr,
          AS result_code
 FROM k JOIN cnt USING (business_day, cafe_nbr, pos_ord_nbr, cust_nbr)"""
 
+_AUDIT_CALLS_SQL = """
+SELECT CAST({process_id} AS INTEGER) AS process_id, r.business_day, r.{cafe} AS cafe_nbr,
+       r.{sale} AS sale_nbr, r.{customer} AS cust_nbr, r.result_code,
+       CAST(CASE WHEN r.result_code = -1 THEN 10 END AS INTEGER) AS error_step,
+       CASE WHEN r.result_code <> -1 THEN NULL
+            WHEN c.n > 1 AND m.n > 1 THEN 'several cafes and customers'
+            WHEN c.n > 1 THEN 'several cafes' WHEN m.n > 1 THEN 'several customers' END
+         AS error_text
+FROM ({results}) r
+LEFT JOIN (SELECT cafe_nbr AS k, count(*) AS n FROM cafes GROUP BY 1) c ON c.k = r.{cafe}
+LEFT JOIN (SELECT catering_cust_nbr AS k, count(*) AS n FROM members GROUP BY 1) m
+  ON m.k = r.{customer}"""
+
+
+def audit_trail_sql(ticket_results: str, order_id_results: str) -> str:
+    """SQL of ``correction_audit_trail`` (without load ids) over the two result sets."""
+    return " UNION ALL ".join(
+        _AUDIT_CALLS_SQL.format(process_id=pid, cafe=cafe, sale=sale, customer=customer, results=sql)
+        for pid, (_, cafe, sale, customer), sql in (
+            (TICKET_PROCESS_ID, TICKET_REQUEST, ticket_results),
+            (ORDER_ID_PROCESS_ID, ORDER_ID_REQUEST, order_id_results)))
+
+
 MARK_DCR_PROCESSED_SQL = f"""
 WITH sent AS (SELECT DISTINCT reassignment_id FROM ({sales_plan.DCR_SALES_TO_PROCESS_SQL}))
 SELECT r.reassignment_id, r.order_date, r.cafe_nbr, r.pos_ord_nbr, r.dest_to, r.gross_loc_amt,

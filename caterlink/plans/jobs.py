@@ -30,7 +30,7 @@ from caterlink.plans import corrections as corr_plan
 from caterlink.plans.corrections import store_tables
 from caterlink.plans import merges as merge_plan
 from caterlink.plans import sales as sales_plan
-from caterlink.schemas import TABLE_DDL
+from caterlink.schemas import ALL_TABLES, TABLE_DDL
 from caterlink.sources.tables import Tables
 from caterlink.sources.tables import load_star_schema as _load_star_schema
 
@@ -455,8 +455,8 @@ FROM ({sales_plan.DCR_SALES_TO_PROCESS_SQL})"""
 
 LOAD_STAR_SCHEMA_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, "
-    f"CAST({len(ddl.split(', '))} AS INTEGER) AS column_count FROM {name}"
-    for name, ddl in TABLE_DDL.items())
+    f"CAST({len(TABLE_DDL[name].split(', '))} AS INTEGER) AS column_count FROM {name}"
+    for name in ALL_TABLES)
 
 
 def compact_store(store: SnapshotStore, max_parts: int = 200) -> list[str]:

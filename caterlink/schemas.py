@@ -7,8 +7,9 @@ Times are ``timestamp_ntz`` (the warehouse stores no zone) and money is
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, IntegerType,
-                               LongType, StringType, StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType,
+                               IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 MONEY = "decimal(18,2)"
 
@@ -87,12 +88,25 @@ TABLE_DDL: dict[str, str] = {
         "cafe_oracle_id string, cafe_number string, cca_organization_name string, "
         "first_name string, last_name string, account string, user_oracle_id string, "
         "ccd_account_number string, last_modified_date timestamp_ntz"),
+    "hub_clients": (
+        "ccd_account_number bigint, crm_id string, client_type string, first_name string, "
+        "last_name string, addresses address_list"),
+    "hub_activities": (
+        "customer_hub_activity_id string, ccd_account_number bigint, activity_date date, "
+        "call_type string, subject string"),
+    "crm_changes": (
+        "name string, record_type string, merged_ccd bigint, survivor_ccd bigint, "
+        f"crm_id string, start_date date, end_date date, bonus_amount {MONEY}"),
+    "crm_records": (
+        "id string, object_type string, external_id string, last_modified_date timestamp_ntz"),
 }
 
 WAREHOUSE_TABLES = ("wh_codes", "cafes", "members", "cafe_orders", "order_lines",
                     "staff_spans", "member_merges", "reassignments")
 CRM_TABLES = ("crm_cafes", "opportunities", "organisations", "authorisations")
 ALL_TABLES = WAREHOUSE_TABLES + CRM_TABLES
+# Customer-hub data on its way to the CRM, changes entered there, and its other records.
+EXCHANGE_TABLES = ("hub_clients", "hub_activities", "crm_changes", "crm_records")
 
 # The 26-field sale record the CRM receives, in record order.
 SALE_RECORD_DDL = (
@@ -120,6 +134,10 @@ _TYPES: dict[str, DataType] = {
     "bigint": LongType(), "int": IntegerType(), "string": StringType(),
     "boolean": BooleanType(), "date": DateType(), "timestamp_ntz": TimestampNTZType(),
     MONEY: DecimalType(18, 2),
+    "address_list": ArrayType(StructType([
+        StructField("customer_hub_id", StringType()), StructField("crm_id", StringType()),
+        StructField("is_delete", BooleanType()), StructField("street", StringType()),
+        StructField("city", StringType())])),
 }
 
 

@@ -6,13 +6,13 @@ import os
 
 import duckdb
 
-from caterlink.schemas import ALL_TABLES
+from caterlink.schemas import TABLE_DDL
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_TABLES:
+    for name in TABLE_DDL:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
