@@ -102,8 +102,10 @@ def unpivot_contacts(orgs: DataFrame) -> DataFrame:
 
 
 def write_payload_batches(payloads: DataFrame, out_path: str, batch_size: int = 50) -> None:
-    """Hand payloads to the comparer: JSON-lines files of at most ``batch_size``
-    records each, published together when the write commits.  ``out_path``
-    must not exist yet; nothing is ever replaced."""
-    (payloads.write.mode("errorifexists").option("maxRecordsPerFile", batch_size)
-     .json(out_path))
+    """Hand payloads to the comparer as JSON lines, published together when the
+    write commits.  ``batch`` numbers batches of at most ``batch_size`` records;
+    a file holds many of them, whole and one after the other.  ``out_path`` must
+    not exist yet; nothing is ever replaced."""
+    row = F.monotonically_increasing_id()   # counts up from a multiple of 2^33 in each task
+    first = row - row.bitwiseAND((1 << 33) - 1) % batch_size
+    payloads.withColumn("batch", first).write.mode("errorifexists").json(out_path)

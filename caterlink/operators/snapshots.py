@@ -86,7 +86,9 @@ class SnapshotStore:
         paths = [p for p in parts.values() if p]
         if base is not None and not paths:
             return base.where(~F.col(column).isin([int(v) for v in parts])) if parts else base
-        schema = base.schema if base is not None else StructType.fromJson(json.loads(entry["schema"]))
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        if base is not None:  # later rows may have further columns
+            schema = StructType(base.schema.fields + [f for f in schema if f.name not in base.columns])
         if not paths:
             return self.spark.createDataFrame([], schema)
         # One scan per commit; with its folder as the base path the value is a
@@ -100,7 +102,7 @@ class SnapshotStore:
         if base is None:
             return replaced
         kept = base.where(~F.col(column).isin([int(v) for v in parts]))
-        return kept.unionByName(replaced.select(*base.columns))
+        return kept.unionByName(replaced, allowMissingColumns=True)
 
     def read(self, name: str) -> DataFrame:
         return self._read_entry(name, self.latest()[1].get(name))

@@ -132,14 +132,21 @@ def with_replayed_errors(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 # --- audit ---------------------------------------------------------------------------------
 
-def append_audit(store: SnapshotStore, rows: DataFrame) -> DataFrame:
-    """The audit table with ``rows`` appended (earlier rows unchanged).  Their
-    ``load_id``, where they have one, goes on from the last one in the table."""
-    if not store.has("audit"):
-        return rows
-    if "load_id" in rows.columns:
-        rows = rows.withColumn("load_id", F.col("load_id") + last_load_id(store) + 1)
-    return store.read("audit").unionByName(rows, allowMissingColumns=True)
+def append_audit(store: SnapshotStore, rows: DataFrame) -> tuple[str, list[int], DataFrame]:
+    """``rows`` as a new partition of the audit table, for ``SnapshotStore.commit``.
+
+    Each run has its own, so earlier rows are neither read nor written again.
+    ``load_id``, where the rows have one, goes on from the last one in the table.
+    """
+    run = store.latest()[0] + 1
+    if store.has("audit"):
+        if "load_id" in rows.columns:
+            rows = rows.withColumn("load_id", F.col("load_id") + last_load_id(store) + 1)
+        held, own = store.read("audit").drop("run").schema, rows.columns
+        rows = rows.select(
+            *[(F.col(f.name) if f.name in own else F.lit(None)).cast(f.dataType).alias(f.name) for f in held],
+            *[c for c in own if c not in held.names])
+    return "run", [run], rows.withColumn("run", F.lit(run).cast("bigint"))
 
 
 def last_load_id(store: SnapshotStore) -> int:

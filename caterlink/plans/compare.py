@@ -44,8 +44,8 @@ def compare_export(spark: SparkSession, extract: DataFrame, out_path: str | None
                    label: str, batch_size: int = BATCH_SIZE, send=None) -> DataFrame:
     """Hand one extract's payloads to the comparer in batches of ``batch_size``.
 
-    By default the batches are JSON-lines files where the comparer reads them,
-    and the written payloads (id, payload) are returned.  With ``send`` each
+    By default they are written, with their batch number, as JSON lines where the
+    comparer reads them, and the written payloads (id, payload) are returned.  With ``send`` each
     batch goes to a live endpoint instead and the delivery outcomes are returned;
     they are checkpointed, so reading them again sends nothing.
     """

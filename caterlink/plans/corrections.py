@@ -79,10 +79,10 @@ def apply_corrections(spark: SparkSession, t: Tables, store: SnapshotStore,
                                                  sale_key, request_cols, as_of, days)
     results = results.checkpoint()
     audit = _append_audit(store, ops.audit_rows(results, request_cols, process_id))
-    frames = {"correction_results": results.drop("error_text"), "audit": audit, **(extra or {})}
+    frames = {"correction_results": results.drop("error_text"), **(extra or {})}
     store.commit(frames, {"job": f"corrections-{process_id}", "as_of": as_of},
                  partitions={"cafe_orders": ("day_dw_id", days, orders),
-                             "order_lines": ("day_dw_id", days, lines)})
+                             "order_lines": ("day_dw_id", days, lines), "audit": audit})
     return store.read("correction_results")
 
 
@@ -141,8 +141,8 @@ def correction_audit_trail(spark: SparkSession, root: str, as_of=AS_OF,
             F.col(sale).alias("sale_nbr"), F.col(customer).alias("cust_nbr"), "result_code",
             "error_step", "error_text"))
     rows = calls[0].unionByName(calls[1]).withColumn("load_id", F.monotonically_increasing_id())
-    store.commit({"audit": _append_audit(store, rows)}, {"job": "correction_audit_trail"})
-    return store.read("audit").where(F.col("load_id") > earlier)
+    store.commit({}, {"job": "correction_audit_trail"}, {"audit": _append_audit(store, rows)})
+    return store.read("audit").where(F.col("load_id") > earlier).drop("run")
 
 
 def placeholder_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,7 @@ from caterlink.sources.tables import load_star_schema as _load_star_schema
 
 AS_OF = "2025-07-01 12:00:00"
 SALE_BATCH, SALE_RETRY_BATCH = 50, 20   # sale upsert batch, second pass over failures
+RECOVERED_SALES = "recovered sales"     # ledger entries that the member-number job sends again
 MERGE_PROCESS_ID = 1802                 # audit process id of the merge job
 
 CRM_DISCOUNTS = "id string, discount_id string, discount_code string, ccd_sales_number string, " \
@@ -115,7 +116,7 @@ def deliver_sales(rows: DataFrame, send: Sender, max_attempts: int = 4) -> DataF
     return sync.delivery_outcomes(final).join(payloads, "key", "left")
 
 
-def stored_sales(ledger: DataFrame, entity: str = "sales") -> DataFrame:
+def stored_sales(ledger: DataFrame, entity: str = RECOVERED_SALES) -> DataFrame:
     """Sale rows rebuilt from the ledger's stored payloads, for replay."""
     schema = ("store_nbr bigint, total_amt decimal(18,2), pretax_sales_amt decimal(18,2), "
               "net_loc_amt decimal(18,2), pos_net_amt decimal(18,2), tax_amt decimal(18,2), "
@@ -195,7 +196,7 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
             written["opportunities"] = target
         else:
             outcomes = deliver_sales(rows, send)
-        ledger, _ = state.update_error_ledger(ledger, outcomes, "sales", as_of)
+        ledger, _ = state.update_error_ledger(ledger, outcomes, RECOVERED_SALES, as_of)
         requests = rows.select(*corr_plan.ORDER_ID_REQUEST).distinct()
         resolved = corr_plan.resolved_order_id_requests(t, requests).checkpoint()
         days = corr_ops.touched_days(resolved)
@@ -358,11 +359,10 @@ def process_merge_requests(spark: SparkSession, root: str, as_of=merge_plan.AS_O
     audit = state.append_audit(store, spark.createDataFrame(
         [(load_id, MERGE_PROCESS_ID, False, None, "process_merge_requests",
           as_timestamp(as_of))], state.AUDIT_SCHEMA))
-    store.commit({"members": members, "member_merges": queue, "merge_summary": summary,
-                  "audit": audit},
+    store.commit({"members": members, "member_merges": queue, "merge_summary": summary},
                  {"job": "process_merge_requests", "load_id": load_id},
                  partitions={"cafe_orders": ("day_dw_id", days, orders),
-                             "order_lines": ("day_dw_id", days, lines)})
+                             "order_lines": ("day_dw_id", days, lines), "audit": audit})
     return store.read("merge_summary")
 
 

@@ -45,14 +45,13 @@ def test_map_fields_rejects_unknown_field(spark, sf001):
 
 
 def test_export_writes_batches_of_fifty(spark, sf01, workdir):
-    import glob
     out = f"{workdir}/orgs"
     written = compare.organisation_compare_export(spark, sf01, out_path=out)
     expected = compare.compare_orgs(spark, sf01).count()
     assert written.count() == expected
-    for path in glob.glob(f"{out}/part-*.json"):
-        with open(path) as fh:
-            assert sum(1 for _ in fh) <= 50
+    sizes = [r["count"] for r in spark.read.json(out).groupBy("batch").count().collect()]
+    assert sum(sizes) == expected and max(sizes) <= 50 and len(sizes) < expected / 50 + 8
+    assert len(spark.read.json(out).inputFiles()) <= 8
     row = written.first()
     assert "id" not in json.loads(row.payload) and "cca_oracle_id" in json.loads(row.payload)
 

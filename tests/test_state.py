@@ -1,4 +1,9 @@
 import datetime as dt
+import json
+import os
+import tempfile
+import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -208,6 +213,63 @@ def test_sales_sync_to_live_endpoint(spark, sf01, workdir):
     assert store.read("error_ledger").count() == 0
 
 
+class Diary(Recorder):
+    """The same endpoint, which notes each request in a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, batch):
+        answers = super().__call__(batch)
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as note:
+            json.dump([[row["sale_key"], answer[0]] for row, answer in zip(batch, answers)], note)
+        return answers
+
+
+def test_sales_go_out_once_in_fifties_and_failures_again_in_twenties(spark, sf01, workdir):
+    from caterlink.plans import jobs
+    store = SnapshotStore(spark, f"{workdir}/live", base=sf01)
+    folder = tempfile.mkdtemp(dir=workdir)
+    sales = jobs.catering_sales_sync(spark, sf01, store=store, send=Diary(folder)).select("ccd_sales_number")
+    requests = []
+    for name in os.listdir(folder):
+        with open(f"{folder}/{name}") as note:
+            requests.append(json.load(note))
+    assert 20 < max(map(len, requests)) <= 50
+    accepted = Counter(key for request in requests for key, ok in request if ok)
+    refused = Counter(key for request in requests for key, ok in request if not ok)
+    assert set(accepted) == {r[0] for r in sales.collect()} and set(accepted.values()) == {1}
+    assert refused and set(refused.values()) == {1}
+    assert all(len(request) <= 20 for request in requests for key, ok in request if ok and key in refused)
+
+
+def test_failed_sales_return_only_to_the_job_that_sent_them(spark, sf01, workdir):
+    from caterlink.plans import jobs
+    store = SnapshotStore(spark, f"{workdir}/down", base=sf01)
+    jobs.catering_sales_sync(spark, sf01, store=store, send=AlwaysDown())
+    assert store.read("error_ledger").count() > 0
+    assert jobs.stored_sales(store.read("error_ledger")).count() == 0
+    first = jobs.member_number_sync(spark, sf01, store=store, send=AlwaysDown())
+    again = jobs.stored_sales(store.read("error_ledger"))
+    assert again.count() == first.select("transaction_num").distinct().count() > 0
+    assert again.where("business_day is null").isEmpty()
+
+
+def test_audit_runs_are_appended(spark, workdir):
+    store = SnapshotStore(spark, f"{workdir}/audit")
+    add = lambda rows, kinds: store.commit({}, partitions={"audit": state.append_audit(
+        store, spark.createDataFrame(rows, kinds))})
+    add([(0, "a"), (1, "b")], "load_id long, request string")
+    before = store.latest()[1]["audit"]["parts"]
+    add([(0, 5)], "load_id long, process_id int")
+    assert before.items() < store.latest()[1]["audit"]["parts"].items()
+    store.compact("audit")
+    add([(0, "c", True)], "load_id long, request string, failed boolean")
+    found = store.read("audit").select("load_id", "request", "process_id", "failed").orderBy("load_id")
+    assert list(map(tuple, found.collect())) == [
+        (0, "a", None, None), (1, "b", None, None), (2, None, 5, None), (3, "c", None, True)]
+
+
 CLIENTS = ("hub_client_id string, crm_id string, client_type string, name string, "
            "addresses array<struct<customer_hub_id:string,crm_id:string,is_delete:boolean>>")
 
