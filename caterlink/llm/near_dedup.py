@@ -1,12 +1,12 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 A document is the set of its distinct five-word shingles.  Its signature holds
-50 MinHash values of 16 bits.  The signature is split into ten chunks of five
-values: two signatures that differ in at most 19 values have, by the pigeonhole
-principle, a chunk with at most one difference.  So every chunk is indexed five
-times, leaving out one value each time, and all pairs within distance 19 meet
-under a common key.  A pair of documents at similarity 0.85 lies beyond that
-distance with a probability near 1 in 50,000.
+44 MinHash values of 16 bits.  The signature is split into eleven chunks of four
+values: two signatures that differ in at most 21 values have, by the pigeonhole
+principle, a chunk with at most one difference.  So every chunk is indexed four
+times, leaving out one value each time, and all pairs within distance 21 meet
+under a common key.  A pair of documents at similarity 0.80 lies beyond that
+distance with a probability near 1 in 100,000.
 
 Exact copies are first folded into one node.  Signatures that meet are compared;
 those in reach of each other form clusters, and in each cluster every pair is
@@ -28,7 +28,7 @@ from ..session import ensure_checkpoint_dir
 from .texts import RangeHash, Texts, lower_ascii, mix, text_slices, word_bounds
 
 SHINGLE_WORDS = 5
-CHUNKS, CHUNK_VALUES = 10, 5
+CHUNKS, CHUNK_VALUES = 11, 4
 VALUES = CHUNKS * CHUNK_VALUES
 MAX_DISTANCE = 2 * CHUNKS - 1
 KEY_BLOCK, CLUSTER_BLOCK = 1024, 128
@@ -223,8 +223,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     hash of the text, and ``group``, one of the component, tell rows and
     components apart where ids repeat.
     """
-    if not 85 <= percent <= 100:
-        raise ValueError("the signature distance covers similarities from 85 to 100 percent")
+    if not 80 <= percent <= 100:
+        raise ValueError("the signature distance covers similarities from 80 to 100 percent")
     ensure_checkpoint_dir(documents.sparkSession)
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = own.select("doc_id", F.xxhash64("text").alias("mark"), "text").mapInArrow(sketch_batches, SKETCH).checkpoint()

@@ -18,8 +18,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80 percent of its shingles."""
+    return near_dedup.drop_near_duplicates(docs, percent=80)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

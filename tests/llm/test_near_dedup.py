@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from caterlink.llm import near_dedup
 
 
@@ -62,6 +63,21 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    rng, rows = random.Random(8), []
+    for pair in range(60):  # made-up texts; a new end of 40 to 43 words leaves 80.2 to 81.5 percent in common
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(394)]
+        rows += [(2 * pair, " ".join(words)),
+                 (2 * pair + 1, " ".join(words[:-40 - pair % 4] + [f"x{k}y{pair}" for k in range(40 + pair % 4)]))]
+    wanted = brute_force(rows, 80)
+    assert len({c for *_, c in wanted}) == 60 and len({c for *_, c in brute_force(rows)}) == 120
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(frame, percent=80).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == wanted
+    kept = corpus_pipeline.without_near_duplicates(spark, frame, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 120, 2))
+
+
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
