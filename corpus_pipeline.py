@@ -36,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack the mix into training sequences, with the text of each piece."""
+    return packing.pack_documents(docs, texts=True)
 
 
 STAGES = [
@@ -50,7 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the ``documents`` table."""
+    """The packed sequences of the ``documents`` table, with their texts.
+
+    Earlier stages cut passages, so ``start`` and ``length`` count words of what
+    they left, not of the table's texts.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))

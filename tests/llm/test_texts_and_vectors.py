@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caterlink.llm import (exact_search, language_id, mixing, neighbours, packing, quality, sharding,
                            token_counts)
 
@@ -126,6 +127,19 @@ def test_bins_are_full_and_without_conflicts(spark):
     assert packing.best_fit([5, 4, 3, 2], [0, 1, 2, 3], [0, -1, 0, -1], 8, 1) == [0, 1, 1, 0]
 
 
+def test_pieces_bring_their_texts(spark):
+    rows = [(1, "  " + " \n".join(f"é{i}" for i in range(25)) + "\t", "a"), (2, "w " * 20, "b"), (2, "v " * 20, "b"), *ODD]
+    packed = corpus_pipeline.packed_sequences(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((str(p.doc_id), str(p.text)) for p in packed) == sorted((str(i), str(t)) for i, t, _ in rows)
+    found = packing.pack_documents(spark.createDataFrame(rows, DOCS), capacity=10, texts=True).collect()
+    assert all(len((p.text or "").split()) == p.length for p in found)
+    pieces = sorted((p.piece, p.start, p.text) for p in found if p.doc_id == 1)
+    assert [p[:2] for p in pieces] == [(0, 0), (1, 10), (2, 20)] and "".join(p[2] for p in pieces) == rows[0][1]
+    assert sorted(p.text for p in found if p.doc_id == 2) == ["v " * 10] * 2 + ["w " * 10] * 2
+    plain = packing.pack_documents(spark.createDataFrame(rows, DOCS), capacity=10).collect()
+    assert sorted(map(str, plain)) == sorted(str(p).split(", text=")[0] + ")" for p in found)
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 50), "a") for i in range(500)] + [(7, "y" * 40, "a")] * 200 + [(8, "z" * 5000, "a")] + ODD
     shards = {}
