@@ -12,25 +12,17 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .vectors import sound_vectors, search_blocks
+from .vectors import best_of, most_rows, search_blocks, sound_vectors
 
 FIRST_DEPTH = 32
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        floor = np.partition(scores, len(scores) - k)[len(scores) - k]
-        some = np.flatnonzero(scores >= floor)
-        return some[np.lexsort((ids[some], -scores[some]))[:k]]
-    return np.lexsort((ids, -scores))
-
-
 def threshold_search(k: int):
     """Search a block for each query's ``k`` best inner products."""
 
     def search(queries, query_ids, vectors, ids):
         rows, dims = vectors.shape
+        reach = k * most_rows(ids)
         lists = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
         heights = np.sort(vectors, axis=0).T
         exact = np.abs(queries).max() * np.abs(vectors).max() * dims < 2 ** 53
@@ -50,13 +42,13 @@ def threshold_search(k: int):
                 met[fresh] = True
                 seen, scores = np.concatenate([seen, fresh]), np.concatenate([scores, scored[fresh] @ query])
                 bound = np.where(down, heights[:, rows - upto], heights[:, upto - 1]) @ query
-                if len(scores) >= k and np.partition(scores, len(scores) - k)[len(scores) - k] > bound:
+                if len(scores) >= reach and np.partition(scores, len(scores) - reach)[len(scores) - reach] > bound:
                     break
                 depth, upto = upto, min(2 * upto, rows)
-            if len(seen) < k:  # components of 0 have no list to walk; the rest scores as it is
+            if len(seen) < reach:  # components of 0 have no list to walk; the rest scores as it is
                 rest = np.flatnonzero(~met & (ids != query_ids[q]))
                 seen, scores = np.concatenate([seen, rest]), np.concatenate([scores, scored[rest] @ query])
-            top = best_of(scores, ids[seen], k)
+            top = best_of(scores, ids[seen], k, reach)
             out.append((np.full(len(top), q), seen[top], scores[top]))
         return tuple(np.concatenate(c) for c in zip(*out))
 

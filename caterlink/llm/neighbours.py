@@ -14,8 +14,7 @@ from heapq import heappop, heappush
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .exact_search import best_of
-from .vectors import search_blocks, sound_vectors
+from .vectors import best_of, most_rows, search_blocks, sound_vectors
 
 TREES, LEAF_ROWS, GATHERED = 16, 64, 14_000
 
@@ -52,6 +51,7 @@ def forest_search(k: int, trees: int, leaf_rows: int, gathered: int, seed: int =
     """Search a block for each query's ``k`` nearest rows."""
 
     def search(queries, query_ids, vectors, ids):
+        reach = k * most_rows(ids)
         # One more component makes all vectors equally long, so that the largest
         # inner product is the smallest angle.
         squares = (vectors ** 2).sum(axis=1)
@@ -78,14 +78,14 @@ def forest_search(k: int, trees: int, leaf_rows: int, gathered: int, seed: int =
                 near = np.zeros(len(ids), bool)
                 near[np.concatenate(found)] = True
                 rows = np.flatnonzero(near & (ids != query_ids[q]))
-                if len(rows) < k:
+                if len(rows) < reach:
                     rows = np.flatnonzero(ids != query_ids[q])
                 rough = vectors[rows] @ queries[q]
-                if len(rows) > k:  # leave those that rounding can't lift into the best
-                    floor = np.partition(rough, len(rows) - k)[len(rows) - k]
+                if len(rows) > reach:  # leave those that rounding can't lift into the best
+                    floor = np.partition(rough, len(rows) - reach)[len(rows) - reach]
                     rows = rows[rough >= floor - 1e-9 * (1 + abs(floor))]
                 scores = (vectors[rows] * queries[q]).sum(axis=1)
-                top = best_of(scores, ids[rows], k)
+                top = best_of(scores, ids[rows], k, reach)
                 out.append((np.full(len(top), q), rows[top], scores[top]))
         return tuple(np.concatenate(c) for c in zip(*out))
 

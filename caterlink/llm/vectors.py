@@ -33,9 +33,34 @@ def sound_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their ids; rows alike in both count once."""
     column = table.column("embedding").combine_chunks()
-    vectors = column.flatten().to_numpy(zero_copy_only=False)
-    return vectors.reshape(table.num_rows, -1), table.column("vec_id").to_numpy()
+    vectors = column.flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
+    ids = table.column("vec_id").to_numpy()
+    if most_rows(ids) > 1:
+        order = np.lexsort((*vectors.T, ids))
+        vectors, ids = vectors[order], ids[order]
+        fresh = np.ones(len(ids), bool)
+        fresh[1:] = (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)
+        vectors, ids = vectors[fresh], ids[fresh]
+    return vectors, ids
+
+
+def most_rows(ids: np.ndarray) -> int:
+    """How many rows the most frequent id has."""
+    return int(np.unique(ids, return_counts=True)[1].max(initial=0))
+
+
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int, reach: int) -> np.ndarray:
+    """Places of the best row of each of the ``k`` ids with the highest scores,
+    ties to the smaller id.  Any ``reach`` rows have at least ``k`` ids."""
+    some = np.arange(len(scores))
+    if len(scores) > reach:
+        some = np.flatnonzero(scores >= np.partition(scores, len(scores) - reach)[len(scores) - reach])
+    order = some[np.lexsort((ids[some], -scores[some]))]
+    if reach > k:
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+    return order[:k]
 
 
 def search_blocks(vectors: DataFrame, every: int, k: int, search: Searcher, score_type: str) -> DataFrame:

@@ -63,6 +63,14 @@ def test_search_of_ties_and_nothing(spark, search):
     assert search(spark.createDataFrame([], kinds)).collect() == []
 
 
+@pytest.mark.parametrize("search", [exact_search.top_inner_products, neighbours.nearest_neighbours])
+def test_repeated_rows_leave_room_for_others(spark, search):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 50, *[(2, [8.0, k / 8]) for k in range(50)],
+            *[(i, [1.0 / i, 0.0]) for i in range(3, 30)]]
+    found = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=100, k=5)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 def test_pipeline_stages_keep_the_columns(spark, workdir, rows):
     documents = table(spark, rows)
