@@ -23,13 +23,11 @@ Searcher = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.n
 
 def sound_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that can take part: those with an
-    id, no null or non-finite component, and as many components as the longest."""
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"),
+    id, at least one component, and none that is null or not finite."""
+    return embeddings.select(F.col("vec_id").cast("long").alias("vec_id"),
                              F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.forall(
             "embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
-    dims = rows.agg(F.max(F.size("embedding"))).first()[0]
-    return rows.where(F.size("embedding") == (dims or 0))
 
 
 def as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +62,14 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int, reach: int) -> np.ndarr
 
 
 def search_blocks(vectors: DataFrame, every: int, k: int, search: Searcher, score_type: str) -> DataFrame:
-    """The ``k`` best rows for each row whose id is divisible by ``every``.
+    """The ``k`` best rows for each row whose id is divisible by ``every``, among
+    the vectors of the same length.
 
     Ties go to the smaller id.  An id on several rows counts once, with its best
     score.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    vectors = vectors.checkpoint()
+    vectors = vectors.withColumn("dims", F.size("embedding")).checkpoint()
     queries = vectors.where(F.col("vec_id") % every == 0)
     n_blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     q_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
@@ -88,7 +87,7 @@ def search_blocks(vectors: DataFrame, every: int, k: int, search: Searcher, scor
         return pa.table({"query_id": pa.array(rows[0], pa.int64()), "vec_id": pa.array(rows[1], pa.int64()),
                          "score": pa.array(rows[2]).cast(pa.int64() if score_type == "long" else pa.float64())})
 
-    found = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInArrow(
+    found = left.groupBy("dims", "q", "b").cogroup(right.groupBy("dims", "q", "b")).applyInArrow(
         run, f"query_id long, vec_id long, score {score_type}")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -71,6 +71,14 @@ def test_repeated_rows_leave_room_for_others(spark, search):
     assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("search", [exact_search.top_inner_products, neighbours.nearest_neighbours])
+def test_vectors_meet_those_of_their_length(spark, search):
+    rows = [*[(i, [1.0, 1 / (i + 1)]) for i in range(9)], (100, [1.0, 1.0, 1.0]), (101, [2.0, 1.0, 1.0]), (200, [1.0])]
+    found = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=100, k=3)
+    assert [(r.query_id, r.vec_id) for r in found.orderBy("query_id", "rank").collect()] == [
+        (0, 1), (0, 2), (0, 3), (100, 101)]
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 def test_pipeline_stages_keep_the_columns(spark, workdir, rows):
     documents = table(spark, rows)
