@@ -136,28 +136,18 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spanning links between signatures within ``MAX_DISTANCE``.  The same
-    signatures meet under many keys; a task tells each connection once."""
-    above: dict[bytes, bytes] = {}
-
-    def top(node: bytes) -> bytes:
-        while (up := above.get(node, node)) != node:
-            above[node] = node = above.get(up, up)
-        return node
-
+    """Spanning links between signatures within ``MAX_DISTANCE``.  Those of a key
+    depend on its members only, so a task that runs again sends the same links."""
     for batch in batches:
-        out = []
+        out = set()
         for members in batch.column(0):
             members = sorted({(m["node"], m["signature"]) for m in members.as_py()})
             rows = np.frombuffer(b"".join(m[1] for m in members), np.uint16).reshape(-1, VALUES)
             apart = np.zeros((len(rows), len(rows)), np.uint8)
             for k in range(VALUES):
                 apart += rows[:, None, k] != rows[None, :, k]
-            for a, b in spanning_links(apart <= MAX_DISTANCE):
-                a, b = top(members[a][0]), top(members[b][0])
-                if a != b:
-                    above[b] = a
-                    out.append((a, b))
+            out.update((members[a][0], members[b][0]) for a, b in spanning_links(apart <= MAX_DISTANCE))
+        out = sorted(out)
         yield pa.RecordBatch.from_arrays([pa.array([e[k] for e in out], pa.binary()) for k in (0, 1)],
                                          names=["a", "b"])
 

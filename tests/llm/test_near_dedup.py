@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -78,6 +79,17 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     assert sorted(r.doc_id for r in kept) == list(range(0, 120, 2))
 
 
+def test_links_do_not_depend_on_the_order_of_keys():
+    node = lambda name: {"node": name, "signature": bytes(2 * near_dedup.VALUES)}
+    keys = [[node(b"a"), node(b"b")], [node(b"b"), node(b"c")], [node(b"a"), node(b"c")]]
+
+    def links(keys):
+        batches = [pa.RecordBatch.from_arrays([pa.array([k])], names=["members"]) for k in keys]
+        return {tuple(r.values()) for b in near_dedup.near_signatures(iter(batches)) for r in b.to_pylist()}
+
+    assert links(keys) == links(keys[::-1]) == {(b"a", b"b"), (b"b", b"c"), (b"a", b"c")}
+
+
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
