@@ -21,11 +21,10 @@ def order_line_drift(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that were loaded more than once, have no order or differ from it.
 
     One row per such line id, with a flag per kind of difference (null equals
-    null) and the number of ``copies``.
+    null) and the number of ``copies``.  Where copies of a line disagree, a flag
+    holds for any of them.
     """
     shared = [c for columns in SHARED_COLUMNS.values() for c in columns]
-    distinct = lines.groupBy("cafe_ord_line_item_dw_id", "cafe_ord_dw_id", *shared).agg(
-        F.count(F.lit(1)).alias("copies"))
     of_order = orders.select("cafe_ord_dw_id", F.struct(*shared).alias("_order"))
 
     def differs(columns: tuple[str, ...]):
@@ -36,9 +35,9 @@ def order_line_drift(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     flags = {"order_missing": F.col("_order").isNull(),
              **{name: differs(columns) for name, columns in SHARED_COLUMNS.items()}}
-    checked = distinct.join(of_order, "cafe_ord_dw_id", "left").select(
-        "cafe_ord_line_item_dw_id", "cafe_ord_dw_id",
-        *[flag.alias(name) for name, flag in flags.items()], "copies")
+    checked = lines.join(of_order, "cafe_ord_dw_id", "left").groupBy("cafe_ord_line_item_dw_id").agg(
+        F.min("cafe_ord_dw_id").alias("cafe_ord_dw_id"),
+        *[F.bool_or(flag).alias(name) for name, flag in flags.items()], F.count(F.lit(1)).alias("copies"))
     return checked.where(" OR ".join([*flags, "copies > 1"]))
 
 

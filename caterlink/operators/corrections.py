@@ -166,14 +166,15 @@ def mark_dcr_processed(reassignments: DataFrame, processed_ids: DataFrame):
 
 
 def audit_rows(calls: DataFrame, request_cols: list[str], process_id: int) -> DataFrame:
-    """One audit row per correction call: its request, process id, result, whether
-    it failed (-1), in which step and why, and a load id unique within the batch."""
+    """One audit row per correction call: its request (day, cafe, sale, customer),
+    process id, result, whether it failed (-1), in which step and why."""
     failed = F.col("result_code") == AMBIGUOUS_OR_FAILED
+    names = ("business_day", "cafe_nbr", "sale_nbr", "cust_nbr")
     return calls.select(
-        *request_cols, F.lit(process_id).cast("int").alias("process_id"), "result_code",
+        *[F.col(c).alias(name) for c, name in zip(request_cols, names)],
+        F.lit(process_id).cast("int").alias("process_id"), "result_code",
         failed.alias("failed"), F.when(failed, F.lit(KEY_LOOKUP_STEP)).alias("error_step"),
-        "error_text",
-        F.monotonically_increasing_id().alias("load_id"))
+        "error_text")
 
 
 def placeholder_backlog(orders: DataFrame, cafes: DataFrame, members: DataFrame) -> DataFrame:

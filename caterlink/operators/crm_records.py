@@ -15,7 +15,7 @@ from caterlink.operators import sync
 from caterlink.operators.delivery import Sender, deliver_in_batches
 
 BATCH_SIZE = 50     # rows in one call to a live endpoint
-BONUS_LOG = "BonusChangeLog"
+BONUS_LOG, BONUS_PERIOD = "BonusChangeLog", "BonusPeriod"
 
 
 def upsert_records(records: DataFrame, rows: DataFrame, key: str, object_type: str, as_of,

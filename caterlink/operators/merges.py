@@ -6,37 +6,17 @@ points at the new member (and is not it) onto the new member, lines following
 their order's ticket.  Requests apply one after another in ``merge_seq`` text
 order; pointers are not followed transitively, so order matters.
 
-Replaying request by request over whole tables would cost one job per request.
-Instead:
-
-* members sharing an initial pointer value evolve identically, and only values
-  named by a request ever change, so the replay runs over the requests'
-  endpoint members, not over all members;
-* requests touching disjoint endpoint sets commute, so the endpoints are split
-  into connected components (``graph.connected_components``) and each
-  component is replayed in its own task (``cogroup().applyInPandas``);
-* the replay returns, per initial pointer value, its final value, the requests
-  that rewrote it and the moves an order starting under it makes; these small
-  tables are then joined once to members, orders and lines.
-
-A component's size is bounded by the requests in it, never by the members or
-orders behind it.
+``replay`` finds all of this without going through the requests one by one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from caterlink.functions.columns import as_timestamp, midnight_days_before, number_to_text
-from caterlink.operators.graph import connected_components
 from caterlink.operators.ranking import global_dense_rank, global_row_number
-from caterlink.session import ship_by_value
+from caterlink.operators.replay import Replay, replay, visited, visitors
 from caterlink.sources.incremental import changed_since
 
 NEW, INWORK, FAIL1, FAIL2, LOADED = "NEW", "INWORK", "FAIL1", "FAIL2", "LOADED"
@@ -112,197 +92,90 @@ def resolve_merge_members(requests: DataFrame, members: DataFrame) -> DataFrame:
 
 # --- ordered replay -------------------------------------------------------------------------
 
-REPLAY_SCHEMA = StructType([
-    StructField("component", LongType()),
-    StructField("pointer", LongType()),          # an initial pointer value
-    StructField("final_pointer", LongType()),
-    StructField("rewrite_idx", ArrayType(LongType())),   # requests that rewrote it
-    StructField("first_dest", LongType()),
-    StructField("move_idx", ArrayType(LongType())),      # moves of an order under it
-    StructField("move_dest", ArrayType(LongType())),
-])
-
-
-def replay_component(requests: list[tuple[int, int, int]],
-                     pointer_of: dict[int, int | None]) -> list[tuple]:
-    """Replay one component's requests ``(req_idx, old_member, new_member)`` in order.
-
-    ``pointer_of`` gives the initial pointer of each new-side member (``None``
-    for a null pointer; absent when the id has no member row).  Returns, per
-    initial pointer value touched, ``(pointer, final, rewrite_idxs, first_dest,
-    move_idxs, move_dests)``.  Move lists describe an order whose member starts
-    under that pointer value and is not ``first_dest``; an order starting on
-    ``first_dest`` itself skips the first move.
-    """
-    values = {v for _, o, n in requests for v in (o, n)}
-    value_of = {v: v for v in values}                 # pointer class -> current value
-    by_value = {v: {v} for v in values}               # current value -> classes
-    waiting = {v: {v} for v in values}                # classes whose orders never moved yet
-    rewrites: dict[int, list[int]] = defaultdict(list)
-    first: dict[int, tuple[int, int, int]] = {}       # class -> (req, dest, landing node)
-    node_at: dict[int, int] = {}                      # occupied position -> group node
-    edges: dict[int, tuple[int, int, int]] = {}       # node -> (req, dest, next node)
-    positions_of: dict[int, set[int]] = defaultdict(set)   # class -> occupied positions
-    occupied_by_value: dict[int, set[int]] = defaultdict(set)  # value -> classes with positions
-    out_nodes: list[int] = []                         # every node ever created
-
-    def land(position: int) -> int:
-        """The group node at ``position``, creating (and indexing) it if vacant."""
-        if position not in node_at:
-            node_at[position] = len(out_nodes)
-            out_nodes.append(position)
-            cls = pointer_of.get(position)
-            if cls is not None and cls in value_of:
-                positions_of[cls].add(position)
-                occupied_by_value[value_of[cls]].add(cls)
-        return node_at[position]
-
-    def leave(position: int) -> int:
-        node = node_at.pop(position)
-        cls = pointer_of.get(position)
-        if cls is not None and cls in positions_of:
-            positions_of[cls].discard(position)
-            if not positions_of[cls]:
-                occupied_by_value[value_of[cls]].discard(cls)
-        return node
-
-    for req, old, new in requests:
-        moved = by_value.pop(old, None)
-        if moved:
-            for cls in moved:
-                value_of[cls] = new
-                rewrites[cls].append(req)
-            by_value.setdefault(new, set()).update(moved)
-            if old in waiting:
-                carried = waiting.pop(old)
-                waiting.setdefault(new, set()).update(carried)
-            if old in occupied_by_value:
-                carried = occupied_by_value.pop(old)
-                occupied_by_value[new].update(carried)
-        for cls in list(occupied_by_value.get(new, ())):
-            for position in list(positions_of.get(cls, ())):
-                if position != new:
-                    node = leave(position)
-                    edges[node] = (req, new, land(new))
-        for cls in waiting.pop(new, ()):
-            first[cls] = (req, new, land(new))
-
-    out = []
-    for cls in values:
-        if not rewrites.get(cls) and cls not in first:
-            continue
-        move_idx, move_dest, first_dest = [], [], None
-        if cls in first:
-            req, first_dest, node = first[cls]
-            move_idx.append(req)
-            move_dest.append(first_dest)
-            while node in edges:
-                req, dest, node = edges[node]
-                move_idx.append(req)
-                move_dest.append(dest)
-        out.append((cls, value_of[cls], list(rewrites.get(cls, [])), first_dest,
-                    move_idx, move_dest))
-    return out
-
-
-def _replay_bucket(requests: pd.DataFrame, pointers: pd.DataFrame) -> pd.DataFrame:
-    """Replay every component that hashed into one bucket, one after another."""
-    cols = [f.name for f in REPLAY_SCHEMA.fields]
-    if requests.empty:
-        return pd.DataFrame(columns=cols)
-    pointer_of = {int(m): (None if pd.isna(p) else int(p))
-                  for m, p in zip(pointers["member"], pointers["pointer"])}
-    rows = []
-    ordered = requests.sort_values(["component", "req_idx"])
-    for component, part in ordered.groupby("component", sort=False):
-        reqs = [(int(i), int(o), int(n)) for i, o, n in
-                zip(part["req_idx"], part["old_member_dw_id"], part["new_member_dw_id"])]
-        rows.extend((int(component),) + r for r in replay_component(reqs, pointer_of))
-    return pd.DataFrame(rows, columns=cols)
-
-
-def replay_merges(resolved: DataFrame, members: DataFrame) -> DataFrame:
-    """Per initial pointer value touched by the resolved requests: final value,
-    rewriting requests and the moves of orders under it (``REPLAY_SCHEMA``)."""
-    reqs = resolved.where("resolved").select(
-        "req_idx", "old_member_dw_id", "new_member_dw_id").checkpoint()
-    ends = reqs.select(F.col("new_member_dw_id").alias("member")).distinct()
-    pointers = ends.join(members.select(F.col("catering_member_dw_id").alias("member"),
-                                        F.col("catering_member_dw_id_xref").alias("pointer")),
-                         "member")
-    edges = reqs.select(F.col("old_member_dw_id").alias("src"),
-                        F.col("new_member_dw_id").alias("dst")).unionByName(
-        pointers.select(F.col("member").alias("src"), F.col("pointer").alias("dst")))
-    comps = connected_components(edges)
-    # Components are hashed into buckets (one pandas call per bucket, not per
-    # component); a component never spans two buckets.
-    buckets = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    req_c = reqs.join(comps.select(F.col("vertex").alias("old_member_dw_id"),
-                                   F.col("component")), "old_member_dw_id").withColumn(
-        "bucket", F.pmod(F.xxhash64("component"), F.lit(buckets)))
-    ptr_c = pointers.join(comps.select(F.col("vertex").alias("member"),
-                                       F.col("component").alias("ptr_component")), "member") \
-        .withColumn("ptr_bucket", F.pmod(F.xxhash64("ptr_component"), F.lit(buckets)))
-    ship_by_value(sys.modules[__name__])
-    return (req_c.groupBy("bucket").cogroup(ptr_c.groupBy("ptr_bucket"))
-            .applyInPandas(_replay_bucket, REPLAY_SCHEMA))
-
-
-def merge_effects(members: DataFrame, replay: DataFrame) -> DataFrame:
-    """Members whose pointer value the replay touched, with their start values."""
-    return members.select("catering_member_dw_id",
-                          F.col("catering_member_dw_id_xref").alias("pointer"), "version") \
-        .join(replay, "pointer")
-
-
-def apply_member_merges(members: DataFrame, replay: DataFrame, as_of) -> DataFrame:
+def replay_merges(resolved: DataFrame, members: DataFrame) -> Replay:
+    """Replay the resolved requests in order on the members' pointers and their orders."""
+    return replay(resolved.where("resolved").select(
+        F.col("req_idx").alias("idx"), F.col("old_member_dw_id").alias("old"), F.col("new_member_dw_id").alias("new")),
+        members.select(F.col("catering_member_dw_id").alias("member"), F.col("catering_member_dw_id_xref").alias("pointer")))
+
+
+def apply_member_merges(members: DataFrame, merges: Replay, as_of) -> DataFrame:
     """Members whose pointer was rewritten at least once: final pointer, version
     raised by the number of rewrites, stamped ``as_of``."""
-    touched = merge_effects(members, replay).where(F.size("rewrite_idx") > 0)
-    return touched.select(
+    return members.select("catering_member_dw_id", F.col("catering_member_dw_id_xref").alias("pointer"), "version").join(
+        merges.pointers, "pointer").select(
         "catering_member_dw_id", F.col("final_pointer").alias("catering_member_dw_id_xref"),
-        (F.col("version") + F.size("rewrite_idx")).cast("bigint").alias("version"),
-        F.lit(as_timestamp(as_of)).alias("update_dttm"))
-
-
-def order_moves(orders: DataFrame, members: DataFrame, replay: DataFrame) -> DataFrame:
-    """Orders moved at least once: ticket key, former and final member, and the
-    requests that moved them (``move_idx``) with their destinations."""
-    starts = merge_effects(members, replay).where(F.col("first_dest").isNotNull()).select(
-        F.col("catering_member_dw_id").alias("former_member_dw_id"), "first_dest",
-        "move_idx", "move_dest")
-    joined = orders.select("cafe_ord_dw_id", *TICKET_KEY,
-                           F.col("catering_member_dw_id").alias("former_member_dw_id")) \
-        .join(starts, "former_member_dw_id")
-    skip = F.col("former_member_dw_id") == F.col("first_dest")
-    moves = joined.select(
-        "cafe_ord_dw_id", *TICKET_KEY, "former_member_dw_id",
-        F.when(skip, F.slice("move_idx", 2, 1 << 30)).otherwise(F.col("move_idx")).alias("move_idx"),
-        F.when(skip, F.slice("move_dest", 2, 1 << 30)).otherwise(F.col("move_dest"))
-        .alias("move_dest")).where(F.size("move_idx") > 0)
-    return moves.withColumn("catering_member_dw_id", F.element_at("move_dest", -1))
+        (F.col("version") + F.col("rewrites")).alias("version"), F.lit(as_timestamp(as_of)).alias("update_dttm"))
+
+
+def order_moves(orders: DataFrame, merges: Replay) -> DataFrame:
+    """Orders moved at least once: ticket, former and final member, and the first
+    (``idx``) and ``last`` request that moves them, with the number of ``moves``."""
+    return orders.select("cafe_ord_dw_id", *TICKET_KEY, F.col("catering_member_dw_id").alias("former_member_dw_id")).join(
+        merges.orders.withColumnRenamed("member", "former_member_dw_id"), "former_member_dw_id") \
+        .withColumnRenamed("final_member", "catering_member_dw_id")
 
 
 def merged_order_members(moves: DataFrame) -> DataFrame:
     return moves.select("cafe_ord_dw_id", "former_member_dw_id", "catering_member_dw_id")
 
 
-def line_moves(lines: DataFrame, moves: DataFrame) -> DataFrame:
-    """Distinct moved line ids with ``(req_idx, dest)`` per request that moved a
-    ticket they share."""
-    per_ticket = moves.select(*TICKET_KEY, F.explode(F.arrays_zip(
-        F.col("move_idx").alias("req_idx"), F.col("move_dest").alias("dest"))).alias("m")) \
-        .select(*TICKET_KEY, "m.req_idx", "m.dest").distinct()
-    ids = lines.select("cafe_ord_line_item_dw_id", *TICKET_KEY).distinct()
-    return ids.join(per_ticket, list(TICKET_KEY))
+def shared_ticket_moves(moves: DataFrame, merges: Replay) -> DataFrame:
+    """The distinct requests (``idx``) that move each ticket whose orders started under
+    different ones."""
+    starts = moves.groupBy(*TICKET_KEY).agg(F.min("idx").alias("first"), F.max("idx").alias("other")).where(
+        "first < other").select(*TICKET_KEY)
+    starts = moves.select(*TICKET_KEY, "idx").join(starts, list(TICKET_KEY), "left_semi").checkpoint()
+    return starts if starts.isEmpty() else visited(merges.order_paths, starts)
+
+
+def ticket_moves(moves: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per moved ticket the member of its last move and the number of requests that
+    moved it; ``idx`` is the first of these, or null for the tickets of ``shared``."""
+    several = shared.groupBy(*TICKET_KEY).agg(F.count("*").alias("distinct_moves"))
+    return moves.groupBy(*TICKET_KEY).agg(
+        F.max_by("catering_member_dw_id", "last").alias("catering_member_dw_id"), F.max("moves").alias("moves"),
+        F.min("idx").alias("idx")).join(several, list(TICKET_KEY), "left").select(
+        *TICKET_KEY, "catering_member_dw_id", F.coalesce("distinct_moves", "moves").alias("moves"),
+        F.when(F.col("distinct_moves").isNull(), F.col("idx")).alias("idx"))
+
+
+def line_moves(lines: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Distinct lines of the moved tickets (see ``ticket_moves``)."""
+    return lines.select("cafe_ord_line_item_dw_id", *TICKET_KEY).distinct().join(tickets, list(TICKET_KEY))
 
 
-def merged_line_members(line_move_rows: DataFrame, as_of) -> DataFrame:
+def merged_line_members(moved_lines: DataFrame, as_of) -> DataFrame:
     """Per moved line: member of the last move, number of distinct requests, stamp."""
-    return line_move_rows.groupBy("cafe_ord_line_item_dw_id").agg(
-        F.max_by("dest", "req_idx").alias("catering_member_dw_id"),
-        F.count_distinct("req_idx").cast("bigint").alias("version_increase")).withColumn(
-        "update_dttm", F.lit(as_timestamp(as_of)))
+    return moved_lines.select("cafe_ord_line_item_dw_id", "catering_member_dw_id",
+                              F.col("moves").alias("version_increase"), F.lit(as_timestamp(as_of)).alias("update_dttm"))
+
+
+def changes_per_name(resolved: DataFrame, merges: Replay, members: DataFrame, moves: DataFrame,
+                     shared: DataFrame, moved_lines: DataFrame) -> DataFrame:
+    """Per merge name the distinct members, orders and lines that its requests changed."""
+    names = resolved.select(F.col("req_idx").alias("idx"), "merge_seq")
+
+    def per_name(counts: DataFrame, links: DataFrame, column: str) -> DataFrame:
+        # A name's requests are neighbours in order.  What two of them change also passes
+        # from one to the next, and is counted at the last.
+        following = names.select(F.col("idx").alias("next"), F.col("merge_seq").alias("then"))
+        last = names.join(links, "idx").withColumn("next", F.coalesce("next", -F.col("idx"))).join(
+            following, "next", "left").where("then is null or then <> merge_seq")
+        return counts.join(last.select("idx", "merge_seq"), "idx").groupBy("merge_seq").agg(F.sum("n").alias(column))
+
+    starting = lambda rows: rows.groupBy("idx").agg(F.count("*").alias("n"))
+    repointed = members.select(F.col("catering_member_dw_id_xref").alias("pointer")).join(merges.pointers, "pointer")
+    lines = per_name(visitors(merges.order_paths, starting(moved_lines.where("idx is not null"))), merges.order_links, "n")
+    on_shared = (moved_lines.where("idx is null").groupBy(*TICKET_KEY).agg(F.count("*").alias("n"))
+                 .join(shared.join(names, "idx").select(*TICKET_KEY, "merge_seq").distinct(), list(TICKET_KEY)))
+    counts = [per_name(visitors(merges.pointer_paths, starting(repointed)), merges.pointer_links, "members_repointed"),
+              per_name(visitors(merges.order_paths, starting(moves)), merges.order_links, "orders_moved"),
+              lines.unionByName(on_shared.select("merge_seq", "n")).groupBy("merge_seq").agg(F.sum("n").alias("lines_moved"))]
+    out = names.select("merge_seq").distinct()
+    for count in counts:
+        out = out.join(count, "merge_seq", "left")
+    return out.fillna(0)
 
 
 # --- settling and publication -------------------------------------------------------------

@@ -1,17 +1,14 @@
-"""All-or-nothing publication of several tables, over plain Parquet.
-
-Parquet tables cannot be updated in place, and a job may rewrite several
-tables that must change together (both sales facts; members, orders, lines and
-the merge queue; any table plus the job checkpoint).  A ``SnapshotStore``
-writes every new table version to its own folder and then writes one small
-manifest naming them; the manifest write is the commit.  A run that stops
-before it leaves no visible change, and readers always see whole versions.
-One writer per store is assumed, as for the scheduled jobs.
-
-Large facts need not be rewritten whole: ``commit(..., partitions=...)``
-replaces only the given values of a partition column (business days), written
-as new folders, while the manifest keeps pointing at the previous files for
-every other value.
+"""Tables that a job changes together, over plain Parquet.
+
+A job may rewrite several tables that must change at once (both sales facts; the
+merge queue and what its merges changed; any table plus the job's checkpoint).
+Each commit writes its rows to new folders, and then one small file that lists the
+folders which are live from now on.  That file is the commit: a run that stops
+before it changes nothing, and readers always see whole tables.  One writer per
+store is assumed, as for the scheduled jobs.
+
+Large tables are cut into partitions that follow the changes, such as business days,
+and a commit writes only those it touches.
 """
 
 from __future__ import annotations
@@ -20,25 +17,34 @@ import datetime as _dt
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from caterlink import schemas
 from caterlink.sources.tables import read_table
 
-MANIFEST = "_manifests"
+COMMITS = "_commits"
+#: Partitions that tables don't have as a column of their own.
+DERIVED = {"close_month": "coalesce(year(close_date) * 100 + month(close_date), 0)",
+           "member_range": "coalesce(catering_member_dw_id div 1000000, 0)"}
 
 
-class SnapshotStore:
-    """Versioned tables under ``root``; unversioned tables fall back to ``base``.
+def partition_of(rows: DataFrame, column: str) -> Column:
+    """The partition that each row belongs to."""
+    return F.col(column) if column in rows.columns else F.expr(DERIVED[column])
+
+
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The partitions that ``rows`` belong to, which the calendar or the table's design
+    bounds, so they fit the driver."""
+    return sorted(r[0] for r in rows.select(partition_of(rows, column)).distinct().collect())
 
-    The latest manifest is cached per store object (one writer per store);
-    ``refresh`` re-reads it.
-    """
+
+class SnapshotStore:
+    """Tables under ``root``; those that no commit has written yet come from ``base``."""
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -46,140 +52,102 @@ class SnapshotStore:
         self.base = base
         self._latest: tuple[int, dict, dict] | None = None
 
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema("version bigint, tables string, meta string")
-                    .option("recursiveFileLookup", "true").json(f"{self.root}/{MANIFEST}"))
-        except AnalysisException:
-            return None
-
     def latest(self) -> tuple[int, dict, dict]:
         """``(version, {table: entry}, meta)`` of the last commit, or version 0.
 
-        An entry is a folder path, or for a table with replaced partitions a
-        dict ``{"base": entry or None, "column": name, "parts": {value: path},
-        "schema": of the rows}``.
+        An entry names the ``folder`` of a whole table (null: as in ``base``) and, where
+        partitions were replaced since, their ``column`` and their ``live`` folders.
         """
         if self._latest is None:
-            manifests = self._manifests()
-            row = None if manifests is None else manifests.orderBy(F.col("version").desc()).first()
-            self._latest = ((0, {}, {}) if row is None else
-                            (row["version"], json.loads(row["tables"]),
-                             json.loads(row["meta"] or "{}")))
+            try:
+                last = (self.spark.read.schema("version bigint, tables string, meta string")
+                        .option("recursiveFileLookup", "true").json(f"{self.root}/{COMMITS}")
+                        .orderBy(F.desc("version")).first())
+            except AnalysisException:
+                last = None
+            self._latest = (0, {}, {}) if last is None else (
+                last["version"], json.loads(last["tables"]), json.loads(last["meta"]))
         return self._latest
 
-    def refresh(self) -> None:
-        """Forget the cached manifest (another process may have committed)."""
-        self._latest = None
-
-    def _read_entry(self, name: str, entry) -> DataFrame:
-        if entry is None:
-            if self.base is None:
-                raise KeyError(f"table {name} has no committed version")
-            return read_table(self.spark, name, self.base)
-        if isinstance(entry, str):
-            return self.spark.read.parquet(entry)
-        column, parts = entry["column"], entry["parts"]
-        has_base = entry["base"] is not None or (self.base is not None
-                                                 and name in schemas.TABLE_DDL)
-        base = self._read_entry(name, entry["base"]) if has_base else None
-        paths = [p for p in parts.values() if p]
-        if base is not None and not paths:
-            return base.where(~F.col(column).isin([int(v) for v in parts])) if parts else base
-        schema = StructType.fromJson(json.loads(entry["schema"]))
-        if base is not None:  # later rows may have further columns
-            schema = StructType(base.schema.fields + [f for f in schema if f.name not in base.columns])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        # One scan per commit; with its folder as the base path the value is a
-        # real partition column, so filters on it and on others reach the scan.
-        folders: dict[str, list[str]] = {}
-        for path in paths:
-            folders.setdefault(path.rsplit("/", 1)[0], []).append(path)
-        replaced = reduce(DataFrame.unionByName, (
-            self.spark.read.schema(schema).option("basePath", folder).parquet(*held)
-            for folder, held in folders.items()))
-        if base is None:
-            return replaced
-        kept = base.where(~F.col(column).isin([int(v) for v in parts]))
-        return kept.unionByName(replaced, allowMissingColumns=True)
-
-    def read(self, name: str) -> DataFrame:
-        return self._read_entry(name, self.latest()[1].get(name))
-
     def has(self, name: str) -> bool:
         return name in self.latest()[1]
 
+    def read(self, name: str, parts: list | None = None) -> DataFrame:
+        """A table as last committed.  With ``parts``, replaced partitions that are not
+        among them are left out."""
+        entry = self.latest()[1].get(name, {"folder": None})
+        live = entry.get("live", {})
+        folders = [f for value, f in live.items() if f and (parts is None or value in map(str, parts))]
+        replaced = None
+        if "live" in entry:
+            schema = StructType.fromJson(json.loads(entry["schema"]))
+            # The folders share a base path, so filters on the partition prune them.
+            replaced = (self.spark.read.schema(StructType([*schema, StructField("run", StringType())]))
+                        .option("basePath", f"{self.root}/{name}").parquet(*folders)
+                        if folders else self.spark.createDataFrame([], schema)).select(*schema.names)
+        if entry["folder"]:
+            whole = self.spark.read.parquet(entry["folder"])
+        elif self.base is not None and name in schemas.TABLE_DDL:
+            whole = read_table(self.spark, name, self.base)
+        elif replaced is not None:
+            return replaced
+        else:
+            raise KeyError(f"table {name} has no committed version")
+        column = entry.get("column")
+        if live:
+            gone = partition_of(whole, column).cast("string").isin(list(live))
+            replaced = replaced.drop(column) if column not in whole.columns else replaced
+            left = whole.where(~F.coalesce(gone, F.lit(False)))
+            whole = left.unionByName(replaced, allowMissingColumns=True)
+        return whole
+
+    def read_parts(self, name: str, column: str, values: list) -> DataFrame:
+        """The rows of some partitions; other folders are not opened."""
+        rows = self.read(name, values)
+        return rows.where(partition_of(rows, column).isin(values))
+
     def commit(self, frames: dict[str, DataFrame], meta: dict | None = None,
-               partitions: dict[str, tuple[str, list[int], DataFrame]] | None = None) -> int:
-        """Write each frame as a new version, then publish them in one manifest.
+               partitions: dict[str, tuple[str, list, DataFrame]] | None = None) -> int:
+        """Write whole tables and replaced partitions, then make all of them live.
 
-        ``partitions`` maps a table to ``(column, values, rows)``: ``rows`` holds
-        the complete new contents of exactly those column values, which replace
-        the old ones; the rest of the table is not rewritten.
+        ``partitions`` maps a table to ``(column, values, rows)``: ``rows`` are all
+        that these values of the partition column hold from now on.
         """
         version, entries, _ = self.latest()
-        version += 1
-        entries = dict(entries)
-        # Every folder a commit writes is new (version plus a run token), so a
-        # commit never replaces files, not even those of an earlier failed run.
+        version, entries = version + 1, dict(entries)
         tag = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
-        partitions = partitions or {}
-
-        def write_frame(name: str, df: DataFrame) -> tuple[str, object]:
-            path = f"{self.root}/{name}/{tag}"
-            df.write.mode("errorifexists").parquet(path)
-            return name, path
-
-        def write_parts(name: str, column: str, values, rows: DataFrame) -> tuple[str, object]:
-            folder = f"{self.root}/{name}/{tag}"
-            # Rebalance: one hash partition per value, with adaptive execution
-            # splitting a large day and merging small ones, so files stay sized.
-            (rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column)
-             .parquet(folder))
-            previous = entries.get(name)
-            if isinstance(previous, dict) and previous.get("column") == column:
-                parts, base = dict(previous["parts"]), previous["base"]
-            else:
-                parts, base = {}, previous
-            written = self._written_values(folder, column)
-            for value in values:
-                # A value with no rows left is simply dropped from the table.
-                parts[str(value)] = (f"{folder}/{column}={value}" if str(value) in written
-                                     else None)
-            return name, {"base": base, "column": column, "parts": parts, "schema": rows.schema.json()}
-
-        # The tables are independent, so they are written by concurrent Spark
-        # jobs; the manifest below is written only once all have finished.
-        tasks = [(write_frame, (name, df)) for name, df in frames.items()]
-        tasks += [(write_parts, (name, *spec)) for name, spec in partitions.items()]
+
+        def write_whole(name: str, rows: DataFrame) -> tuple[str, dict]:
+            rows.write.parquet(f"{self.root}/{name}-{tag}")
+            return name, {"folder": f"{self.root}/{name}-{tag}"}
+
+        def write_parts(name: str, column: str, values: list, rows: DataFrame) -> tuple[str, dict]:
+            rows = rows.withColumn(column, partition_of(rows, column))
+            # Rebalancing gives each partition few files, and a large one several.
+            (rows.withColumn("run", F.lit(tag)).hint("rebalance", column).write.mode("append")
+             .partitionBy(column, "run").parquet(f"{self.root}/{name}"))
+            entry = entries.get(name, {"folder": None})
+            live = {str(value): None for value in values} | self._written(name, column, tag)
+            return name, {**entry, "column": column, "schema": rows.schema.json(),
+                          "live": entry.get("live", {}) | live}
+
+        # The tables are independent, so concurrent Spark jobs write them.
+        tasks = [(write_whole, (name, rows)) for name, rows in frames.items()]
+        tasks += [(write_parts, (name, *spec)) for name, spec in (partitions or {}).items()]
         with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 8))) as pool:
-            for name, entry in pool.map(lambda task: task[0](*task[1]), tasks):
-                entries[name] = entry
-        record = {"version": version, "tables": json.dumps(entries, sort_keys=True),
-                  "meta": json.dumps({"committed_at": _dt.datetime.now().isoformat(),
-                                      **(meta or {})}, default=str)}
+            entries.update(pool.map(lambda task: task[0](*task[1]), tasks))
+        meta = {"committed_at": _dt.datetime.now().isoformat(), **(meta or {})}
+        record = (version, json.dumps(entries, sort_keys=True), json.dumps(meta, default=str))
         (self.spark.createDataFrame([record], "version bigint, tables string, meta string")
-         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/{tag}"))
-        self._latest = (version, json.loads(record["tables"]), json.loads(record["meta"]))
+         .coalesce(1).write.json(f"{self.root}/{COMMITS}/{tag}"))
+        self._latest = (version, entries, json.loads(record[2]))
         return version
 
-    def compact(self, name: str, meta: dict | None = None) -> int:
-        """Fold a table's replaced partitions into one new full version.
-
-        Run it when many partitions have been replaced, so readers scan one
-        folder again instead of a base plus many partition folders.
-        """
-        entry = self.latest()[1].get(name)
-        if not isinstance(entry, dict):
-            return self.latest()[0]
-        return self.commit({name: self.read(name)}, {"job": f"compact {name}", **(meta or {})})
-
-    def _written_values(self, folder: str, column: str) -> set[str]:
-        """Partition values present in a just-written folder (from its file list)."""
+    def _written(self, name: str, column: str, tag: str) -> dict[str, str]:
+        """The folder of each partition that a commit has written rows to."""
         try:
-            files = self.spark.read.parquet(folder).inputFiles()
+            files = self.spark.read.parquet(f"{self.root}/{name}/*/run={tag}").inputFiles()
         except AnalysisException:
-            return set()
-        marker = f"/{column}="
-        return {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
+            return {}
+        folders = {file.rsplit("/", 1)[0] for file in files}
+        return {folder.split(f"/{column}=")[1].split("/")[0]: folder for folder in folders}

@@ -19,8 +19,9 @@ CHECKPOINT_SCHEMA = "job string, last_run timestamp_ntz, previous_last_run times
 LEDGER_SCHEMA = ("entity string, key string, payload string, error_code string, "
                  "error_message string, origin string, error_type string, "
                  "stored_at timestamp_ntz")
-AUDIT_SCHEMA = ("load_id bigint, process_id int, failed boolean, error_desc string, "
-                "request string, logged_at timestamp_ntz")
+AUDIT_SCHEMA = ("load_id bigint, process_id int, business_day date, cafe_nbr bigint, sale_nbr bigint, "
+                "cust_nbr bigint, result_code int, failed boolean, error_step int, error_text string, "
+                "logged_at timestamp_ntz")
 RECOVERABLE = "RECOVERABLE"
 CRM_ORIGIN = "CRM"
 
@@ -135,24 +136,25 @@ def with_replayed_errors(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 def append_audit(store: SnapshotStore, rows: DataFrame) -> tuple[str, list[int], DataFrame]:
     """``rows`` as a new partition of the audit table, for ``SnapshotStore.commit``.
 
-    Each run has its own, so earlier rows are neither read nor written again.
-    ``load_id``, where the rows have one, goes on from the last one in the table.
+    Each run has its own, so earlier rows are neither read nor written again.  Rows
+    without a ``load_id`` get new ones, after the last in the table; columns of
+    ``AUDIT_SCHEMA`` that the rows lack are null.
     """
+    if "load_id" not in rows.columns:
+        rows = rows.withColumn("load_id", F.monotonically_increasing_id() + last_load_id(store) + 1)
     run = store.latest()[0] + 1
-    if store.has("audit"):
-        if "load_id" in rows.columns:
-            rows = rows.withColumn("load_id", F.col("load_id") + last_load_id(store) + 1)
-        held, own = store.read("audit").drop("run").schema, rows.columns
-        rows = rows.select(
-            *[(F.col(f.name) if f.name in own else F.lit(None)).cast(f.dataType).alias(f.name) for f in held],
-            *[c for c in own if c not in held.names])
-    return "run", [run], rows.withColumn("run", F.lit(run).cast("bigint"))
+    columns = [c.split() for c in AUDIT_SCHEMA.split(", ")]
+    return "run_nbr", [run], rows.select(*[
+        (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns],
+        F.lit(run).cast("bigint").alias("run_nbr"))
+
+
+def audited_run(store: SnapshotStore, version: int) -> DataFrame:
+    """The audit rows that one commit appended."""
+    return store.read_parts("audit", "run_nbr", [version]).drop("run_nbr")
 
 
 def last_load_id(store: SnapshotStore) -> int:
     """The greatest audit ``load_id`` so far, or -1."""
-    if not store.has("audit") or "load_id" not in store.read("audit").columns:
-        return -1
-    last = store.read("audit").agg(F.max("load_id")).first()[0]
+    last = store.read("audit").agg(F.max("load_id")).first()[0] if store.has("audit") else None
     return -1 if last is None else last
-

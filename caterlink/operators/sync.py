@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caterlink.functions.columns import as_timestamp
+from caterlink.operators.snapshots import partition_of
 
 ERROR_TYPE = "array<struct<code:string,message:string>>"
 CLIENT = "CLIENT"
@@ -87,6 +88,15 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: str, target_key: Colu
     return merged.unionByName(inserts), outcomes
 
 
+def touched_partitions(target: DataFrame, rows: DataFrame, key: str, target_key: Column,
+                       column: str) -> list:
+    """The partitions of ``target`` that hold a record with a key of ``rows``.  Only the
+    key and the partition are read."""
+    held = target.select(target_key.alias("_key"), partition_of(target, column).alias("_part"))
+    return sorted(r[0] for r in held.join(rows.select(F.col(key).alias("_key")), "_key", "left_semi")
+                  .select("_part").distinct().collect())
+
+
 def update_by_id(target: DataFrame, rows: DataFrame, assign: Mapping[str, Column],
                  id_col: str = "id"):
     """Set the given fields on existing records; unknown ids fail.  Where rows
@@ -335,7 +345,7 @@ def upsert_cafes(target: DataFrame, cafes: DataFrame, as_of):
     keyed = cafes.withColumn("caf_key", F.col("cafe_nbr").cast("bigint").cast("string"))
     if "update_dttm" in keyed.columns:
         stamp = F.unix_micros(F.col("update_dttm").cast("timestamp"))
-        one = one_per_key(keyed, "caf_key", [-stamp, -F.col("cafe_dw_id")])
+        one = one_per_key(keyed, "caf_key", [stamp.isNull(), -stamp, -F.col("cafe_dw_id")])
     else:
         one = one_per_key(keyed, "caf_key", [-F.col("cafe_dw_id")])
     return upsert_by_key(

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caterlink.functions.columns import as_timestamp
 from caterlink.operators import corrections as ops
 from caterlink.operators import sales as sale_ops
 from caterlink.operators.snapshots import SnapshotStore
-from caterlink.operators.state import append_audit as _append_audit, last_load_id
+from caterlink.operators.state import append_audit as append_run, audited_run
 from caterlink.plans import sales as sales_plan
 from caterlink.session import scratch_path
 from caterlink.sources.tables import Tables
@@ -29,7 +30,7 @@ ORDER_ID_REQUEST = ["business_day", "store_nbr", "transaction_num", "cust_acct"]
 # Tables the jobs change; a job reads them from its store so that a rerun sees
 # what earlier runs committed.
 MUTABLE_TABLES = ("cafe_orders", "order_lines", "members", "member_merges", "reassignments",
-                  "crm_cafes", "opportunities", "crm_records", "hub_clients")
+                  "crm_cafes", "opportunities", "crm_records", "crm_changes", "hub_clients")
 
 
 def store_for(spark: SparkSession, root: str, store: SnapshotStore | None, label: str):
@@ -69,21 +70,20 @@ def resolved_order_id_requests(t: Tables, requests: DataFrame | None = None) ->
 
 def apply_corrections(spark: SparkSession, t: Tables, store: SnapshotStore,
                       resolved: DataFrame, sale_key: str, request_cols: list[str], as_of,
-                      process_id: int, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rewrite the touched days of both facts, record results and audit rows,
-    and commit them together."""
+                      process_id: int) -> DataFrame:
+    """Rewrite the touched days of both facts and record the results and one audit
+    row for the run, all in one commit."""
     resolved = resolved.checkpoint()
     days = ops.touched_days(resolved)
     results, orders, lines = ops.reassign_client(store.read("cafe_orders"),
                                                  store.read("order_lines"), resolved,
                                                  sale_key, request_cols, as_of, days)
-    results = results.checkpoint()
-    audit = _append_audit(store, ops.audit_rows(results, request_cols, process_id))
-    frames = {"correction_results": results.drop("error_text"), **(extra or {})}
-    store.commit(frames, {"job": f"corrections-{process_id}", "as_of": as_of},
+    run = spark.createDataFrame([(process_id, False, as_timestamp(as_of))],
+                                "process_id int, failed boolean, logged_at timestamp_ntz")
+    store.commit({"correction_results": results}, {"job": f"corrections-{process_id}", "as_of": as_of},
                  partitions={"cafe_orders": ("day_dw_id", days, orders),
-                             "order_lines": ("day_dw_id", days, lines), "audit": audit})
-    return store.read("correction_results")
+                             "order_lines": ("day_dw_id", days, lines), "audit": append_run(store, run)})
+    return store.read("correction_results").drop("error_text")
 
 
 def reassign_client_by_ticket(spark: SparkSession, root: str, as_of=AS_OF,
@@ -116,33 +116,34 @@ def corrected_order_facts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 def append_audit(spark: SparkSession, root: str, as_of=AS_OF,
                  store: SnapshotStore | None = None) -> DataFrame:
-    """The audit rows appended by one run of the ticket-keyed corrections."""
+    """Run the ticket-keyed corrections and append one audit row for each call."""
     store = store_for(spark, root, store, "audit")
-    earlier = last_load_id(store)
     reassign_client_by_ticket(spark, root, as_of, store)
-    return store.read("audit").where(F.col("load_id") > earlier).select(
-        *TICKET_REQUEST, "process_id", "failed", "load_id")
+    calls = ops.audit_rows(store.read("correction_results"), TICKET_REQUEST, TICKET_PROCESS_ID)
+    version = store.commit({}, {"job": "append_audit"}, {"audit": append_run(store, calls)})
+    return audited_run(store, version).select(
+        "business_day", "cafe_nbr", F.col("sale_nbr").alias("pos_ord_nbr"), "cust_nbr", "process_id",
+        "failed", "load_id")
 
 
 def correction_audit_trail(spark: SparkSession, root: str, as_of=AS_OF,
                            store: SnapshotStore | None = None) -> DataFrame:
-    """Run both kinds of correction, each on the tables as given, and append one
-    audit row per call: the request, its result, and the step and reason of a
+    """Append one audit row for every call of both kinds of correction, as it turns out
+    on the tables as given: the request, its result, and the step and reason of a
     failure.  Returns the rows of this run."""
     store = store_for(spark, root, store, "audit-trail")
-    earlier = last_load_id(store)
-    calls = []
-    for job, (_, cafe, sale, customer) in ((reassign_client_by_ticket, TICKET_REQUEST),
-                                           (reassign_client_by_order_id, ORDER_ID_REQUEST)):
-        run = store_for(spark, root, None, "audited-corrections")
-        job(spark, root, as_of, run)
-        calls.append(run.read("audit").select(
-            "process_id", "business_day", F.col(cafe).alias("cafe_nbr"),
-            F.col(sale).alias("sale_nbr"), F.col(customer).alias("cust_nbr"), "result_code",
-            "error_step", "error_text"))
-    rows = calls[0].unionByName(calls[1]).withColumn("load_id", F.monotonically_increasing_id())
-    store.commit({}, {"job": "correction_audit_trail"}, {"audit": _append_audit(store, rows)})
-    return store.read("audit").where(F.col("load_id") > earlier).drop("run")
+    t = Tables(spark, root)
+    by_ticket = ops.resolve_sale_keys(ticket_requests(t), t.cafes, t.members)
+    calls = [ops.audit_rows(ops.reassign_client(t.cafe_orders, t.order_lines, resolved, sale_key, request, as_of)[0],
+                            request, process_id)
+             for resolved, sale_key, request, process_id in (
+                 (by_ticket, "pos_ord_nbr", TICKET_REQUEST, TICKET_PROCESS_ID),
+                 (resolved_order_id_requests(t), "cafe_ord_dw_id", ORDER_ID_REQUEST, ORDER_ID_PROCESS_ID))]
+    version = store.commit({}, {"job": "correction_audit_trail"},
+                           {"audit": append_run(store, calls[0].unionByName(calls[1]))})
+    return audited_run(store, version).select(
+        "process_id", "business_day", "cafe_nbr", "sale_nbr", "cust_nbr", "result_code", "error_step",
+        "error_text", "load_id")
 
 
 def placeholder_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from caterlink.operators import corrections as corr_ops
 from caterlink.operators import merges as merge_ops
 from caterlink.operators import sales as sale_ops
 from caterlink.operators.delivery import Sender
+from caterlink.operators.requests import hand_over, requests_path
 from caterlink.operators.snapshots import SnapshotStore
 from caterlink.plans import jobs
 from caterlink.plans import merges as merge_plan
@@ -70,14 +73,18 @@ def discount_feed(spark: SparkSession, root: str, since=sales_plan.SINCE, until=
         F.sum("discount_amt").alias("discount_amt")).select(
         F.concat_ws("-", number_to_text("sale_dw_id"), "discount_code").alias("discount_id"),
         "sale_dw_id", "discount_code", "discount_amt").checkpoint()
-    records, outcomes = crm_records.upsert_records(t.crm_records, discounts, "discount_id",
-                                                   "Discount", as_of, send)
+    records, outcomes = crm_records.upsert_records(
+        store.read_parts("crm_records", "object_type", ["Discount"]), discounts, "discount_id",
+        "Discount", as_of, send)
+    if send is None:
+        hand_over(discounts, "discount_id", outcomes, "Discount", requests_path(store))
     sent = discounts.join(outcomes.withColumnRenamed("key", "discount_id"), "discount_id").checkpoint()
     ledger, _ = state.update_error_ledger(
         _ledger(store), sent.select(F.col("discount_id").alias("key"), "success", "errors",
                                     _payload(discounts)), "discounts", as_of)
-    store.commit({"crm_records": records, "error_ledger": ledger, "discount_outcomes": sent.select(
-        *discounts.columns, "action", "success")}, {"job": "discount_feed"})
+    store.commit({"error_ledger": ledger, "discount_outcomes": sent.select(
+        *discounts.columns, "action", "success")}, {"job": "discount_feed"},
+        {"crm_records": ("object_type", ["Discount"], records)})
     return store.read("discount_outcomes")
 
 
@@ -116,11 +123,16 @@ def activity_feed(spark: SparkSession, root: str, as_of=AS_OF, store: SnapshotSt
     store = store_for(spark, root, store, "activity-feed")
     t = store_tables(spark, root, store)
     routed = sync.route_activities(t.hub_activities, ACTIVITY_OBJECTS)
-    records, outcomes = t.crm_records, []
-    for object_type in sorted(set(ACTIVITY_OBJECTS.values())):
-        records, done = crm_records.upsert_records(
-            records, routed.where(F.col("object_type") == object_type), "customer_hub_activity_id",
+    types = sorted(set(ACTIVITY_OBJECTS.values()))
+    records, outcomes = [], []
+    for object_type in types:
+        rows = routed.where(F.col("object_type") == object_type)
+        written, done = crm_records.upsert_records(
+            store.read_parts("crm_records", "object_type", [object_type]), rows, "customer_hub_activity_id",
             object_type, as_of, send)
+        if send is None:
+            hand_over(rows, "customer_hub_activity_id", done, object_type, requests_path(store))
+        records.append(written)
         outcomes.append(done)
     # JSON leaves nulls out by name, so a missing account equals only a missing account.
     ledger_key = F.to_json(F.struct("ccd_account_number", "activity_date", "call_type"))
@@ -133,8 +145,8 @@ def activity_feed(spark: SparkSession, root: str, as_of=AS_OF, store: SnapshotSt
     results = sent.join(stored, "key", "left").select(
         "customer_hub_activity_id", "object_type", "action", "success",
         (~F.col("success") & F.col("_stored").isNotNull()).alias("error_stored"))
-    store.commit({"crm_records": records, "error_ledger": ledger, "activity_outcomes": results},
-                 {"job": "activity_feed"})
+    store.commit({"error_ledger": ledger, "activity_outcomes": results}, {"job": "activity_feed"},
+                 {"crm_records": ("object_type", types, reduce(DataFrame.unionByName, records))})
     return store.read("activity_outcomes")
 
 
@@ -145,8 +157,10 @@ def client_feed(spark: SparkSession, root: str, as_of=AS_OF,
     to the error ledger; failed addresses are only reported."""
     store = store_for(spark, root, store, "client-feed")
     t = store_tables(spark, root, store)
+    types = ["Account", "Address", "Lead"]
     records, outcomes = crm_records.write_clients(
-        t.crm_records, crm_records.client_changes(t.hub_clients, as_of), as_of)
+        store.read_parts("crm_records", "object_type", types),
+        crm_records.client_changes(t.hub_clients, as_of), as_of)
     outcomes = outcomes.checkpoint()
     clients = outcomes.where("object <> 'Address'").select(
         number_to_text("ccd_account_number").alias("key"), "success",
@@ -155,9 +169,9 @@ def client_feed(spark: SparkSession, root: str, as_of=AS_OF,
             F.lit("ENTITY_IS_DELETED").alias("code"), F.lit("record not found").alias("message"))))
         .alias("errors"))
     ledger, _ = state.update_error_ledger(_ledger(store), clients, "clients", as_of)
-    store.commit({"crm_records": records, "error_ledger": ledger, "client_outcomes": outcomes,
+    store.commit({"error_ledger": ledger, "client_outcomes": outcomes,
                   "hub_clients": crm_records.with_created_ids(t.hub_clients, as_of)},
-                 {"job": "client_feed"})
+                 {"job": "client_feed"}, {"crm_records": ("object_type", types, records)})
     return store.read("client_outcomes").select(
         "ccd_account_number", "object", "customer_hub_id", "former_crm_id", "action", "success", "crm_id")
 
@@ -167,14 +181,41 @@ def bonus_log_cleanup(spark: SparkSession, root: str, store: SnapshotStore | Non
     store = store_for(spark, root, store, "bonus-logs")
     t = store_tables(spark, root, store)
     records, outcomes = crm_records.delete_bonus_logs(
-        t.crm_records, t.crm_changes.where("record_type = 'LOG'"))
+        store.read_parts("crm_records", "object_type", [crm_records.BONUS_LOG]),
+        t.crm_changes.where("record_type = 'LOG'"))
     outcomes = outcomes.checkpoint()
+    hand_over(outcomes.select("name", "crm_id"), "name", outcomes.withColumnRenamed("name", "key"),
+              crm_records.BONUS_LOG, requests_path(store))
     counts = sync.outcome_counts(outcomes.withColumn("action", F.lit("delete")), "bonus_logs")
-    store.commit({"crm_records": records, "bonus_log_outcomes": outcomes, "bonus_log_counts": counts},
-                 {"job": "bonus_log_cleanup"})
+    store.commit({"bonus_log_outcomes": outcomes, "bonus_log_counts": counts}, {"job": "bonus_log_cleanup"},
+                 {"crm_records": ("object_type", [crm_records.BONUS_LOG], records)})
     return store.read("bonus_log_outcomes")
 
 
+def bonus_period_update(spark: SparkSession, root: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Write the bonus periods changed in the CRM's changes to its records; a change that
+    names no bonus period stops the job.  Returns the periods as the run leaves them,
+    but for those that several changes name."""
+    store = store_for(spark, root, store, "bonus-periods")
+    t = store_tables(spark, root, store)
+    values = {"start_date": "date", "end_date": "date", "bonus_amount": "decimal(18,2)"}
+    changes = t.crm_changes.where("record_type = 'PERIOD'").select(
+        F.col("crm_id").alias("id"), *[F.col(c).alias(f"new_{c}") for c in values])
+    periods = store.read_parts("crm_records", "object_type", [crm_records.BONUS_PERIOD])
+    periods = periods.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in values.items()
+                                    if c not in periods.columns])
+    written = sync.update_bonus_periods(periods, changes, {c: F.col(f"new_{c}") for c in values})
+    outcomes = changes.select(F.col("id").alias("key"), F.lit(True).alias("success"))
+    hand_over(changes, "id", outcomes, crm_records.BONUS_PERIOD, requests_path(store))
+    counts = sync.outcome_counts(outcomes.withColumn("action", F.lit("update")), "bonus_periods")
+    store.commit({"bonus_period_counts": counts}, {"job": "bonus_period_update"},
+                 {"crm_records": ("object_type", [crm_records.BONUS_PERIOD], written)})
+    named = changes.groupBy("id").agg(F.count("*").alias("changes"))
+    return store.read_parts("crm_records", "object_type", [crm_records.BONUS_PERIOD]).join(
+        named, "id", "left").where("changes is null or changes = 1").select(
+        F.col("id").alias("crm_id"), *values, F.col("changes").isNotNull().alias("updated"))
+
+
 # --- customer merges entered in the CRM --------------------------------------------------------
 
 def merge_request_intake(spark: SparkSession, root: str, as_of=AS_OF, load_id: int = INTAKE_LOAD_ID,
@@ -303,6 +344,14 @@ SELECT c.name, c.crm_id, r.id IS NOT NULL AS success
 FROM crm_changes c LEFT JOIN crm_records r ON r.id = c.crm_id AND r.object_type = 'BonusChangeLog'
 WHERE c.record_type = 'LOG'"""
 
+BONUS_PERIOD_UPDATE_SQL = """
+WITH c AS (SELECT crm_id, count(*) AS n, any_value(start_date) AS start_date, any_value(end_date) AS end_date,
+                  any_value(bonus_amount) AS bonus_amount
+           FROM crm_changes WHERE record_type = 'PERIOD' GROUP BY crm_id)
+SELECT r.id AS crm_id, c.start_date, c.end_date, c.bonus_amount, c.n IS NOT NULL AS updated
+FROM crm_records r LEFT JOIN c ON c.crm_id = r.id
+WHERE r.object_type = 'BonusPeriod' AND coalesce(c.n, 1) = 1"""
+
 MERGE_REQUEST_INTAKE_SQL = """
 WITH r AS (SELECT *, merged_ccd IS NOT NULL AND survivor_ccd IS NOT NULL AS queued
            FROM crm_changes WHERE record_type = 'MERGE')

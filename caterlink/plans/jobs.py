@@ -6,9 +6,10 @@ audit rows, so a job either publishes all of its changes or none.  With no
 store given, a job uses a fresh one under the session's checkpoint folder,
 with the input tables as the base.
 
-Writes to the CRM are keyed upserts on target tables.  A job that talks to a
-live endpoint instead passes its rows through ``deliver_in_batches``; the
-table route keeps the same keys, outcomes and failure handling.
+Pushes to the CRM are handed over as requests of bounded size (``operators.requests``)
+and applied to the tables that mirror its records, of which only the partitions that
+change are written.  A job that talks to a live endpoint instead passes its rows
+through ``deliver_in_batches``, with the same keys, outcomes and failure handling.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from caterlink.operators import sales as sale_ops
 from caterlink.operators import state
 from caterlink.operators import sync
 from caterlink.operators.delivery import Sender, deliver_in_batches
-from caterlink.operators.snapshots import SnapshotStore
+from caterlink.operators.requests import BATCH_SIZES, hand_over, published, requests_path
+from caterlink.operators.snapshots import SnapshotStore, partition_values
 from caterlink.plans import cafes as cafe_plan
 from caterlink.plans import corrections as corr_plan
 from caterlink.plans.corrections import store_tables
@@ -35,7 +37,6 @@ from caterlink.sources.tables import Tables
 from caterlink.sources.tables import load_star_schema as _load_star_schema
 
 AS_OF = "2025-07-01 12:00:00"
-SALE_BATCH, SALE_RETRY_BATCH = 50, 20   # sale upsert batch, second pass over failures
 RECOVERED_SALES = "recovered sales"     # ledger entries that the member-number job sends again
 MERGE_PROCESS_ID = 1802                 # audit process id of the merge job
 
@@ -98,6 +99,36 @@ def upsert_sales(target: DataFrame, rows: DataFrame, as_of):
     return new_target, outcomes.join(payloads, "key", "left")
 
 
+def push_sales(store: SnapshotStore, rows: DataFrame, as_of):
+    """Hand sale records to the CRM and upsert them into the months of its sales that
+    they touch.  Returns the months as ``SnapshotStore.commit`` takes them, and the
+    outcomes of ``upsert_sales``."""
+    rows = rows.withColumn("sale_key", number_to_text("transaction_num")).checkpoint()
+    held = store.read("opportunities")
+    months = sync.touched_partitions(held, rows, "sale_key", F.trim("ccd_sales_number"), "close_month")
+    new = partition_values(rows.select(F.to_date("transaction_dt").alias("close_date")), "close_month")
+    months = sorted({*months, *new})
+    target, outcomes = upsert_sales(store.read_parts("opportunities", "close_month", months),
+                                    rows.drop("sale_key"), as_of)
+    outcomes = outcomes.checkpoint()
+    hand_over(outcomes.select("key", F.col("payload").alias("sale")), "key", outcomes, "Opportunity",
+              requests_path(store))
+    return ("close_month", months, target), outcomes
+
+
+def sale_requests(spark: SparkSession, root: str, since=sales_plan.SINCE, start=sales_plan.START,
+                  end=sales_plan.END, as_of=AS_OF, store: SnapshotStore | None = None) -> DataFrame:
+    """Push the changed sales and return each record of each request that the CRM got:
+    the request, its attempt and size, the sale number, and whether the CRM took it."""
+    store = _store(spark, root, store, "sale-requests")
+    outcomes = catering_sales_sync(spark, root, since, start, end, as_of, store)
+    sent = published(spark, requests_path(store)).select(
+        F.sha2(F.concat_ws(",", "records"), 256).alias("request_id"), "attempt",
+        F.size("records").alias("request_size"), F.explode("records").alias("record"))
+    return sent.select("request_id", "attempt", "request_size", F.get_json_object("record", "$.key").alias(
+        "ccd_sales_number")).join(outcomes, "ccd_sales_number")
+
+
 def deliver_sales(rows: DataFrame, send: Sender, max_attempts: int = 4) -> DataFrame:
     """Send sale records to a live CRM endpoint: one row per sale number (fresh
     before replayed), batches of 50, then whatever still fails again in
@@ -105,10 +136,10 @@ def deliver_sales(rows: DataFrame, send: Sender, max_attempts: int = 4) -> DataF
     order = [F.col("replayed")] if "replayed" in rows.columns else [F.lit(0)]
     keyed = rows.withColumn("sale_key", number_to_text("transaction_num"))
     one = sync.one_per_key(keyed, "sale_key", order + [F.col("cust_acct")]).checkpoint()
-    first = deliver_in_batches(one, send, "sale_key", SALE_BATCH, max_attempts).checkpoint()
+    first = deliver_in_batches(one, send, "sale_key", BATCH_SIZES[0], max_attempts).checkpoint()
     failed = one.join(first.where(~F.col("success")).select(F.col("key").alias("sale_key")),
                       "sale_key", "left_semi")
-    second = deliver_in_batches(failed, send, "sale_key", SALE_RETRY_BATCH,
+    second = deliver_in_batches(failed, send, "sale_key", BATCH_SIZES[1],
                                 max_attempts).checkpoint()
     final = first.join(second.select("key"), "key", "left_anti").unionByName(second)
     payloads = one.select(F.col("sale_key").alias("key"), F.to_json(F.struct(
@@ -139,7 +170,7 @@ def catering_sales_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     """Push changed catering sales to the CRM sales object, with ledger and checkpoint.
 
     With ``send`` the sales go to a live endpoint in batches (``deliver_sales``)
-    and the CRM table is not written; otherwise they are upserted into it.
+    and the CRM table is not written; otherwise see ``push_sales``.
     """
     store = _store(spark, root, store, "catering-sales-sync")
     t = store_tables(spark, root, store)
@@ -149,16 +180,13 @@ def catering_sales_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                                                last or since, start, end)
         written = {}
         if send is None:
-            target, outcomes = upsert_sales(store.read("opportunities"), rows, as_of)
-            written["opportunities"] = target
+            written["opportunities"], outcomes = push_sales(store, rows, as_of)
         else:
-            outcomes = deliver_sales(rows, send)
-        outcomes = outcomes.checkpoint()
+            outcomes = deliver_sales(rows, send).checkpoint()
         ledger, _ = state.update_error_ledger(_table(store, "error_ledger", state.LEDGER_SCHEMA),
                                               outcomes, "sales", as_of)
-        return {**written, "error_ledger": ledger,
-                "sales_sync_outcomes": outcomes.select(
-                    F.col("key").alias("ccd_sales_number"), "action", "success")}
+        return {"error_ledger": ledger, "sales_sync_outcomes": outcomes.select(
+            F.col("key").alias("ccd_sales_number"), "action", "success")}, written
 
     state.run_incremental(store, "catering_sales_sync", lambda: _data_clock(t), body)
     return store.read("sales_sync_outcomes")
@@ -172,9 +200,8 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     correct both facts and advance the checkpoint, all in one commit.
 
     With ``send`` the sales go to a live endpoint (batches of 50, then failures
-    again in batches of 20); otherwise they are upserted into the CRM table,
-    with a second pass over the failed keys.  The warehouse is corrected even
-    for sales the CRM refused.
+    again in batches of 20); otherwise see ``push_sales``.  The warehouse is
+    corrected even for sales the CRM refused.
     """
     store = _store(spark, root, store, "member-number-sync")
     t = store_tables(spark, root, store)
@@ -186,14 +213,7 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
         rows = state.with_replayed_errors(fresh, stored_sales(ledger)).checkpoint()
         written = {}
         if send is None:
-            target, first = upsert_sales(store.read("opportunities"), rows, as_of)
-            first = first.checkpoint()
-            failed_keys = first.where(~F.col("success")).select(F.col("key").alias("sale_key"))
-            retry_rows = rows.withColumn("sale_key", number_to_text("transaction_num")) \
-                .join(failed_keys, "sale_key", "left_semi").drop("sale_key")
-            target, second = upsert_sales(target, retry_rows, as_of)
-            outcomes = first.join(second.select("key"), "key", "left_anti").unionByName(second)
-            written["opportunities"] = target
+            written["opportunities"], outcomes = push_sales(store, rows, as_of)
         else:
             outcomes = deliver_sales(rows, send)
         ledger, _ = state.update_error_ledger(ledger, outcomes, RECOVERED_SALES, as_of)
@@ -205,8 +225,8 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
             corr_plan.ORDER_ID_REQUEST, as_of, days)
         out = results.select("transaction_num", "cust_acct", "store_nbr", "business_day",
                              "result_code")
-        return ({**written, "error_ledger": ledger, "member_sync_results": out},
-                {"cafe_orders": ("day_dw_id", days, orders),
+        return ({"error_ledger": ledger, "member_sync_results": out},
+                {**written, "cafe_orders": ("day_dw_id", days, orders),
                  "order_lines": ("day_dw_id", days, lines)})
 
     state.run_incremental(store, "member_number_sync", lambda: _data_clock(t), body)
@@ -291,12 +311,6 @@ def dead_cafe_cleanup(spark: SparkSession, root: str, as_of=cafe_plan.AS_OF,
 
 # --- merges -----------------------------------------------------------------------------------
 
-def _per_name(pairs: DataFrame, resolved: DataFrame, entity_col: str, alias: str) -> DataFrame:
-    names = resolved.select("req_idx", "merge_seq")
-    return pairs.join(names, "req_idx").groupBy("merge_seq").agg(
-        F.count_distinct(entity_col).cast("bigint").alias(alias))
-
-
 def process_merge_requests(spark: SparkSession, root: str, as_of=merge_plan.AS_OF,
                            load_id: int = merge_plan.LOAD_ID,
                            store: SnapshotStore | None = None) -> DataFrame:
@@ -310,31 +324,30 @@ def process_merge_requests(spark: SparkSession, root: str, as_of=merge_plan.AS_O
     claimed = store.read("member_merges")
     resolved = merge_ops.resolve_merge_members(merge_ops.pending_requests(claimed),
                                                t.members).checkpoint()
-    replay = merge_ops.replay_merges(resolved, t.members).checkpoint()
+    merges = merge_ops.replay_merges(resolved, t.members)
     at = F.lit(as_timestamp(as_of))
 
-    changed = merge_ops.apply_member_merges(t.members, replay, as_of)
-    members = t.members.join(changed.select(
-        "catering_member_dw_id", F.col("catering_member_dw_id_xref").alias("_x"),
-        F.col("version").alias("_v")), "catering_member_dw_id", "left").select(*[
-            F.coalesce("_x", c).alias(c) if c == "catering_member_dw_id_xref"
-            else F.coalesce("_v", c).alias(c) if c == "version"
-            else F.when(F.col("_v").isNotNull(), at).otherwise(F.col(c)).alias(c)
-            if c == "update_dttm" else F.col(c) for c in t.members.columns])
-
-    moves = merge_ops.order_moves(t.cafe_orders, t.members, replay).checkpoint()
-    line_pairs = merge_ops.line_moves(t.order_lines, moves).checkpoint()
-    # Orders and lines change only on the business days of moved orders.
-    days = sorted(r[0] for r in moves.select("day_dw_id").distinct().collect())
-    day_orders = t.cafe_orders.where(F.col("day_dw_id").isin(days))
-    day_lines = t.order_lines.where(F.col("day_dw_id").isin(days))
-    orders = day_orders.join(moves.select("cafe_ord_dw_id", F.col("catering_member_dw_id")
-                                          .alias("_m")), "cafe_ord_dw_id", "left").select(*[
+    changed = merge_ops.apply_member_merges(t.members, merges, as_of).select(
+        "catering_member_dw_id", F.col("catering_member_dw_id_xref").alias("_x"), F.col("version").alias("_v")).checkpoint()
+    # Members, orders and lines change only in the id ranges and on the business days of what merges touch.
+    ranges = partition_values(changed, "member_range")
+    members = store.read_parts("members", "member_range", ranges).join(changed, "catering_member_dw_id", "left").select(*[
+        F.coalesce("_x", c).alias(c) if c == "catering_member_dw_id_xref"
+        else F.coalesce("_v", c).alias(c) if c == "version"
+        else F.when(F.col("_v").isNotNull(), at).otherwise(F.col(c)).alias(c)
+        if c == "update_dttm" else F.col(c) for c in t.members.columns])
+
+    moves = merge_ops.order_moves(t.cafe_orders, merges).checkpoint()
+    shared = merge_ops.shared_ticket_moves(moves, merges)
+    moved_lines = merge_ops.line_moves(t.order_lines, merge_ops.ticket_moves(moves, shared)).checkpoint()
+    days = partition_values(moves, "day_dw_id")
+    orders = store.read_parts("cafe_orders", "day_dw_id", days).join(
+        moves.select("cafe_ord_dw_id", F.col("catering_member_dw_id").alias("_m")), "cafe_ord_dw_id", "left").select(*[
         F.coalesce("_m", c).alias(c) if c == "catering_member_dw_id" else F.col(c)
         for c in t.cafe_orders.columns])
 
-    line_new = merge_ops.merged_line_members(line_pairs, as_of)
-    lines = day_lines.join(line_new.select(
+    line_new = merge_ops.merged_line_members(moved_lines, as_of)
+    lines = store.read_parts("order_lines", "day_dw_id", days).join(line_new.select(
         "cafe_ord_line_item_dw_id", F.col("catering_member_dw_id").alias("_m"),
         F.col("version_increase").alias("_dv")), "cafe_ord_line_item_dw_id", "left").select(*[
             F.coalesce("_m", c).alias(c) if c == "catering_member_dw_id"
@@ -345,23 +358,14 @@ def process_merge_requests(spark: SparkSession, root: str, as_of=merge_plan.AS_O
     settled = merge_ops.settle_merge_status(resolved, as_of, load_id)
     queue = merge_ops.settled_queue(claimed, settled)
 
-    member_pairs = merge_ops.merge_effects(t.members, replay).select(
-        "catering_member_dw_id", F.explode("rewrite_idx").alias("req_idx"))
-    order_pairs = moves.select("cafe_ord_dw_id", F.explode("move_idx").alias("req_idx"))
-    summary = (settled.select("merge_seq", "status")
-               .join(_per_name(member_pairs, resolved, "catering_member_dw_id",
-                               "members_repointed"), "merge_seq", "left")
-               .join(_per_name(order_pairs, resolved, "cafe_ord_dw_id", "orders_moved"),
-                     "merge_seq", "left")
-               .join(_per_name(line_pairs, resolved, "cafe_ord_line_item_dw_id", "lines_moved"),
-                     "merge_seq", "left")
-               .fillna(0, ["members_repointed", "orders_moved", "lines_moved"]))
+    counts = merge_ops.changes_per_name(resolved, merges, t.members, moves, shared, moved_lines)
+    summary = settled.select("merge_seq", "status").join(counts, "merge_seq")
     audit = state.append_audit(store, spark.createDataFrame(
-        [(load_id, MERGE_PROCESS_ID, False, None, "process_merge_requests",
-          as_timestamp(as_of))], state.AUDIT_SCHEMA))
-    store.commit({"members": members, "member_merges": queue, "merge_summary": summary},
+        [(load_id, MERGE_PROCESS_ID, False, as_timestamp(as_of))],
+        "load_id long, process_id int, failed boolean, logged_at timestamp_ntz"))
+    store.commit({"member_merges": queue, "merge_summary": summary},
                  {"job": "process_merge_requests", "load_id": load_id},
-                 partitions={"cafe_orders": ("day_dw_id", days, orders),
+                 partitions={"members": ("member_range", ranges, members), "cafe_orders": ("day_dw_id", days, orders),
                              "order_lines": ("day_dw_id", days, lines), "audit": audit})
     return store.read("merge_summary")
 
@@ -457,16 +461,3 @@ LOAD_STAR_SCHEMA_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, "
     f"CAST({len(TABLE_DDL[name].split(', '))} AS INTEGER) AS column_count FROM {name}"
     for name in ALL_TABLES)
-
-
-def compact_store(store: SnapshotStore, max_parts: int = 200) -> list[str]:
-    """Maintenance: fold the replaced partitions of any table that has more than
-    ``max_parts`` of them into one new version, so readers scan one folder.
-    Returns the compacted table names."""
-    _, entries, _ = store.latest()
-    done = []
-    for name, entry in entries.items():
-        if isinstance(entry, dict) and len(entry.get("parts", {})) > max_parts:
-            store.compact(name, {"job": "compact_store"})
-            done.append(name)
-    return done

@@ -36,7 +36,7 @@ def resolve_merge_members(spark: SparkSession, root: str) -> DataFrame:
         "new_member_dw_id", "resolved", "old_matches", "new_matches")
 
 
-def replay(t: Tables) -> DataFrame:
+def replay(t: Tables) -> ops.Replay:
     return ops.replay_merges(resolved_requests(t), t.members)
 
 
@@ -47,13 +47,15 @@ def apply_member_merges(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 def merged_order_members(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return ops.merged_order_members(ops.order_moves(t.cafe_orders, t.members, replay(t)))
+    return ops.merged_order_members(ops.order_moves(t.cafe_orders, replay(t)))
 
 
 def merged_line_members(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    moves = ops.order_moves(t.cafe_orders, t.members, replay(t))
-    return ops.merged_line_members(ops.line_moves(t.order_lines, moves), as_of)
+    merges = replay(t)
+    moves = ops.order_moves(t.cafe_orders, merges).checkpoint()
+    tickets = ops.ticket_moves(moves, ops.shared_ticket_moves(moves, merges))
+    return ops.merged_line_members(ops.line_moves(t.order_lines, tickets), as_of)
 
 
 def settle_merge_status(spark: SparkSession, root: str, as_of=AS_OF,

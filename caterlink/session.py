@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults applied by ``build_session``; a cluster's own settings win.
 RECOMMENDED_CONF = {
@@ -85,6 +85,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/caterlink/{label}-{uuid.uuid4().hex}"
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table in the shared folder.  Unlike after ``checkpoint``, the planner
+    knows nothing of how they came about, so plans of long loops stay small."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ship_by_value(module) -> None:
     """Serialise ``module``'s functions by value when Spark sends them to Python
     workers, so tasks run even where the package is not installed on executors.

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caterlink.operators import crm_records
+from caterlink.operators import consistency, crm_records, sync
 from caterlink.operators.snapshots import SnapshotStore
 from caterlink.plans import corrections, exchange, jobs
 from caterlink.sources.tables import Tables
@@ -12,7 +12,7 @@ CLIENT_COLUMNS = ["ccd_account_number", "object", "customer_hub_id", "former_crm
 
 
 @pytest.mark.parametrize("name", ["cafe_feed_payload", "discount_feed", "reassignment_feed",
-                                  "activity_feed", "bonus_log_cleanup", "merge_request_intake",
+                                  "activity_feed", "bonus_log_cleanup", "bonus_period_update", "merge_request_intake",
                                   "crm_sales_reconciliation", "order_line_drift"])
 @pytest.mark.parametrize("scale", ["sf001", "sf01", "odd"])
 def test_matches_sql(spark, name, scale, request):
@@ -57,6 +57,26 @@ def test_deleted_logs_and_sent_reassignments_are_not_done_twice(spark, workdir,
     assert exchange.reassignment_feed(spark, sf01, store=store).count() == 0
 
 
+def test_copies_of_a_line_are_one_row(spark):
+    keys = "cafe_ord_dw_id long, day_dw_id long, cafe_dw_id long, pos_ord_nbr long, catering_member_dw_id long, " \
+        "std_ord_status_dw_id long, ord_dest_dw_id long"
+    orders = spark.createDataFrame([(1, 1, 1, 1, 5, 1, 1)], keys)
+    lines = spark.createDataFrame([(10, 1, 1, 1, 1, 5, 1, 1), (10, 1, 1, 1, 1, 6, 1, 1), (11, 1, 1, 1, 1, 5, 1, 1)],
+                                  "cafe_ord_line_item_dw_id long, " + keys)
+    found = consistency.order_line_drift(orders, lines).collect()
+    assert [(r.cafe_ord_line_item_dw_id, r.copies, r.member_differs, r.dest_differs) for r in found] == [(10, 2, True, False)]
+
+
+def test_unknown_bonus_period_stops_the_job(spark, workdir, sf001):
+    changes = Tables(spark, sf001).crm_changes
+    gone = changes.where("record_type = 'PERIOD'").limit(1).withColumn("crm_id", F.lit("GONE"))
+    store = SnapshotStore(spark, workdir, base=sf001)
+    store.commit({"crm_changes": changes.unionByName(gone)})
+    with pytest.raises(sync.WriteFailed, match="GONE"):
+        exchange.bonus_period_update(spark, sf001, store)
+    assert not store.has("crm_records")
+
+
 def test_live_endpoint_gets_each_row_once_in_bounded_batches(spark):
     """The receiver is made up: it refuses every batch of more than 50 rows and key 7."""
     def receive(batch):

@@ -3,10 +3,10 @@ import random
 
 import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from caterlink.operators import merges as ops
+from caterlink.operators import replay
 from caterlink.plans import merges
 from tests.merge_model import model
 from tests.oracle import assert_same
@@ -39,27 +39,36 @@ def sequential(pointers, orders, requests):
     return ptr, rewrites, moves
 
 
-def via_replay(pointers, orders, requests):
-    pointer_of = {n: pointers[n] for _, _, n in requests if n in pointers}
-    by_cls = {r[0]: r for r in ops.replay_component(requests, pointer_of)}
-    ptr, rewrites, moves = {}, {}, {}
-    for m, p in pointers.items():
-        hit = p is not None and p in by_cls
-        ptr[m] = by_cls[p][1] if hit else p
-        rewrites[m] = by_cls[p][2] if hit else []
-    for o, s in orders.items():
-        p = pointers.get(s)
-        mv = []
-        if p is not None and p in by_cls and by_cls[p][3] is not None:
-            _, _, _, first, idx, dest = by_cls[p]
-            mv = list(zip(idx, dest))
-            if s == first:
-                mv = mv[1:]
-        moves[o] = mv
-    return ptr, rewrites, moves
+def via_replay(spark, cases):
+    """The results of ``sequential`` for many cases in one replay: each has ids of its own."""
+    apart = lambda case, i: None if i is None else case * 100 + i
+    members = spark.createDataFrame([(apart(c, m), apart(c, p)) for c, (pointers, _, _) in enumerate(cases)
+                                     for m, p in pointers.items()], "member long, pointer long")
+    orders = spark.createDataFrame([(apart(c, o), apart(c, m)) for c, (_, orders, _) in enumerate(cases)
+                                    for o, m in orders.items()], "id long, member long")
+    # Requests of all cases take turns.
+    turns = sorted((i, c, old, new) for c, (_, _, requests) in enumerate(cases) for i, old, new in requests)
+    merges = replay.replay(spark.createDataFrame([(n + 1, apart(c, old), apart(c, new)) for n, (_, c, old, new) in enumerate(turns)],
+                                                 "idx long, old long, new long"), members)
+    pointers = {r.member: (r.final_pointer, r.rewrites) for r in members.join(merges.pointers, "pointer").collect()}
+    moved = {r.id: (r.final_member, r.moves) for r in orders.join(merges.orders, "member").collect()}
+    return [({m: pointers.get(apart(c, m), (apart(c, p), 0)) for m, p in own.items()},
+             {o: moved.get(apart(c, o), (apart(c, m), 0)) for o, m in held.items()})
+            for c, (own, held, _) in enumerate(cases)]
+
+
+def expected(cases):
+    apart = lambda case, i: None if i is None else case * 100 + i
+    out = []
+    for c, case in enumerate(cases):
+        pointers, rewrites, moves = sequential(*case)
+        out.append(({m: (apart(c, p), len(rewrites[m])) for m, p in pointers.items()},
+                    {o: (apart(c, moves[o][-1][1] if moves[o] else m), len(moves[o])) for o, m in case[1].items()}))
+    return out
 
 
 A, B, C, D = 1, 2, 3, 4
+SELF = {m: m for m in (A, B, C, D)}
 CASES = [  # requests, final pointers, final order members, line version increases
     ([(A, B)], [B, B, C, D], [B, B, C, D], [1, 0, 0, 0]),
     ([(A, B), (B, C)], [C, C, C, D], [C, C, C, D], [2, 1, 0, 0]),
@@ -71,32 +80,39 @@ CASES = [  # requests, final pointers, final order members, line version increas
 ]
 
 
-@pytest.mark.parametrize("reqs,pointers,members,increases", CASES)
-def test_ordered_cases(reqs, pointers, members, increases):
-    start = {m: m for m in (A, B, C, D)}
-    ptr, _, moves = via_replay(start, {m: m for m in (A, B, C, D)},
-                               [(i, o, n) for i, (o, n) in enumerate(reqs)])
-    assert [ptr[m] for m in (A, B, C, D)] == pointers
-    assert [moves[m][-1][1] if moves[m] else m for m in (A, B, C, D)] == members
-    assert [len(moves[m]) for m in (A, B, C, D)] == increases
-
-
-def test_existing_pointer_moves_orders():
-    start = {A: A, B: C, C: C, D: D}
-    ptr, _, moves = via_replay(start, {m: m for m in (A, B, C, D)}, [(0, D, C)])
-    assert [ptr[m] for m in (A, B, C, D)] == [A, C, C, C]
-    assert [len(moves[m]) for m in (A, B, C, D)] == [0, 1, 0, 1]
-
-
-@settings(max_examples=400, deadline=None)
-@given(st.integers(1, 7), st.randoms(use_true_random=False))
-def test_replay_equals_sequential_model(n, rnd: random.Random):
-    ids = list(range(1, n + 1))
-    pointers = {m: (None if rnd.random() < 0.1 else
-                    m if rnd.random() < 0.5 else rnd.choice(ids + [99])) for m in ids}
-    orders = {o: rnd.choice(ids + [-5]) for o in range(rnd.randint(0, 8))}
-    reqs = [(i, rnd.choice(ids), rnd.choice(ids)) for i in range(rnd.randint(0, 8))]
-    assert via_replay(pointers, orders, reqs) == sequential(pointers, orders, reqs)
+def test_ordered_cases(spark):
+    cases = [(SELF, SELF, [(i, o, n) for i, (o, n) in enumerate(requests)]) for requests, *_ in CASES]
+    cases.append(({A: A, B: C, C: C, D: D}, SELF, [(0, D, C)]))     # B's orders are strays of an earlier merge
+    results = via_replay(spark, cases)
+    for c, ((pointers, moved), (_, final, members, increases)) in enumerate(
+            zip(results, [*CASES, (None, [A, C, C, C], [A, C, C, C], [0, 1, 0, 1])])):
+        assert [p - 100 * c for p, _ in pointers.values()] == final
+        assert [m - 100 * c for m, _ in moved.values()] == members
+        assert [n for _, n in moved.values()] == increases
+
+
+@pytest.mark.parametrize("span", [100_000, 7])
+def test_replay_equals_sequential_model(spark, monkeypatch, span):
+    monkeypatch.setattr(replay, "SPAN", span)
+    rnd = random.Random(span)
+    cases = []
+    for _ in range(3000):
+        ids = list(range(1, rnd.randint(2, 8)))
+        pointers = {m: (None if rnd.random() < 0.1 else m if rnd.random() < 0.5 else rnd.choice(ids + [99])) for m in ids}
+        orders = {o: rnd.choice(ids + [55]) for o in range(rnd.randint(0, 8))}
+        cases.append((pointers, orders, [(i, rnd.choice(ids), rnd.choice(ids)) for i in range(rnd.randint(0, 12))]))
+    assert via_replay(spark, cases) == expected(cases)
+
+
+def test_one_large_component_is_replayed_in_many_tasks(spark):
+    n = 300_000     # each member is merged into the one at half its number, the greatest first
+    requests = spark.range(2, n + 1).select((n + 1 - F.col("id")).alias("idx"), F.col("id").alias("old"), F.expr("id div 2").alias("new"))
+    members = spark.range(1, n + 1).select(F.col("id").alias("member"), F.col("id").alias("pointer"))
+    merges = replay.replay(requests, members)
+    steps = sum(i.bit_length() - 1 for i in range(2, n + 1))
+    found = merges.pointers.agg(F.count("*"), F.sum("rewrites"), F.min("final_pointer"), F.max("final_pointer")).first()
+    moved = merges.orders.agg(F.count("*"), F.sum("moves"), F.min("final_member"), F.max("final_member")).first()
+    assert tuple(found) == tuple(moved) == (n - 1, steps, 1, 1)
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])

@@ -40,7 +40,7 @@ def test_only_replaced_days_are_written_and_filters_reach_them(spark, workdir):
     rows = days.where("day < 150").withColumn("amount", F.col("amount") + 10_000)
     store.commit({}, partitions={"facts": ("day", changed, rows)})
     entry = store.latest()[1]["facts"]
-    assert set(entry["parts"]) == {str(d) for d in changed}
+    assert set(entry["live"]) == {str(d) for d in changed}
     facts = store.read("facts")
     assert facts.count() == 2000 and facts.where("amount >= 10000").count() == 1500
     plan = facts.where("amount > 5 and day = 3")._jdf.queryExecution().executedPlan().toString()

@@ -52,6 +52,16 @@ def test_upsert_is_idempotent_and_fails_duplicates(spark):
     assert {r.key: r.action for r in again.collect()}["K9"] == "update"
 
 
+def test_cafe_without_change_time_loses_to_any_other(spark):
+    target = spark.createDataFrame([], "id string, name string, caf_number string, open_date date, "
+                                   "close_date date, last_modified_date timestamp_ntz")
+    cafes = spark.createDataFrame([(1, 7, "old", dt.datetime(2024, 1, 1)), (2, 7, "undated", None),
+                                   (3, 7, "new", dt.datetime(2025, 1, 1))],
+                                  "cafe_dw_id long, cafe_nbr long, cafe_name string, update_dttm timestamp_ntz")
+    dates = cafes.withColumn("opened_date", F.lit(None).cast("date")).withColumn("closed_date", F.lit(None).cast("date"))
+    assert [r.name for r in sync.upsert_cafes(target, dates, "2025-07-01")[0].collect()] == ["new"]
+
+
 def test_ledger_fills_and_drains(spark):
     err = F.array(F.struct(F.lit("E1").alias("code"), F.lit("bad").alias("message")))
     failed = spark.createDataFrame([("k1", False), ("k2", False), ("k3", False)],
@@ -126,7 +136,7 @@ def test_route_and_flags(spark):
         ("x", "Account", False), ("y", "Lead", False)]
 
 
-def test_partition_replacement_and_compaction(spark, workdir):
+def test_partitions_are_replaced_commit_by_commit(spark, workdir):
     base = spark.createDataFrame([(20250101, 1, "a"), (20250101, 2, "b"), (20250102, 3, "c"),
                                   (20250103, 4, "d")], "day_dw_id bigint, id int, v string")
     store = SnapshotStore(spark, f"{workdir}/p")
@@ -137,8 +147,7 @@ def test_partition_replacement_and_compaction(spark, workdir):
     assert got == [(20250101, 1, "A"), (20250102, 3, "c")]
     day2 = spark.createDataFrame([(20250102, 3, "C")], "day_dw_id bigint, id int, v string")
     store.commit({}, partitions={"facts": ("day_dw_id", [20250102], day2)})
-    store.compact("facts")
-    assert isinstance(store.latest()[1]["facts"], str)
+    assert sorted(map(tuple, store.read_parts("facts", "day_dw_id", [20250102]).collect())) == [(20250102, 3, "C")]
     assert sorted(map(tuple, store.read("facts").collect())) == [(20250101, 1, "A"),
                                                                (20250102, 3, "C")]
 
@@ -149,7 +158,7 @@ def test_replaced_partitions_leave_the_rest_in_place(spark, workdir):
     store.commit({"facts": base})
     new = spark.createDataFrame([(d, -d) for d in range(5)], "day_dw_id bigint, v bigint")
     store.commit({}, partitions={"facts": ("day_dw_id", list(range(6)), new)})
-    assert store.latest()[1]["facts"]["base"].startswith(f"{workdir}/m/facts/v000000000001-")
+    assert store.latest()[1]["facts"]["folder"].startswith(f"{workdir}/m/facts-v000000000001-")
     got = sorted(map(tuple, store.read("facts").collect()))
     assert got == [(d, -d) for d in range(5)] + [(d, d) for d in range(6, 10)]
 
@@ -258,16 +267,18 @@ def test_failed_sales_return_only_to_the_job_that_sent_them(spark, sf01, workdir
 def test_audit_runs_are_appended(spark, workdir):
     store = SnapshotStore(spark, f"{workdir}/audit")
     add = lambda rows, kinds: store.commit({}, partitions={"audit": state.append_audit(
-        store, spark.createDataFrame(rows, kinds))})
-    add([(0, "a"), (1, "b")], "load_id long, request string")
-    before = store.latest()[1]["audit"]["parts"]
-    add([(0, 5)], "load_id long, process_id int")
-    assert before.items() < store.latest()[1]["audit"]["parts"].items()
-    store.compact("audit")
-    add([(0, "c", True)], "load_id long, request string, failed boolean")
-    found = store.read("audit").select("load_id", "request", "process_id", "failed").orderBy("load_id")
+        store, spark.createDataFrame(rows, kinds).coalesce(1))})
+    add([("a",), ("b",)], "error_text string")
+    before = store.latest()[1]["audit"]["live"]
+    add([(5,)], "process_id int")
+    assert before.items() < store.latest()[1]["audit"]["live"].items()
+    add([(900, "given")], "load_id long, error_text string")
+    last = add([("c", True)], "error_text string, failed boolean")
+    found = store.read("audit").select("load_id", "error_text", "process_id", "failed").orderBy("load_id")
     assert list(map(tuple, found.collect())) == [
-        (0, "a", None, None), (1, "b", None, None), (2, None, 5, None), (3, "c", None, True)]
+        (0, "a", None, None), (1, "b", None, None), (2, None, 5, None), (900, "given", None, None),
+        (901, "c", None, True)]
+    assert [r.load_id for r in state.audited_run(store, last).collect()] == [901]
 
 
 CLIENTS = ("hub_client_id string, crm_id string, client_type string, name string, "
@@ -316,18 +327,3 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
-
-
-def test_compact_store_folds_many_partitions(spark, workdir):
-    from caterlink.plans import jobs
-    base = spark.createDataFrame([(d, d) for d in range(6)], "day_dw_id bigint, v bigint")
-    store = SnapshotStore(spark, f"{workdir}/c")
-    store.commit({"facts": base})
-    for day in range(4):
-        store.commit({}, partitions={"facts": ("day_dw_id", [day], spark.createDataFrame(
-            [(day, 10 * day)], "day_dw_id bigint, v bigint"))})
-    before = sorted(map(tuple, store.read("facts").collect()))
-    assert jobs.compact_store(store, max_parts=3) == ["facts"]
-    assert isinstance(store.latest()[1]["facts"], str)
-    assert sorted(map(tuple, store.read("facts").collect())) == before
-    assert jobs.compact_store(store, max_parts=3) == []
