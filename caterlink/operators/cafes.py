@@ -53,6 +53,32 @@ def cafe_coordinators(spans: DataFrame, as_of) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("entry")), "|").alias("catering_coordinators"))
 
 
+def coordinators_at(moments: DataFrame, spans: DataFrame) -> DataFrame:
+    """``moments`` (``transaction_num``, ``store_nbr``, ``closed_at``) with the catering
+    coordinators that each store had at that instant, listed as by ``cafe_coordinators``.
+
+    An employee's time as coordinator of a department is cut into months, but only those
+    in which the store has moments.  Store and month then join as keys, so a moment is
+    compared with the few spans of its own month and no store's history meets all its sales.
+    """
+    jobs = spans.where((F.col("span_type_code") == JOB_SPAN) & (F.col("job_desc") == COORDINATOR_TITLE)).select(
+        "employee_dw_id", concat_null_as_empty("first_name", F.lit(" "), "last_name", F.lit(" "), "employee_nbr").alias("entry"),
+        F.col("effective_start_date").alias("job_start"), F.col("effective_end_date").alias("job_end"))
+    depts = spans.where(F.col("span_type_code") == DEPT_SPAN).select(
+        "employee_dw_id", dept_cafe_number("dept_code").alias("store"), "effective_start_date", "effective_end_date")
+    terms = jobs.join(depts, "employee_dw_id").where("job_end is not null and effective_end_date is not null").select(
+        "store", "entry", F.greatest("job_start", "effective_start_date").alias("begin"),
+        F.least("job_end", "effective_end_date").alias("end"))
+    month = lambda c: F.year(c) * 12 + F.month(c)
+    keyed = moments.select("transaction_num", "store_nbr", "closed_at", number_to_text("store_nbr").alias("store"),
+                           month("closed_at").alias("month"))
+    by_month = terms.join(keyed.select("store", "month").distinct(), "store").where(
+        F.col("month").between(month("begin"), month("end")))
+    held = (keyed.join(by_month, ["store", "month"]).where("closed_at between begin and end")
+            .groupBy("transaction_num").agg(F.array_join(F.sort_array(F.collect_list("entry")), "|").alias("catering_coordinators")))
+    return moments.select("transaction_num", "store_nbr", "closed_at").join(held, "transaction_num", "left")
+
+
 def _cafe_record(cafes: DataFrame, wh_codes: DataFrame, coordinators: DataFrame) -> DataFrame:
     country = F.broadcast(wh_codes.where(F.col("dim_name") == "country").select(
         F.col("dw_id").alias("country_dw_id"), F.col("description").alias("country_name")))

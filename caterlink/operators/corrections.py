@@ -154,7 +154,7 @@ def corrected_orders(orders: DataFrame, lines: DataFrame, resolved: DataFrame,
 def mark_dcr_processed(reassignments: DataFrame, processed_ids: DataFrame):
     """Set the CRM flag to 1 on the given request ids.
 
-    Returns ``(marked, count)``: the whole table with new flags, and the
+    Returns ``(marked, count)``: the given requests with new flags, and the
     number of distinct processed ids (one small aggregate job).
     """
     ids = processed_ids.select("reassignment_id").distinct().withColumn("_hit", F.lit(True))

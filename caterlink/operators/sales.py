@@ -124,6 +124,27 @@ def eligible_sales(orders: DataFrame, cafes: DataFrame, members: DataFrame,
     return joined.select(*sale_columns(joined), business_day().alias("business_day"))
 
 
+def lost_sales(orders: DataFrame, cafes: DataFrame, members: DataFrame, wh_codes: DataFrame) -> DataFrame:
+    """Valid catering orders that no feed can send, as their cafe, member or source
+    system is unknown, with a flag for each.  With ``eligible_sales`` these are all
+    valid catering orders."""
+    known = lambda table, key, flag: table.select(key).distinct().withColumn(flag, F.lit(False))
+    valid = code_dimension(wh_codes, "std_ord_status").where(F.col("description") == VALID_STATUS).select(
+        F.col("dw_id").alias("std_ord_status_dw_id"))
+    catering = code_dimension(wh_codes, "ord_dest").where(F.col("code").isin(*CATERING_DEST_CODES)).select(
+        F.col("dw_id").alias("ord_dest_dw_id"))
+    source = code_dimension(wh_codes, "ord_src_sys").select(F.col("dw_id").alias("ord_src_sys_dw_id"))
+    flags = ("cafe_unknown", "member_unknown", "source_unknown")
+    rows = (orders.where(F.col("bus_segment_dw_id") == CATERING_SEGMENT)
+            .join(valid, "std_ord_status_dw_id", "left_semi").join(catering, "ord_dest_dw_id", "left_semi")
+            .join(known(cafes, "cafe_dw_id", flags[0]), "cafe_dw_id", "left")
+            .join(known(members, "catering_member_dw_id", flags[1]), "catering_member_dw_id", "left")
+            .join(known(source, "ord_src_sys_dw_id", flags[2]), "ord_src_sys_dw_id", "left"))
+    return rows.select(F.col("cafe_ord_dw_id").alias("transaction_num"), business_day().alias("business_day"),
+                       *[F.coalesce(f, F.lit(True)).alias(f) for f in flags],
+                       F.col("tot_txn_usd_amt").alias("total_amt")).where(" or ".join(flags))
+
+
 def catering_sales_by_date(orders: DataFrame, cafes: DataFrame, members: DataFrame,
                            wh_codes: DataFrame, since, start=None, end=None,
                            with_business_day: bool = False) -> DataFrame:

@@ -29,6 +29,7 @@ from caterlink.sources.tables import read_table
 COMMITS = "_commits"
 #: Partitions that tables don't have as a column of their own.
 DERIVED = {"close_month": "coalesce(year(close_date) * 100 + month(close_date), 0)",
+           "order_month": "coalesce(year(order_date) * 100 + month(order_date), 0)",
            "member_range": "coalesce(catering_member_dw_id div 1000000, 0)"}
 
 

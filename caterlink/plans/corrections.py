@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caterlink.functions.columns import as_timestamp
 from caterlink.operators import corrections as ops
 from caterlink.operators import sales as sale_ops
-from caterlink.operators.snapshots import SnapshotStore
+from caterlink.operators.snapshots import SnapshotStore, partition_values
 from caterlink.operators.state import append_audit as append_run, audited_run
 from caterlink.plans import sales as sales_plan
 from caterlink.session import scratch_path
@@ -153,14 +153,23 @@ def placeholder_backlog(spark: SparkSession, root: str) -> DataFrame:
     return ops.placeholder_backlog(t.cafe_orders, t.cafes, t.members)
 
 
+def marked_requests(store: SnapshotStore, sent: DataFrame):
+    """The months of reassignment requests that ``sent`` belong to, with the sent ones
+    flagged as done in the CRM, as ``SnapshotStore.commit`` takes them; and their number."""
+    requests = store.read("reassignments")
+    months = partition_values(requests.join(sent.select("reassignment_id"), "reassignment_id", "left_semi"), "order_month")
+    marked, count = ops.mark_dcr_processed(store.read_parts("reassignments", "order_month", months), sent)
+    return ("order_month", months, marked), count
+
+
 def mark_dcr_processed(spark: SparkSession, root: str,
                        store: SnapshotStore | None = None) -> DataFrame:
     """Flag the reassignment requests matched to sales as done in the CRM."""
     store = store_for(spark, root, store, "reassignments")
     t = store_tables(spark, root, store)
-    sent = sale_ops.dcr_sales_to_process(t.reassignments, t.cafe_orders, t.cafes)
-    marked, count = ops.mark_dcr_processed(t.reassignments, sent)
-    store.commit({"reassignments": marked}, {"job": "mark_dcr_processed", "marked": count})
+    sent = sale_ops.dcr_sales_to_process(t.reassignments, t.cafe_orders, t.cafes).checkpoint()
+    marked, count = marked_requests(store, sent)
+    store.commit({}, {"job": "mark_dcr_processed", "marked": count}, {"reassignments": marked})
     return store.read("reassignments").withColumn("marked_count", F.lit(count).cast("bigint"))
 
 

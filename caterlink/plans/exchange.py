@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from caterlink.functions.columns import number_to_text
 from caterlink.operators import cafes as cafe_ops
 from caterlink.operators import consistency, crm_records, state, sync
-from caterlink.operators import corrections as corr_ops
 from caterlink.operators import merges as merge_ops
 from caterlink.operators import sales as sale_ops
 from caterlink.operators.delivery import Sender
@@ -27,7 +26,7 @@ from caterlink.operators.snapshots import SnapshotStore
 from caterlink.plans import jobs
 from caterlink.plans import merges as merge_plan
 from caterlink.plans import sales as sales_plan
-from caterlink.plans.corrections import store_for, store_tables
+from caterlink.plans.corrections import marked_requests, store_for, store_tables
 from caterlink.sources.tables import Tables
 
 AS_OF = "2025-07-01 12:00:00"
@@ -96,20 +95,24 @@ def reassignment_feed(spark: SparkSession, root: str, as_of=AS_OF,
     t = store_tables(spark, root, store)
     rows = sale_ops.dcr_sales_to_process(t.reassignments, t.cafe_orders, t.cafes).withColumn(
         "ccd_sales_number", number_to_text("cafe_ord_dw_id")).checkpoint()
-    target = t.opportunities
+    one = sync.one_per_key(rows, "ccd_sales_number", [-F.col("reassignment_id")])
+    months = sorted({0, *sync.touched_partitions(store.read("opportunities"), one, "ccd_sales_number",
+                                                 F.trim("ccd_sales_number"), "close_month")})   # new records have no date
+    target = store.read_parts("opportunities", "close_month", months)
     if "order_destination" not in target.columns:
         target = target.withColumn("order_destination", F.lit(None).cast("string"))
-    one = sync.one_per_key(rows, "ccd_sales_number", [-F.col("reassignment_id")])
     target, outcomes = sync.upsert_by_key(
         target, one, "ccd_sales_number", F.trim("ccd_sales_number"),
         {"ccd_sales_number": F.col("ccd_sales_number"), "order_destination": F.col("dest_to")},
         entity="Opportunity", as_of=as_of)
+    outcomes = outcomes.checkpoint()
+    hand_over(one, "ccd_sales_number", outcomes, "Opportunity", requests_path(store))
     results = rows.join(outcomes.withColumnRenamed("key", "ccd_sales_number"), "ccd_sales_number") \
         .select("reassignment_id", "cafe_ord_dw_id", "ccd_sales_number", "dest_to", "action", "success")
-    marked, count = corr_ops.mark_dcr_processed(t.reassignments, rows)
-    store.commit({"opportunities": target, "reassignment_outcomes": results},
-                 {"job": "reassignment_feed"})
-    store.commit({"reassignments": marked}, {"job": "reassignment_feed", "marked": count})
+    marked, count = marked_requests(store, rows)
+    store.commit({"reassignment_outcomes": results}, {"job": "reassignment_feed"},
+                 {"opportunities": ("close_month", months, target)})
+    store.commit({}, {"job": "reassignment_feed", "marked": count}, {"reassignments": marked})
     return store.read("reassignment_outcomes")
 
 

@@ -233,6 +233,23 @@ def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     return store.read("member_sync_results")
 
 
+def daily_sales_cycle(spark: SparkSession, root: str, as_of=AS_OF, store: SnapshotStore | None = None) -> DataFrame:
+    """Recover the customers of placeholder sales and correct the warehouse, then send every
+    changed sale with its real customer to the CRM.  One row per sale sent; the customer
+    is null where several were recovered for one sale, as any of them may remain."""
+    store = _store(spark, root, store, "daily-sales")
+    recovered = member_number_sync(spark, root, as_of=as_of, store=store).where("result_code = 1").groupBy(
+        F.col("transaction_num").cast("string").alias("ccd_sales_number")).agg(F.count("*").alias("customers"))
+    sent = catering_sales_sync(spark, root, as_of=as_of, store=store)
+    t = store_tables(spark, root, store)
+    customers = t.cafe_orders.select(number_to_text("cafe_ord_dw_id").alias("ccd_sales_number"), "catering_member_dw_id").join(
+        sent, "ccd_sales_number").join(t.members.select(
+            "catering_member_dw_id", F.col("catering_cust_nbr").alias("cust_acct")), "catering_member_dw_id")
+    return customers.join(recovered, "ccd_sales_number", "left").select(
+        "ccd_sales_number", F.col("customers").isNotNull().alias("corrected"),
+        F.when(F.coalesce("customers", F.lit(1)) == 1, F.col("cust_acct")).alias("cust_acct"), "action", "success")
+
+
 def discount_feed_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                        until=sales_plan.UNTIL, start=sales_plan.START, end=sales_plan.END,
                        as_of=AS_OF, store: SnapshotStore | None = None) -> DataFrame:
@@ -270,12 +287,12 @@ def dcr_sales_sync(spark: SparkSession, root: str, as_of=AS_OF,
     outcomes = outcomes.checkpoint()
     sent = rows.join(outcomes.where("success").select(F.col("key").alias("reassignment_key")),
                      "reassignment_key", "left_semi")
-    marked, count = corr_ops.mark_dcr_processed(t.reassignments, sent)
+    marked, count = corr_plan.marked_requests(store, sent)
     result = rows.join(outcomes.select(F.col("key").alias("reassignment_key"), "action",
                                        "success"), "reassignment_key").select(
         "reassignment_id", "cafe_ord_dw_id", "action", "success")
-    store.commit({"crm_sale_reassignments": target, "reassignments": marked,
-                  "dcr_sync_results": result}, {"job": "dcr_sales_sync", "marked": count})
+    store.commit({"crm_sale_reassignments": target, "dcr_sync_results": result},
+                 {"job": "dcr_sales_sync", "marked": count}, {"reassignments": marked})
     return store.read("dcr_sync_results")
 
 

@@ -7,8 +7,11 @@ registered as views under their own names; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caterlink.operators import sales as ops
+from caterlink.operators.cafes import coordinators_at
+from caterlink.operators.survivors import sales_of_survivors
 from caterlink.sources.incremental import changed_since
 from caterlink.sources.tables import Tables
 
@@ -27,6 +30,26 @@ def eligible_sales(spark: SparkSession, root: str, start=START, end=END) -> Data
     return ops.eligible_sales(t.cafe_orders, t.cafes, t.members, t.wh_codes, start, end)
 
 
+def lost_catering_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Valid catering sales that never reach the CRM, and what the warehouse doesn't know of them."""
+    t = Tables(spark, root)
+    return ops.lost_sales(t.cafe_orders, t.cafes, t.members, t.wh_codes)
+
+
+def sale_coordinators(spark: SparkSession, root: str) -> DataFrame:
+    """Each catering sale with the coordinators in charge of its cafe when it closed."""
+    t = Tables(spark, root)
+    sold = ops.eligible_orders(t.cafe_orders, t.cafes, t.members, t.wh_codes)
+    return coordinators_at(sold.select(F.col("cafe_ord_dw_id").alias("transaction_num"), F.col("cafe_nbr").alias("store_nbr"),
+                                       F.col("pos_orig_close_dttm").alias("closed_at")), t.staff_spans)
+
+
+def surviving_customer_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Catering sales per customer that is left after all merges so far."""
+    t = Tables(spark, root)
+    return sales_of_survivors(ops.eligible_orders(t.cafe_orders, t.cafes, t.members, t.wh_codes), t.members)
+
+
 def changed_since_orders(spark: SparkSession, root: str, since=SINCE, until=None) -> DataFrame:
     return changed_since(Tables(spark, root).cafe_orders, "update_dttm", since, until)
 
@@ -184,3 +207,54 @@ SELECT {_BUSINESS_DAY_SQL} AS business_day,
 GROUP BY 1
 HAVING count(*) FILTER (WHERE o.update_dttm >= TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 1 HOUR) > 0
     OR count(*) FILTER (WHERE o.insert_dttm >= TIMESTAMP '2025-06-01 00:00:00') > 0"""
+
+_ALL_ELIGIBLE_SQL = f"{_RESOLVED_SQL} {_ELIGIBLE_WHERE_SQL}"
+
+LOST_CATERING_SALES_SQL = """
+WITH f AS (
+  SELECT o.cafe_ord_dw_id AS transaction_num,
+         CAST(try_strptime(lpad(CAST(o.day_dw_id AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS business_day,
+         NOT EXISTS (SELECT 1 FROM cafes c WHERE c.cafe_dw_id = o.cafe_dw_id) AS cafe_unknown,
+         NOT EXISTS (SELECT 1 FROM members m WHERE m.catering_member_dw_id = o.catering_member_dw_id) AS member_unknown,
+         NOT EXISTS (SELECT 1 FROM wh_codes s WHERE s.dim_name = 'ord_src_sys' AND s.dw_id = o.ord_src_sys_dw_id)
+           AS source_unknown,
+         o.tot_txn_usd_amt AS total_amt
+  FROM cafe_orders o
+  WHERE o.bus_segment_dw_id = 3
+    AND o.ord_dest_dw_id IN (SELECT dw_id FROM wh_codes WHERE dim_name = 'ord_dest' AND code IN ('8', '64'))
+    AND o.std_ord_status_dw_id IN (SELECT dw_id FROM wh_codes WHERE dim_name = 'std_ord_status' AND description = 'Valid'))
+SELECT * FROM f WHERE cafe_unknown OR member_unknown OR source_unknown"""
+
+SALE_COORDINATORS_SQL = f"""
+WITH s AS (SELECT o.cafe_ord_dw_id AS transaction_num, c.cafe_nbr AS store_nbr, o.pos_orig_close_dttm AS closed_at
+           {_ALL_ELIGIBLE_SQL}),
+e AS (SELECT s.transaction_num, coalesce(j.first_name, '') || ' ' || coalesce(j.last_name, '') || ' '
+               || coalesce(j.employee_nbr, '') AS entry
+      FROM s JOIN staff_spans d ON d.span_type_code = 'DEPT_DW_ID' AND regexp_matches(d.dept_code, '^[0-9]{{6}}')
+               AND left(d.dept_code, 6) = CAST(s.store_nbr AS VARCHAR)
+               AND s.closed_at BETWEEN d.effective_start_date AND d.effective_end_date
+      JOIN staff_spans j ON j.employee_dw_id = d.employee_dw_id AND j.span_type_code = 'JOB_CODE_DW_ID'
+               AND j.job_desc = 'Catering Coordinator'
+               AND s.closed_at BETWEEN j.effective_start_date AND j.effective_end_date)
+SELECT s.*, l.catering_coordinators
+FROM s LEFT JOIN (SELECT transaction_num, string_agg(entry, '|' ORDER BY entry COLLATE "C") AS catering_coordinators
+                  FROM e GROUP BY 1) l USING (transaction_num)"""
+
+SURVIVING_CUSTOMER_SALES_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT m.catering_member_dw_id AS id, n.catering_member_dw_id AS next
+  FROM members m LEFT JOIN members n ON n.catering_member_dw_id = m.catering_member_dw_id_xref
+    AND n.catering_member_dw_id <> m.catering_member_dw_id),
+walk AS (SELECT id, id AS here, [id] AS path, false AS looped FROM p
+         UNION ALL
+         SELECT w.id, p.next, list_append(w.path, p.next), list_contains(w.path, p.next)
+         FROM walk w JOIN p ON p.id = w.here WHERE p.next IS NOT NULL AND NOT w.looped),
+s AS (SELECT id, CASE WHEN looped THEN list_min(list_slice(path, list_position(path, here), len(path))) ELSE here END AS survivor
+      FROM walk JOIN p USING (id) WHERE looped OR here IN (SELECT id FROM p WHERE next IS NULL)),
+o AS (SELECT s.survivor, s.id, o.tot_txn_usd_amt AS amt FROM (SELECT o.* {_ALL_ELIGIBLE_SQL}) o
+      JOIN s ON s.id = o.catering_member_dw_id)
+SELECT m.catering_member_dw_id, m.catering_cust_nbr,
+       (SELECT count(*) FROM s WHERE s.survivor = m.catering_member_dw_id AND s.id <> s.survivor) AS members_merged,
+       count(*) AS sale_count, count(*) FILTER (WHERE o.id <> o.survivor) AS stray_count,
+       CAST(sum(o.amt) AS DECIMAL(28, 2)) AS total_amt
+FROM o JOIN members m ON m.catering_member_dw_id = o.survivor GROUP BY ALL"""

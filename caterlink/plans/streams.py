@@ -29,4 +29,4 @@ def streaming_merge_status_feed(spark: SparkSession, root: str,
     target = SnapshotStore(spark, f"{work}/target")
     query = feeds.start_merge_status_feed(spark, root, target, f"{work}/progress")
     query.awaitTermination()
-    return target.read("merge_statuses").select("merge_seq", "status")
+    return feeds.merge_statuses(target)

@@ -2,6 +2,9 @@
 
 The source is read with ``readStream`` (new order or merge-queue files as they
 land); each micro-batch is merged into a keyed target in ``foreachBatch``.
+An order that arrives twice within an hour is written once.  The merge statuses are a
+stateful aggregation, which hands on only the names that changed.
+
 The target is a ``SnapshotStore`` table and every commit records the batch
 id under the stream's progress folder, so a batch replayed after a restart is
 skipped: writes are idempotent and the stream's own checkpoint gives exactly-once
@@ -48,21 +51,13 @@ def _commit_batch(store: SnapshotStore, stream: str, batch_id: int,
     store.commit(frames, {"batches": batches}, partitions=partitions)
 
 
-def merge_keyed(current: DataFrame | None, batch: DataFrame, key: str,
-                rank: list | None = None) -> DataFrame:
-    """Target rows replaced by the batch's rows on ``key``.
-
-    With ``rank`` the row with the greatest rank wins across target and batch
-    (nulls lowest); without it the batch row wins.
-    """
-    if current is None:
-        combined = batch.withColumn("_from_batch", F.lit(1))
-    else:
-        combined = current.withColumn("_from_batch", F.lit(0)).unionByName(
-            batch.withColumn("_from_batch", F.lit(1)))
-    order = list(rank or []) + [F.col("_from_batch")]
+def merge_keyed(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+    """Target rows replaced by the batch's rows on ``key``."""
+    rows = batch.withColumn("_from_batch", F.lit(1))
+    if current is not None:
+        rows = current.withColumn("_from_batch", F.lit(0)).unionByName(rows)
     cols = [c for c in batch.columns if c != key]
-    best = combined.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), "_from_batch").alias("_r"))
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -78,7 +73,10 @@ def start_sales_feed(spark: SparkSession, root: str, target: SnapshotStore,
     """
     t = Tables(spark, root)
     stream = f"sales {checkpoint_location}"
-    orders = read_stream(spark, "cafe_orders", root, max_files_per_trigger)
+    # The watermark follows the time of arrival, so a late order is never dropped.
+    orders = (read_stream(spark, "cafe_orders", root, max_files_per_trigger)
+              .withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "1 hour")
+              .dropDuplicatesWithinWatermark(["cafe_ord_dw_id", "version", "update_dttm"]).drop("arrived"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _already_done(target, stream, batch_id):
@@ -102,24 +100,29 @@ def start_sales_feed(spark: SparkSession, root: str, target: SnapshotStore,
     return writer.start()
 
 
+def merge_statuses(target: SnapshotStore) -> DataFrame:
+    """The present status of every merge name that the stream has seen."""
+    return target.read("merge_statuses").groupBy("merge_seq").agg(F.max_by("status", "run_nbr").alias("status"))
+
+
 def start_merge_status_feed(spark: SparkSession, root: str, target: SnapshotStore,
                             checkpoint_location: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Stream the merge queue; keep ``merge_statuses`` at the CRM status of each
-    name's latest-changed row."""
+    """Stream the merge queue into ``merge_statuses``: the CRM status of each name's
+    latest-changed row.  A batch appends the names whose status it changed, and
+    ``merge_statuses`` reads the last status of each."""
     stream = f"merge_statuses {checkpoint_location}"
-    queue = read_stream(spark, "member_merges", root, max_files_per_trigger)
+    latest = read_stream(spark, "member_merges", root, max_files_per_trigger).groupBy("merge_seq").agg(
+        F.max_by(merge_ops.merge_status_text("status", "version"), F.struct("update_dttm")).alias("status"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _already_done(target, stream, batch_id):
             return
-        mapped = batch.select("merge_seq", merge_ops.merge_status_text("status", "version")
-                              .alias("status"), "update_dttm")
-        current = target.read("merge_statuses") if target.has("merge_statuses") else None
-        merged = merge_keyed(current, mapped, "merge_seq", [F.col("update_dttm")])
-        _commit_batch(target, stream, batch_id, {"merge_statuses": merged})
-
-    writer = queue.writeStream.foreachBatch(apply).option("checkpointLocation",
-                                                          checkpoint_location)
+        run = target.latest()[0] + 1
+        _commit_batch(target, stream, batch_id, {}, {"merge_statuses": (
+            "run_nbr", [run], batch.withColumn("run_nbr", F.lit(run).cast("bigint")))})
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(apply).option(
+        "checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -1,6 +1,7 @@
 import pytest
 
-from caterlink.plans import compare, corrections, jobs
+from caterlink.operators.snapshots import SnapshotStore
+from caterlink.plans import compare, corrections, jobs, sales
 from tests.oracle import assert_same
 
 JOBS = [
@@ -22,3 +23,21 @@ JOBS = [
 def test_job_results_match_sql(spark, job, sql, scale, request):
     root = request.getfixturevalue(scale)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_daily_cycle_sends_corrected_customers(spark, workdir, scale, request):
+    root = request.getfixturevalue(scale)
+    store = SnapshotStore(spark, workdir, base=root)
+    found = {int(r.ccd_sales_number): r for r in jobs.daily_sales_cycle(spark, root, store=store).collect()}
+    before = {r.transaction_num: r.cust_acct for r in sales.catering_sales_by_date(spark, root).collect()}
+    results = store.read("member_sync_results").where("result_code = 1").collect()
+    recovered = {}
+    for r in results:
+        recovered.setdefault(r.transaction_num, []).append(r.cust_acct)
+    assert recovered and set(found) == set(before)
+    for sale, row in found.items():
+        customers = recovered.get(sale, [before[sale]])
+        assert row.cust_acct == (customers[0] if len(customers) == 1 else None)
+        assert row.corrected == (sale in recovered) and row.success == (row.action != "fail")
+    assert all(found[sale].action != "insert" for sale in recovered)      # the first job sent them
