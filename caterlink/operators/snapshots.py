@@ -18,7 +18,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -33,6 +33,16 @@ DERIVED = {"close_month": "coalesce(year(close_date) * 100 + month(close_date),
            "member_range": "coalesce(catering_member_dw_id div 1000000, 0)"}
 
 
+#: Columns by which single rows are looked up.  Their Bloom filters tell a scan which files to skip.
+LOOKED_UP = {"cafe_orders": "cafe_ord_dw_id", "opportunities": "ccd_sales_number"}
+
+
+def writer_of(name: str, rows: DataFrame) -> DataFrameWriter:
+    """Writes a table's files with the Bloom filter of its look-up column, if it has one."""
+    key = LOOKED_UP.get(name)
+    return rows.write.option(f"parquet.bloom.filter.enabled#{key}", "true") if key else rows.write
+
+
 def partition_of(rows: DataFrame, column: str) -> Column:
     """The partition that each row belongs to."""
     return F.col(column) if column in rows.columns else F.expr(DERIVED[column])
@@ -119,13 +129,13 @@ class SnapshotStore:
         tag = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
 
         def write_whole(name: str, rows: DataFrame) -> tuple[str, dict]:
-            rows.write.parquet(f"{self.root}/{name}-{tag}")
+            writer_of(name, rows).parquet(f"{self.root}/{name}-{tag}")
             return name, {"folder": f"{self.root}/{name}-{tag}"}
 
         def write_parts(name: str, column: str, values: list, rows: DataFrame) -> tuple[str, dict]:
             rows = rows.withColumn(column, partition_of(rows, column))
             # Rebalancing gives each partition few files, and a large one several.
-            (rows.withColumn("run", F.lit(tag)).hint("rebalance", column).write.mode("append")
+            (writer_of(name, rows.withColumn("run", F.lit(tag)).hint("rebalance", column)).mode("append")
              .partitionBy(column, "run").parquet(f"{self.root}/{name}"))
             entry = entries.get(name, {"folder": None})
             live = {str(value): None for value in values} | self._written(name, column, tag)

@@ -68,9 +68,13 @@ def cat30_sales_by_date(spark: SparkSession, root: str, since=SINCE, start=START
                                    since, start, end)
 
 
-def sale_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """Eligible sales for every sale number the CRM holds."""
+def sale_by_id(spark: SparkSession, root: str, numbers: list[int] | None = None) -> DataFrame:
+    """Eligible sales for every sale number the CRM holds, or for a few given ``numbers``.
+    A few numbers are filters of the scan, so files without them are skipped."""
     t = Tables(spark, root)
+    if numbers is not None:
+        orders = t.cafe_orders.where(F.col("cafe_ord_dw_id").isin(numbers))
+        return ops.eligible_sales(orders, t.cafes, t.members, t.wh_codes).drop("business_day")
     return ops.sale_by_id(t.cafe_orders, t.cafes, t.members, t.wh_codes,
                           ops.crm_sale_ids(t.opportunities))
 

@@ -1,5 +1,10 @@
+import datetime as dt
+
 import pytest
 
+from pyspark.sql import functions as F
+
+from caterlink.operators.snapshots import writer_of
 from caterlink.plans import sales
 from tests.oracle import assert_same
 
@@ -40,7 +45,13 @@ def test_overlap_bounds_are_inclusive(spark):
 
 
 def test_count_uses_insert_time_without_overlap(spark, sf001):
-    assert sales.count_catering_sales(spark, sf001).first()["sale_count"] >= 0
+    held = sales.eligible_sales(spark, sf001).join(spark.read.parquet(f"{sf001}/cafe_orders.parquet").select(
+        F.col("cafe_ord_dw_id").alias("transaction_num"), "insert_dttm"), "transaction_num")
+    times = sorted(r.insert_dttm for r in held.collect())
+    middle = times[len(times) // 2]
+    count = lambda since: sales.count_catering_sales(spark, sf001, since).first()["sale_count"]
+    assert count(middle) == sum(t >= middle for t in times) > 0
+    assert count(middle + dt.timedelta(microseconds=1)) == sum(t > middle for t in times) < count(middle)
 
 
 def test_after_midnight_close_keeps_business_day(spark, sf001):
@@ -59,3 +70,20 @@ def test_after_midnight_close_keeps_business_day(spark, sf001):
     assert row.transaction_dt == "2025-03-11" and row.business_day == dt.date(2025, 3, 10)
     assert ops.eligible_sales(orders, t.cafes, t.members, t.wh_codes, "2025-03-11",
                               "2025-03-11").count() == 0
+
+
+def test_a_look_up_skips_files_without_the_number(spark, workdir, sf001):
+    orders = spark.read.parquet(f"{sf001}/cafe_orders.parquet")
+    rows, files = orders.count(), 30
+    writer_of("cafe_orders", orders.repartition(files, "pos_ord_nbr")).parquet(f"{workdir}/cafe_orders.parquet")
+    for table in ("cafes", "members", "wh_codes"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{workdir}/{table}.parquet")
+    numbers = [r.transaction_num for r in sales.eligible_sales(spark, sf001).orderBy("transaction_num").limit(3).collect()]
+    found = sales.sale_by_id(spark, workdir, numbers)
+    assert sorted(r.transaction_num for r in found.collect()) == numbers
+    # The rows that leave the scan, before the filter is applied to them one by one.
+    scan = spark.read.parquet(f"{workdir}/cafe_orders.parquet").where(F.col("cafe_ord_dw_id").isin(numbers))
+    plan = scan._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 3 <= read < rows / 3
