@@ -8,11 +8,21 @@ times, leaving out one value each time, and all pairs within distance 21 meet
 under a common key.  A pair of documents at similarity 0.80 lies beyond that
 distance with a probability near 1 in 100,000.
 
-Exact copies are first folded into one node.  Signatures that meet are compared;
-those in reach of each other form clusters, and in each cluster every pair is
-checked on the full shingle sets.  Large keys and clusters are cut into blocks
-and each pair of blocks is compared in its own task.  Tasks return spanning
-links, never all pairs, which leaves the components the same.
+Exact copies are first folded into one node.  Signatures that meet are compared,
+and those in reach of each other form clusters, whose links are then confirmed
+on the full shingle sets:
+
+1. Clusters are cut into blocks, and a few members, the pivots, visit all blocks
+   of theirs.  Sets are compared within each block, so true copies find each
+   other through the pivots, and every set is sent about once.
+2. In clusters of several blocks, sets of different components may still be
+   linked.  Such a pair must share one of its rarest shingles: with shingles in
+   the same order, those that few pivots hold first, one of the first 15 percent
+   or so is common to both.  Only sets that share one of these meet again.
+
+Large keys are cut into blocks, and each pair of blocks is compared in its own
+task.  Tasks return spanning links, never all pairs, which leaves the components
+the same.
 """
 
 from __future__ import annotations
@@ -21,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators.graph import connected_components
 from ..session import ensure_checkpoint_dir
@@ -32,6 +42,7 @@ CHUNKS, CHUNK_VALUES = 11, 4
 VALUES = CHUNKS * CHUNK_VALUES
 MAX_DISTANCE = 2 * CHUNKS - 1
 KEY_BLOCK, CLUSTER_BLOCK = 1024, 128
+PIVOTS = 32
 
 
 def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -106,18 +117,25 @@ def index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      pa.array(keys.ravel()))], names=["node", "keys"])
 
 
-def paired_blocks(members: DataFrame, key: str, block: int) -> DataFrame:
+def paired_blocks(members: DataFrame, key: str, block: int, settled: Column | None = None) -> DataFrame:
     """Members of each key with columns ``i`` and ``j``: all members of a small
     key share one (i, j); a large key is cut into blocks and each member is
-    repeated for every pair of blocks that holds its own."""
-    sizes = members.groupBy(key).agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.when(F.col("size") <= 2 * block, 1).otherwise(F.ceil(F.col("size") / block)).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (members.join(sizes, key).withColumn("blocks", blocks).withColumn("own", own)
-            .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-                F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("own")))))
+    repeated for every pair of blocks that holds its own.  ``settled`` members
+    need not meet each other, so there are no pairs of two blocks of them."""
+    members = members.withColumn("settled", F.lit(False) if settled is None else settled)
+    sizes = members.groupBy(key).agg(F.count("*").alias("size"), F.count_if("settled").alias("calm")).where("size > 1")
+    small = F.col("size") <= 2 * block
+    loose = F.when(small, 1).otherwise(F.ceil((F.col("size") - F.col("calm")) / block)).cast("int")
+    calm = F.when(small, 0).otherwise(F.ceil(F.col("calm") / block)).cast("int")
+    deal = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    own = F.when(F.col("settled") & (F.col("calm") > 0), F.col("loose") + deal("calm")).otherwise(deal("loose"))
+    others = (F.when(F.col("loose") + F.col("calm") == 1, F.array(F.lit(0)))
+              .when(F.col("settled"), F.sequence(F.lit(0), F.col("loose") - 1))
+              .otherwise(F.filter(F.sequence(F.lit(0), F.col("loose") + F.col("calm") - 1), lambda b: b != F.col("own"))))
+    return (members.join(sizes.select(key, loose.alias("loose"), calm.alias("calm")), key).withColumn("own", own)
+            .withColumn("other", F.explode(others))
             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-            .drop("size", "blocks", "own", "other"))
+            .drop("settled", "loose", "calm", "own", "other"))
 
 
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -160,46 +178,142 @@ def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes = batch.column(1).slice(texts.first, n).to_pylist()
             sets = list(shingle_sets(texts))
             held = [k for k in range(n) if fingerprint(sets[k]) == nodes[k]]
+            rest = [c.slice(texts.first, n).take(pa.array(held, pa.int64())) for c in batch.columns[2:]]
             yield pa.RecordBatch.from_arrays([
                 pa.array([nodes[k] for k in held], pa.binary()),
-                batch.column(2).slice(texts.first, n).take(pa.array(held, pa.int64())),
-                pa.array([sets[k].tobytes() for k in held], pa.binary())],
-                names=["node", "cluster", "shingles"])
+                pa.array([sets[k].tobytes() for k in held], pa.binary()), *rest],
+                names=["node", "shingles", *batch.schema.names[2:]])
+
+
+def set_links(nodes: list[bytes], rows: list[np.ndarray], percent: int) -> dict[str, pa.Array]:
+    """Spanning links between sets whose intersection has at least ``percent``
+    hundredths of the union's size."""
+    size = np.array([len(r) for r in rows])
+    owner = np.repeat(np.arange(len(rows)), size)
+    values = np.concatenate(rows)
+    order = np.argsort(values, kind="stable")
+    owner, values = owner[order], values[order]
+    fresh = np.concatenate([[True], values[1:] != values[:-1]])
+    column = np.cumsum(fresh) - 1
+    shared = np.bincount(column)[column] > 1
+    owner = owner[shared]
+    column = np.unique(column[shared], return_inverse=True)[1]
+    common = np.zeros((len(rows), len(rows)), np.float64)
+    width = 4096
+    for low in range(0, int(column.max(initial=-1)) + 1, width):
+        a, b = np.searchsorted(column, [low, low + width])
+        part = np.zeros((len(rows), width), np.float32)
+        part[owner[a:b], column[a:b] - low] = 1
+        common += part @ part.T
+    union = size[:, None] + size[None, :] - common
+    links = spanning_links(100 * common >= percent * union)
+    return {"a": pa.array([nodes[a] for a, _ in links], pa.binary()),
+            "b": pa.array([nodes[b] for _, b in links], pa.binary())}
+
+
+def sets_of(group: pa.Table) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct nodes of a group, in order, and their sets."""
+    sets = dict(zip(group.column("node").to_pylist(), group.column("shingles").to_pylist()))
+    return sorted(sets), [np.frombuffer(sets[n], np.uint64) for n in sorted(sets)]
 
 
 def exact_links(percent: int):
-    """Spanning links between the sets of one pair of blocks whose intersection
-    has at least ``percent`` hundredths of the union's size."""
+    """The links within one pair of blocks."""
+    return lambda group: pa.table(set_links(*sets_of(group), percent))
+
+
+def rarest(rows: list[np.ndarray], pivots: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Of each set the shingles that fewest pivots hold, as many as it takes for two
+    linked sets to have one of them in common."""
+    held, times = np.unique(np.concatenate([*pivots, np.empty(0, np.uint64)]), return_counts=True)
+    held, times = np.append(held, np.uint64(0)), np.append(times, 0)
+    out = []
+    for row in rows:
+        at = np.searchsorted(held[:-1], row)
+        order = np.lexsort((row, np.where(held[at] == row, times[at], 0)))
+        out.append(row[order[:len(row) + 1 + (-percent * len(row)) // 100]])
+    return out
+
+
+BLOCK_RESULT = "cluster binary, a binary, b binary, rare array<long>"
+
+
+def block_links(percent: int):
+    """The links within one block of a cluster, with its pivots.  Where the cluster has
+    more blocks, also one row for each member at home here, with its rarest shingles."""
 
     def link(group: pa.Table) -> pa.Table:
-        sets = dict(zip(group.column("node").to_pylist(), group.column("shingles").to_pylist()))
-        nodes = sorted(sets)
-        rows = [np.frombuffer(sets[n], np.uint64) for n in nodes]
-        size = np.array([len(r) for r in rows])
-        owner = np.repeat(np.arange(len(rows)), size)
-        values = np.concatenate(rows)
-        order = np.argsort(values, kind="stable")
-        owner, values = owner[order], values[order]
-        fresh = np.concatenate([[True], values[1:] != values[:-1]])
-        column = np.cumsum(fresh) - 1
-        shared = np.bincount(column)[column] > 1
-        owner = owner[shared]
-        column = np.unique(column[shared], return_inverse=True)[1]
-        common = np.zeros((len(rows), len(rows)), np.float64)
-        width = 4096
-        for low in range(0, int(column.max(initial=-1)) + 1, width):
-            a, b = np.searchsorted(column, [low, low + width])
-            part = np.zeros((len(rows), width), np.float32)
-            part[owner[a:b], column[a:b] - low] = 1
-            common += part @ part.T
-        union = size[:, None] + size[None, :] - common
-        links = spanning_links(100 * common >= percent * union)
-        return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.binary()),
-                         "b": pa.array([nodes[b] for _, b in links], pa.binary())})
+        nodes, rows = sets_of(group)
+        found = set_links(nodes, rows, percent)
+        cluster = group.column("cluster")[0].as_py()
+        count = len(found["a"])
+        out = pa.table({"cluster": pa.array([cluster] * count, pa.binary()), **found,
+                        "rare": pa.nulls(count, pa.list_(pa.int64()))})
+        if group.column("blocks")[0].as_py() == 1:
+            return out
+        names = group.column("node").to_pylist()
+        guests = {n for n, pivot in zip(names, group.column("pivot").to_pylist()) if pivot}
+        home = {n for n, own in zip(names, group.column("home").to_pylist()) if own}
+        own = [k for k, n in enumerate(nodes) if n in home]
+        rare = rarest([rows[k] for k in own], [r for n, r in zip(nodes, rows) if n in guests], percent)
+        return pa.concat_tables([out, pa.table({
+            "cluster": pa.array([cluster] * len(own), pa.binary()), "a": pa.array([nodes[k] for k in own], pa.binary()),
+            "b": pa.nulls(len(own), pa.binary()), "rare": pa.array([r.view(np.int64) for r in rare], pa.list_(pa.int64()))})])
 
     return link
 
 
+def cluster_blocks(standing: DataFrame) -> DataFrame:
+    """``standing`` (``node``, ``cluster``) with the number of ``blocks`` of its cluster,
+    the ``own`` one, and whether it is a ``pivot``, which visits them all."""
+    sizes = standing.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
+    blocks = F.when(F.col("size") <= 2 * CLUSTER_BLOCK, 1).otherwise(F.ceil(F.col("size") / (2 * CLUSTER_BLOCK)))
+    return (standing.join(sizes, "cluster").withColumn("blocks", blocks.cast("int"))
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("pivot", (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit(1), "node"), F.col("size")) < PIVOTS))
+            .drop("size"))
+
+
+def open_pairs(rare: DataFrame, components: DataFrame) -> DataFrame:
+    """Where sets of different components share one of their rarest shingles: ``node``
+    with the ``key``, ``i`` and ``j`` under which they are to be compared."""
+    members = rare.join(components.withColumnRenamed("vertex", "node"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    # Members of a cluster's largest component are linked already.
+    largest = (members.groupBy("cluster", "component").agg(F.count("*").alias("size"))
+               .groupBy("cluster").agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
+    members = members.join(largest, "cluster").select(
+        "node", "component", (F.col("component") == F.col("largest")).alias("linked"), "cluster", F.explode("rare").alias("shingle")
+    ).withColumn("key", F.xxhash64("cluster", "shingle")).drop("cluster", "shingle")
+    # Shingles with the same members need only one comparison.
+    keys = (members.groupBy("key").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("mark"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("mark2"))
+        .where("low != high").groupBy("size", "mark", "mark2").agg(F.min("key").alias("key")).select("key"))
+    return paired_blocks(members.join(keys, "key"), "key", CLUSTER_BLOCK, F.col("linked")).select("node", "key", "i", "j")
+
+
+def confirmed_links(documents: DataFrame, standing: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that span the components of each cluster.  ``standing`` names a
+    document (``doc_id``) for each ``node`` of a ``cluster``."""
+
+    def sets(rows: DataFrame) -> DataFrame:
+        carried = [f for f in rows.schema if f.name not in ("doc_id", "node")]
+        return documents.join(rows, "doc_id").select("text", "node", *(f.name for f in carried)).mapInArrow(
+            set_batches, ", ".join(["node binary", "shingles binary", *(f"{f.name} {f.dataType.simpleString()}" for f in carried)]))
+
+    part = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    dealt = sets(cluster_blocks(standing)).withColumn("part", F.explode(part)).withColumn("home", F.col("part") == F.col("own"))
+    met = dealt.groupBy("cluster", "part").applyInArrow(block_links(percent), BLOCK_RESULT).checkpoint()
+    links = met.where("b is not null").select("a", "b")
+    rare = met.where("rare is not null").select("cluster", F.col("a").alias("node"), "rare")
+    if rare.isEmpty():
+        return links.distinct()
+    pairs = open_pairs(rare, connected_components(links, "a", "b")).checkpoint()
+    again = sets(standing.select("doc_id", "node").join(pairs.select("node").distinct(), "node")).join(pairs, "node")
+    return links.unionByName(again.groupBy("key", "i", "j").applyInArrow(exact_links(percent), "a binary, b binary")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Components of documents linked by shingle similarity.
 
@@ -230,11 +344,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.col("vertex").alias("node"), F.col("component").alias("cluster"))
 
     standing = nodes.join(clusters, "node").select(F.col("least_id").alias("doc_id"), "node", "cluster")
-    sets = (own.join(standing, "doc_id").select("text", "node", "cluster")
-            .mapInArrow(set_batches, "node binary, cluster binary, shingles binary"))
-    blocks = paired_blocks(sets, "cluster", CLUSTER_BLOCK)
-    links = blocks.groupBy("cluster", "i", "j").applyInArrow(exact_links(percent), "a binary, b binary").distinct()
-    components = connected_components(links, "a", "b").withColumnRenamed("vertex", "node").join(
+    components = connected_components(confirmed_links(own, standing, percent), "a", "b").withColumnRenamed("vertex", "node").join(
         nodes.select("node", "least_id"), "node")
     least = components.groupBy("component").agg(F.min("least_id").alias("component_id"))
     moved = components.join(least, "component").select("node", "component", "component_id")

@@ -44,7 +44,8 @@ def edited(rng, words, edits):
 
 
 def test_components_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCK", 8)
+    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 2)
     monkeypatch.setattr(near_dedup, "KEY_BLOCK", 8)
     rng = random.Random(5)
     rows, doc = [], 100
@@ -64,6 +65,19 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_pages_of_one_template_are_compared_about_once(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCK", 16)
+    rng, met = random.Random(3), []
+    frame = [f"w{rng.randrange(10 ** 6)}" for _ in range(140)]  # made-up pages, 70 percent alike, and some close copies
+    rows = [(k, " ".join(frame + [f"x{rng.randrange(10 ** 6)}" for _ in range(28)])) for k in range(600)]
+    rows += [(1000 + k, rows[k][1] + " end") for k in range(0, 600, 20)]
+    pairs = near_dedup.open_pairs
+    monkeypatch.setattr(near_dedup, "open_pairs", lambda *a: met.append(pairs(*a)) or met[-1])
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == brute_force(rows)
+    assert met[0].count() < len(rows)
+
+
 def test_pipeline_drops_copies_from_80_percent(spark):
     rng, rows = random.Random(8), []
     for pair in range(60):  # made-up texts; a new end of 40 to 43 words leaves 80.2 to 81.5 percent in common
