@@ -2,7 +2,8 @@
 
 Rows are dealt to blocks of bounded size, and so are the queries.  One task
 searches one block for one block of queries; the best results of the blocks are
-then merged.
+then merged.  Each row is sent once per block of queries, so these are as large
+as memory allows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..session import ensure_checkpoint_dir
 
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4096
+BLOCK_ROWS = 16_384
+#: A block of queries has this many bytes of vectors, or this many rows where they are long.
+QUERY_BYTES, LEAST_QUERIES = 32 << 20, 4096
 
 #: (queries, their ids, vectors, their ids) -> rows of query, of vector, and score
 Searcher = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -70,9 +73,11 @@ def search_blocks(vectors: DataFrame, every: int, k: int, search: Searcher, scor
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.withColumn("dims", F.size("embedding")).checkpoint()
-    queries = vectors.where(F.col("vec_id") % every == 0)
-    n_blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    q_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    asked = F.col("vec_id") % every == 0
+    rows, wanted, longest = vectors.agg(F.count("*"), F.count_if(asked), F.max("dims")).first()
+    n_blocks = max(1, -(-rows // BLOCK_ROWS))
+    q_blocks = max(1, -(-wanted // max(LEAST_QUERIES, QUERY_BYTES // (8 * (longest or 1)))))
+    queries = vectors.where(asked)
     blocks = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n)).cast("int")
     left = queries.select("*", deal(q_blocks).alias("q")).select("*", blocks(n_blocks).alias("b"))
