@@ -46,20 +46,30 @@ class SegmentTree:
 
     @classmethod
     def build(cls, text: str, count: Callable[[str], int]) -> "SegmentTree":
+        """The tree of a text, which is encoded in full."""
         cuts = [0]
         while cut := CUT.search(text, cuts[-1] + SEGMENT):
             cuts.append(cut.start())
         parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        leaves = 1 << (len(parts) - 1).bit_length()
+        return cls.of([(len(p), count(p)) for p in parts])
+
+    @classmethod
+    def of(cls, segments: list[tuple[int, int]]) -> "SegmentTree":
+        """The tree over segments of known length and token count."""
+        leaves = 1 << (len(segments) - 1).bit_length()
         nodes = np.zeros((2, 2 * leaves), np.int32)
-        nodes[0, leaves:leaves + len(parts)] = [len(p) for p in parts]
-        nodes[1, leaves:leaves + len(parts)] = [count(p) for p in parts]
+        nodes[:, leaves:leaves + len(segments)] = np.array(segments).T
         width = leaves
         while width > 1:
             nodes[:, width // 2:width] = nodes[:, width:2 * width:2] + nodes[:, width + 1:2 * width:2]
             width //= 2
         return cls(nodes)
 
+    def segments(self) -> list[tuple[int, int]]:
+        """Length and token count of each segment, without those that edits emptied."""
+        held = self.nodes[:, self.leaves:]
+        return held[:, held[0] > 0].T.tolist() or [[0, 0]]
+
     @property
     def tokens(self) -> int:
         return int(self.nodes[1, 1])
@@ -101,14 +111,21 @@ class SegmentTree:
         return text[:start] + new + text[stop:], len(region)
 
 
+def known_segments(segments: list[dict] | None, text: str) -> list[tuple[int, int]] | None:
+    """Stored segments, if they can be those of the text."""
+    known = [(s["length"], s["tokens"]) for s in segments or () if s and None not in s.values()]
+    return known if known and len(known) == len(segments) and sum(n for n, _ in known) == len(text) else None
+
+
 def counted(ranks: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = Counter(ranks)
         for batch in batches:
-            out = []
-            for doc, text, edits in zip(*(batch.column(k) for k in range(3))):
+            out, trees = [], []
+            for doc, text, edits, segments in zip(*batch.columns):
                 text, edits = text.as_py() or "", edits.as_py() or []
-                tree = SegmentTree.build(text, count)
+                known = known_segments(segments.as_py(), text)
+                tree = SegmentTree.of(known) if known else SegmentTree.build(text, count)
                 before, encoded = tree.tokens, 0
                 for e in edits:
                     if e is None:
@@ -118,16 +135,20 @@ def counted(ranks: bytes) -> Callable:
                     text, again = tree.edit(text, start, stop, e["text"] or "", count)
                     encoded += again
                 out.append((doc.as_py(), before, tree.tokens, len(text), encoded))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else
-                                             [pa.array([], pa.int64())] * 5, names=COLUMNS)
+                trees.append([{"length": n, "tokens": t} for n, t in tree.segments()])
+            yield pa.RecordBatch.from_arrays([
+                *(pa.array([r[k] for r in out], pa.int64()) for k in range(len(COLUMNS))),
+                pa.array(trees, pa.list_(pa.struct([("length", pa.int32()), ("tokens", pa.int32())])))],
+                names=[*COLUMNS, "segments"])
 
     return run
 
 
 COLUMNS = ["doc_id", "n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"]
+SEGMENTS = "array<struct<length:int,tokens:int>>"
 
 
-def count_tokens(documents: DataFrame, rank_file: str) -> DataFrame:
+def count_tokens(documents: DataFrame, rank_file: str, known: str | None = None) -> DataFrame:
     """Token counts of each whole ``text`` before and after its ``edits``.
 
     ``edits`` is an array of (``start``, ``stop``, ``text``): in turn, each
@@ -135,13 +156,18 @@ def count_tokens(documents: DataFrame, rank_file: str) -> DataFrame:
     Places beyond the text mean its end; null texts, edits and fields count as
     empty or 0.  Without that column texts are counted as they are.  Returns one
     row per input row: ``doc_id``, ``n_tokens_before``, ``n_tokens``, ``n_chars``
-    (after the edits) and ``n_chars_encoded`` (again, for the edits).
+    (after the edits), ``n_chars_encoded`` (again, for the edits) and ``segments``,
+    the leaves of the text's tree after the edits.  Store these beside the edited
+    text and name their column as ``known`` with the next edits: then only what those
+    touch is encoded.  Segments that are null, or whose lengths don't add up to the
+    text's, are ignored and the text is encoded in full.
     ``rank_file`` is the path of a vocabulary in tiktoken's format, which is read
     once and sent to the tasks.
     """
     with open(rank_file, "rb") as file:
         ranks = file.read()
-    kind = "array<struct<start:int,stop:int,text:string>>"
     edits = F.col("edits") if "edits" in documents.columns else F.lit(None)
+    segments = F.col(known) if known else F.lit(None)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                            edits.cast(kind).alias("edits")).mapInArrow(counted(ranks), ", ".join(f"{c} long" for c in COLUMNS))
+                            edits.cast("array<struct<start:int,stop:int,text:string>>").alias("edits"),
+                            segments.cast(SEGMENTS).alias("segments")).mapInArrow(counted(ranks), ", ".join([*(f"{c} long" for c in COLUMNS), f"segments {SEGMENTS}"]))
