@@ -24,9 +24,20 @@ def words(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _place(seed: int) -> Column:
-    """A document's place in the seeded order, from 0 to BINS * BINS - 1."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BINS * BINS))
+def placed(documents: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with its ``doc_id``, ``source`` and ``place`` in the seeded order,
+    from 0 to BINS * BINS - 1.
+
+    The doc_id decides the place.  Rows without one go by their content and, where
+    such rows are alike, by a number that comes from their count, so each has a
+    place of its own and a run that repeats agrees.
+    """
+    place = lambda *by: F.pmod(F.xxhash64(F.lit(seed), *by), F.lit(BINS * BINS)).alias("place")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "source")
+    nameless = (rows.where("doc_id is null").groupBy("row", "doc_id", "source").count()
+                .withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "count"))))
+    return rows.where("doc_id is not null").select("*", place("doc_id")).unionByName(
+        nameless.select("row", "doc_id", "source", place(F.to_json("row"), "number")))
 
 
 def _upto(sums: DataFrame, bin_column: str) -> DataFrame:
@@ -56,7 +67,7 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     seeded order are taken once more) and ``last`` (so is this doc_id).
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words("text").alias("size"), _place(seed).alias("place")).checkpoint()
+    sized = placed(documents, seed).select("doc_id", "source", words("row.text").alias("size"), "place").checkpoint()
     bins = (sized.groupBy("source", (F.col("place") / BINS).cast("int").alias("bin"))
             .agg(F.sum("size").alias("size"))).checkpoint()
     # One row per source from here on, so windows over all of them stay small.
@@ -101,27 +112,30 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
         "p.source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut"), "last")
 
 
-def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
-    """``documents`` with ``copies``, the times the mix takes each, and the
-    ``source_size`` and ``target`` of its source."""
-    again = ((_place(seed) < F.col("plan.cut")) | F.coalesce(F.array_contains("plan.last", F.col("own.doc_id")), F.lit(False))).cast("int")
-    return documents.alias("own").join(_beside(plan).alias("plan"), F.col("own.source").eqNullSafe(F.col("plan.source"))).select(
-        "own.*", (F.col("plan.whole") + again).cast("int").alias("copies"), "plan.source_size", "plan.target")
+def with_copies(documents: DataFrame, **settings) -> DataFrame:
+    """Each ``row`` of ``documents`` with ``copies``, the times the mix takes it, and
+    the ``source_size`` and ``target`` of its source.  ``settings`` are those of
+    ``mixing_plan``."""
+    settings = {"seed": 17} | settings
+    again = ((F.col("own.place") < F.col("plan.cut"))
+             | F.coalesce(F.array_contains("plan.last", F.col("own.doc_id")), F.lit(False))).cast("int")
+    return placed(documents, settings["seed"]).alias("own").join(
+        _beside(mixing_plan(documents, **settings)).alias("plan"), F.col("own.source").eqNullSafe(F.col("plan.source"))).select(
+        "own.row", (F.col("plan.whole") + again).cast("int").alias("copies"), "plan.source_size", "plan.target")
 
 
 def mix_sources(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: rows of ``documents``, repeated as often as it takes them.
 
     Null and empty texts have no words; they follow their source's repetitions.
-    Rows that repeat a doc_id are taken alike.  An empty table gives an empty mix.
+    Rows that repeat a doc_id are taken alike, those without one each for itself.  An empty table gives an empty mix.
     """
-    copies = with_copies(documents.select(F.struct("*").alias("row"), "doc_id", "source"),
-                         mixing_plan(documents, **settings), settings.get("seed", 17))
-    return copies.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return with_copies(documents, **settings).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
-    sized = with_copies(documents.select("doc_id", "source", words("text").alias("size")), mixing_plan(documents))
-    return sized.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    size = words("row.text")
+    return with_copies(documents).select("row.doc_id", size.alias("size"), "source_size", "target",
+                                         (size * F.col("copies")).alias("taken"))

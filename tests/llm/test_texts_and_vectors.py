@@ -109,6 +109,13 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_rows_without_ids_are_mixed_one_by_one(spark):
+    rows = [(None, "ten words " * 5, "a", {"k": i % 2}) for i in range(400)] + [(i, "w " * 10, "b", None) for i in range(400)]
+    documents = spark.createDataFrame(rows, DOCS + ", place map<string,int>")
+    taken = {r.source: r["count"] for r in mixing.mix_sources(documents, weights=(1.0,)).groupBy("source").count().collect()}
+    assert all(abs(taken[s] - 600) < 20 for s in "ab")
+
+
 def test_bins_are_full_and_without_conflicts(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(f"w{i}" for _ in range(rng.choice([3, 30, 250]))), rng.choice("aaab")) for i in range(300)]
@@ -168,3 +175,26 @@ def test_counts_after_edits_equal_a_fresh_count(spark):
             assert text == expected and tree.tokens == count(text)
     found = token_counts.count_tokens(spark.createDataFrame(ODD, DOCS), path).collect()
     assert [r.n_tokens for r in found] == [count(t or "") for _, t, _ in ODD]
+
+
+def test_later_edits_encode_only_what_they_touch(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        count = token_counts.Counter(file.read())
+    rng = random.Random(12)
+    texts = [sentence(rng, ["an", "er", "ti", "é"], n) for n in (3000, 400, 1)] + [""]
+    first = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    stored = {r.doc_id: r.segments for r in first.collect()}
+    stored[1] = [(5, 1)]  # of another text
+    rows = [(i, t, stored[i], [(len(t) // 2, len(t) // 2 + 9, " put in")]) for i, t in enumerate(texts)]
+    edited = spark.createDataFrame(rows, "doc_id long, text string, leaves array<struct<length:int,tokens:int>>, "
+                                           "edits array<struct<start:int,stop:int,text:string>>")
+    for r in token_counts.count_tokens(edited, path, known="leaves").collect():
+        text, middle = texts[r.doc_id], len(texts[r.doc_id]) // 2
+        text = text[:middle] + " put in" + text[middle + 9:]
+        assert (r.n_tokens_before, r.n_tokens) == (count(texts[r.doc_id]), count(text))
+        assert sum(s.length for s in r.segments) == len(text) and sum(s.tokens for s in r.segments) == count(text)
+    encoded = []
+    tell = lambda text: encoded.append(len(text)) or count(text)
+    token_counts.SegmentTree.of([tuple(s) for s in stored[0]]).edit(texts[0], 5000, 5009, " put in", tell)
+    assert sum(encoded) < 2000 < len(texts[0])
