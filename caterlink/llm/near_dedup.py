@@ -41,8 +41,9 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_VALUES = 11, 4
 VALUES = CHUNKS * CHUNK_VALUES
 MAX_DISTANCE = 2 * CHUNKS - 1
-KEY_BLOCK, CLUSTER_BLOCK = 1024, 128
-PIVOTS = 32
+KEY_BLOCK, CLUSTER_BLOCK = 1024, 256
+#: A cluster's own blocks have at most about this many sets and shingles.
+HOME_SETS, HOME_SHINGLES, PIVOTS = 1024, 1 << 20, 32
 
 
 def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -264,11 +265,11 @@ def block_links(percent: int):
 
 
 def cluster_blocks(standing: DataFrame) -> DataFrame:
-    """``standing`` (``node``, ``cluster``) with the number of ``blocks`` of its cluster,
+    """``standing`` (``node``, ``cluster``, ``n_shingles``) with the number of ``blocks`` of its cluster,
     the ``own`` one, and whether it is a ``pivot``, which visits them all."""
-    sizes = standing.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.when(F.col("size") <= 2 * CLUSTER_BLOCK, 1).otherwise(F.ceil(F.col("size") / (2 * CLUSTER_BLOCK)))
-    return (standing.join(sizes, "cluster").withColumn("blocks", blocks.cast("int"))
+    blocks = F.greatest(F.ceil(F.count("*") / HOME_SETS), F.ceil(F.sum("n_shingles") / HOME_SHINGLES)).cast("int")
+    sizes = standing.groupBy("cluster").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
+    return (standing.drop("n_shingles").join(sizes, "cluster")
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("pivot", (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit(1), "node"), F.col("size")) < PIVOTS))
             .drop("size"))
@@ -284,18 +285,24 @@ def open_pairs(rare: DataFrame, components: DataFrame) -> DataFrame:
                .groupBy("cluster").agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
     members = members.join(largest, "cluster").select(
         "node", "component", (F.col("component") == F.col("largest")).alias("linked"), "cluster", F.explode("rare").alias("shingle")
-    ).withColumn("key", F.xxhash64("cluster", "shingle")).drop("cluster", "shingle")
+    ).withColumn("key", F.xxhash64("cluster", "shingle")).drop("shingle")
     # Shingles with the same members need only one comparison.
     keys = (members.groupBy("key").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
         F.bit_xor(F.xxhash64("node")).alias("mark"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("mark2"))
         .where("low != high").groupBy("size", "mark", "mark2").agg(F.min("key").alias("key")).select("key"))
-    return paired_blocks(members.join(keys, "key"), "key", CLUSTER_BLOCK, F.col("linked")).select("node", "key", "i", "j")
+    members = members.join(keys, "key").select("cluster", "node", "linked", "key").checkpoint()
+    # Where sets would meet more often by shingle than block by block, blocks of the cluster do.
+    shares = members.groupBy("cluster").agg(F.count("*").alias("shares"), F.countDistinct("node").alias("open"))
+    often = F.col("shares") > F.col("open") * F.ceil(F.col("open") / CLUSTER_BLOCK)
+    members = members.join(shares, "cluster").select(
+        "node", "linked", F.when(often, F.xxhash64("cluster")).otherwise(F.col("key")).alias("key")).distinct()
+    return paired_blocks(members, "key", CLUSTER_BLOCK, F.col("linked")).select("node", "key", "i", "j")
 
 
 def confirmed_links(documents: DataFrame, standing: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that span the components of each cluster.  ``standing`` names a
-    document (``doc_id``) for each ``node`` of a ``cluster``."""
+    document (``doc_id``) of ``n_shingles`` for each ``node`` of a ``cluster``."""
 
     def sets(rows: DataFrame) -> DataFrame:
         carried = [f for f in rows.schema if f.name not in ("doc_id", "node")]
@@ -333,7 +340,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = own.select("doc_id", F.xxhash64("text").alias("mark"), "text").mapInArrow(sketch_batches, SKETCH).checkpoint()
     nodes = (sketches.where("node is not null and doc_id is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("least_id"), F.min("signature").alias("signature"))).checkpoint()
+             .agg(F.min("doc_id").alias("least_id"), F.min("signature").alias("signature"),
+                  F.max("n_shingles").alias("n_shingles"))).checkpoint()
 
     keys = (nodes.select("node", "signature").mapInArrow(index_keys, "node binary, keys array<long>")
             .select("node", F.explode("keys").alias("key")))
@@ -343,7 +351,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     clusters = connected_components(candidates, "a", "b").select(
         F.col("vertex").alias("node"), F.col("component").alias("cluster"))
 
-    standing = nodes.join(clusters, "node").select(F.col("least_id").alias("doc_id"), "node", "cluster")
+    standing = nodes.join(clusters, "node").select(F.col("least_id").alias("doc_id"), "node", "cluster", "n_shingles")
     components = connected_components(confirmed_links(own, standing, percent), "a", "b").withColumnRenamed("vertex", "node").join(
         nodes.select("node", "least_id"), "node")
     least = components.groupBy("component").agg(F.min("least_id").alias("component_id"))

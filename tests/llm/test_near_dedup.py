@@ -45,6 +45,7 @@ def edited(rng, words, edits):
 
 def test_components_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "CLUSTER_BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "HOME_SETS", 8)
     monkeypatch.setattr(near_dedup, "PIVOTS", 2)
     monkeypatch.setattr(near_dedup, "KEY_BLOCK", 8)
     rng = random.Random(5)
@@ -66,7 +67,7 @@ def test_components_match_all_pairs(spark, monkeypatch):
 
 
 def test_pages_of_one_template_are_compared_about_once(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCK", 16)
+    monkeypatch.setattr(near_dedup, "HOME_SETS", 32)
     rng, met = random.Random(3), []
     frame = [f"w{rng.randrange(10 ** 6)}" for _ in range(140)]  # made-up pages, 70 percent alike, and some close copies
     rows = [(k, " ".join(frame + [f"x{rng.randrange(10 ** 6)}" for _ in range(28)])) for k in range(600)]
