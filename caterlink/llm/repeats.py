@@ -1,8 +1,9 @@
 """Removing long byte strings that an earlier document already has.
 
-The strings are found as in a blockwise suffix sort with a sample cover: only
-suffixes at sampled positions are sorted, one bucket of them at a time, and any
-other string is settled by its nearest sampled position.  The sample must hit two
+The work is laid out like a blockwise suffix sort with a sample cover, but sorts
+fingerprints instead of suffixes and needs no ranks: only strings at sampled
+positions are sorted, one bucket of them at a time, and any other string is
+settled by its nearest sampled position.  The sample must hit two
 equal strings at the same place.  A residue cover does that with one position in
 seven; here the content picks them (the 19 bytes with the least fingerprint in
 each 50-byte window), which takes one position in 16.
