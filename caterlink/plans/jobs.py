@@ -14,6 +14,8 @@ through ``deliver_in_batches``, with the same keys, outcomes and failure handlin
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,12 @@ from caterlink.plans.corrections import store_tables
 from caterlink.plans import merges as merge_plan
 from caterlink.plans import sales as sales_plan
 from caterlink.schemas import ALL_TABLES, TABLE_DDL
+from caterlink.sources.incremental import changed_since
 from caterlink.sources.tables import Tables
 from caterlink.sources.tables import load_star_schema as _load_star_schema
 
 AS_OF = "2025-07-01 12:00:00"
+SALES_FEED = "catering_sales_sync"       # job whose checkpoint the sales feed keeps
 RECOVERED_SALES = "recovered sales"     # ledger entries that the member-number job sends again
 MERGE_PROCESS_ID = 1802                 # audit process id of the merge job
 
@@ -176,22 +180,67 @@ def catering_sales_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
     t = store_tables(spark, root, store)
 
     def body(last):
-        rows = sale_ops.catering_sales_by_date(t.cafe_orders, t.cafes, t.members, t.wh_codes,
-                                               last or since, start, end)
-        written = {}
-        if send is None:
-            written["opportunities"], outcomes = push_sales(store, rows, as_of)
-        else:
-            outcomes = deliver_sales(rows, send).checkpoint()
-        ledger, _ = state.update_error_ledger(_table(store, "error_ledger", state.LEDGER_SCHEMA),
-                                              outcomes, "sales", as_of)
-        return {"error_ledger": ledger, "sales_sync_outcomes": outcomes.select(
-            F.col("key").alias("ccd_sales_number"), "action", "success")}, written
+        return send_sales(store, sale_ops.catering_sales_by_date(
+            t.cafe_orders, t.cafes, t.members, t.wh_codes, last or since, start, end), as_of, send)[:2]
 
-    state.run_incremental(store, "catering_sales_sync", lambda: _data_clock(t), body)
+    state.run_incremental(store, SALES_FEED, lambda: _data_clock(t), body)
     return store.read("sales_sync_outcomes")
 
 
+def send_sales(store: SnapshotStore, rows: DataFrame, as_of, send: Sender | None = None):
+    """Send sale records and keep failures in the ledger.  Returns the tables and the
+    partitions that the run has to commit, and the outcomes."""
+    written = {}
+    if send is None:
+        written["opportunities"], outcomes = push_sales(store, rows, as_of)
+    else:
+        outcomes = deliver_sales(rows, send).checkpoint()
+    ledger, _ = state.update_error_ledger(_table(store, "error_ledger", state.LEDGER_SCHEMA),
+                                          outcomes, "sales", as_of)
+    return {"error_ledger": ledger, "sales_sync_outcomes": outcomes.select(
+        F.col("key").alias("ccd_sales_number"), "action", "success")}, written, outcomes
+
+
+def sales_sync_catch_up(spark: SparkSession, root: str, since=sales_plan.SINCE, days: int = 30,
+                        start=sales_plan.START, end=sales_plan.END,
+                        store: SnapshotStore | None = None) -> DataFrame:
+    """Make up for the daily sales runs that an outage kept from starting.
+
+    One run for each midnight after ``since``, in order, sends what had changed by then.
+    Each commits its checkpoint, so a catch-up that stops goes on with the first run that
+    is missing, and the daily feed goes on after the last.  The sales of all missing runs
+    are extracted once.  Returns for each run how many sales it sent, how many of them the
+    run before had sent too, and what became of them.
+    """
+    store = _store(spark, root, store, "sales-catch-up")
+    t = store_tables(spark, root, store)
+    first = as_timestamp(since)
+    last = max(first, state.last_run(store, SALES_FEED) or first)
+    missing = [at for at in (first + timedelta(days=n + 1) for n in range(days)) if at > last]
+    if missing:
+        changed = changed_since(t.cafe_orders, "update_dttm", last, missing[-1])
+        sold = sale_ops.eligible_orders(changed, t.cafes, t.members, t.wh_codes, start, end)
+        sold = sold.select(*sale_ops.sale_columns(sold), "update_dttm").checkpoint()
+    for at in missing:
+        def body(before):
+            before = before or first
+            rows = changed_since(sold, "update_dttm", before, at)
+            tables, written, outcomes = send_sales(store, rows.drop("update_dttm"), at)
+            again = rows.where(F.col("update_dttm") <= F.lit(before)).select(
+                number_to_text("transaction_num").alias("key"), F.lit(True).alias("again")).distinct()
+            count = lambda action: F.count_if(F.col("action") == action)
+            counts = outcomes.join(again, "key", "left").agg(
+                F.count("*").alias("extracted"), F.count("again").alias("repeated"),
+                count("insert").alias("inserted"), count("update").alias("updated"), count("fail").alias("failed"))
+            day = int(f"{at:%Y%m%d}")
+            written["sales_sync_runs"] = ("run_day", [day], counts.select(
+                F.lit(at).alias("run_at"), F.lit(before).alias("since"), "*", F.lit(day).alias("run_day")))
+            return tables, written
+
+        state.run_incremental(store, SALES_FEED, lambda: at, body)
+    return store.read("sales_sync_runs").drop("run_day")
+
+
 def member_number_sync(spark: SparkSession, root: str, since=sales_plan.SINCE,
                        start=sales_plan.START, end=sales_plan.END, as_of=AS_OF,
                        store: SnapshotStore | None = None,
@@ -419,6 +468,21 @@ SELECT keys.k AS ccd_sales_number,
        (m.n IS NULL OR m.n = 1) AS success
 FROM keys LEFT JOIN m USING (k)"""
 
+SALES_SYNC_CATCH_UP_SQL = f"""
+WITH runs AS (SELECT run_at, run_at - INTERVAL 1 DAY AS since
+              FROM generate_series(TIMESTAMP '2025-06-02', TIMESTAMP '2025-07-01', INTERVAL 1 DAY) r(run_at)),
+sent AS (SELECT run_at, s.transaction_num AS sale, bool_or(s.update_dttm <= since) AS again
+         FROM ({sales_plan.CATERING_SALES_BY_DATE_SQL.replace("SELECT", "SELECT o.update_dttm,", 1)}) s
+         JOIN runs ON s.update_dttm BETWEEN since - INTERVAL 1 HOUR AND run_at GROUP BY ALL),
+held AS (SELECT trim(ccd_sales_number) AS k, count(*) AS n FROM opportunities GROUP BY 1),
+done AS (SELECT sent.*, CASE WHEN n > 1 THEN 'fail' WHEN n = 1 THEN 'update'
+           WHEN run_at = min(run_at) OVER (PARTITION BY sale) THEN 'insert' ELSE 'update' END AS action
+         FROM sent LEFT JOIN held ON k = CAST(sale AS VARCHAR))
+SELECT runs.run_at, since, count(sale) AS extracted, count(*) FILTER (WHERE again) AS repeated,
+       count(*) FILTER (WHERE action = 'insert') AS inserted, count(*) FILTER (WHERE action = 'update') AS updated,
+       count(*) FILTER (WHERE action = 'fail') AS failed
+FROM runs LEFT JOIN done USING (run_at) GROUP BY ALL"""
+
 CAFE_FEED_SYNC_SQL = f"""
 WITH s AS ({cafe_plan.CAFE_DATA_SQL}),
 keys AS (SELECT DISTINCT CAST(cafe_nbr AS VARCHAR) AS k FROM s),

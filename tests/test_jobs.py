@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from caterlink.operators.snapshots import SnapshotStore
 from caterlink.plans import compare, corrections, jobs, sales
@@ -41,3 +42,28 @@ def test_daily_cycle_sends_corrected_customers(spark, workdir, scale, request):
         assert row.cust_acct == (customers[0] if len(customers) == 1 else None)
         assert row.corrected == (sale in recovered) and row.success == (row.action != "fail")
     assert all(found[sale].action != "insert" for sale in recovered)      # the first job sent them
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_catch_up_goes_on_after_a_stop(spark, workdir, scale, request, monkeypatch):
+    root = request.getfixturevalue(scale)
+    send, runs = jobs.send_sales, []
+
+    def stops_once(store, rows, as_of):
+        runs.append(as_of)
+        if len(runs) == 4:
+            raise ConnectionError("the CRM is away")
+        return send(store, rows, as_of)
+
+    monkeypatch.setattr(jobs, "send_sales", stops_once)
+    store = SnapshotStore(spark, workdir, base=root)
+    with pytest.raises(ConnectionError):
+        jobs.sales_sync_catch_up(spark, root, days=6, store=store)
+    assert store.read("sales_sync_runs").count() == 3
+    first_runs = f"SELECT * FROM ({jobs.SALES_SYNC_CATCH_UP_SQL}) WHERE run_at <= TIMESTAMP '2025-06-07'"
+    assert_same(jobs.sales_sync_catch_up(spark, root, days=6, store=store), root, first_runs)
+    assert len(runs) == 7 and runs[3] == runs[4] and runs[:4] + runs[5:] == sorted(set(runs))
+    numbers = store.read("opportunities").groupBy(F.trim("ccd_sales_number").alias("k")).count()
+    before = SnapshotStore(spark, f"{workdir}/none", base=root).read("opportunities")
+    assert numbers.where("k is not null and count > 1").count() == before.groupBy(
+        F.trim("ccd_sales_number").alias("k")).count().where("k is not null and count > 1").count()
