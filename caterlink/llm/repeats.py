@@ -13,7 +13,8 @@ each 50-byte window), which takes one position in 16.
    an earlier document has is removed.
 2. Regions that share the sampled bytes with an earlier document but differ
    elsewhere are the long ties.  Their texts are fetched, and their windows
-   compared one by one.
+   compared one by one.  Around bytes that very many documents have, each window is
+   instead looked up in a table of the first document that has it.
 3. The removed stretches go back to their documents.
 """
 
@@ -34,6 +35,9 @@ BUCKET_BYTES = 4 << 20
 FLUSH_REGIONS = 1 << 19
 #: More different regions than this around the same sampled bytes are dealt by window.
 WIDE = 256
+#: So are those of which one flush already holds more than this.  They skip the bucket.
+CROWDED = 64
+PIECE_REGIONS = 1 << 16
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,9 +91,25 @@ def unpack(data: bytes, count: int) -> list[np.ndarray]:
     return [np.cumsum(out[0]), *out[1:]]
 
 
+def crowded_regions(sampled: np.ndarray, doc: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Regions whose sampled bytes are in more than ``CROWDED`` different regions
+    (``differ`` has one of each) of several documents, and one of them for each such string."""
+    order = differ[np.argsort(sampled[differ], kind="stable")]
+    at = np.flatnonzero(np.diff(sampled[order], prepend=~sampled[order[:1]]))
+    many = np.diff(at, append=len(order)) > CROWDED
+    many &= np.minimum.reduceat(doc[order], at) < np.maximum.reduceat(doc[order], at)
+    signs = order[at[many]]
+    return np.isin(sampled, sampled[signs]), signs
+
+
+FOUND_BEFORE, WIDE_TIE = b"", b"w"  # instead of sort keys
+
+
 def scan(buckets: int) -> Callable:
     """Regions by bucket.  Of equal regions in a flush only that of the earliest
-    document is sent to be sorted; the others are sent as found."""
+    document is sent to be sorted.  The others are sent as found, and crowded ones as
+    wide ties; neither needs sorting, so they go to any bucket.  A sign, a region without
+    windows, tells the bucket of the sampled bytes that these are crowded."""
 
     def flush(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         sampled, whole, doc, mark, start, windows = (np.concatenate(c) for c in zip(*held))
@@ -99,14 +119,23 @@ def scan(buckets: int) -> Callable:
         first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
         known = np.zeros(len(order), bool)
         known[order] = doc[order] > doc[first]
-        bucket = (sampled & np.uint64(0xFFFFFF)).astype(np.int64) % buckets
-        order = np.lexsort((known, bucket))
-        edges = np.flatnonzero(np.diff(bucket[order] * 2 + known[order], prepend=-1, append=-1))
+        crowded, signs = crowded_regions(sampled, doc, order[~same])
+        fields = doc, mark, start, windows
         rows = []
+        for kind, some in ((FOUND_BEFORE, known), (WIDE_TIE, crowded & ~known)):
+            some = np.flatnonzero(some)
+            for k in range(0, len(some), PIECE_REGIONS):
+                part = some[k:k + PIECE_REGIONS]
+                rows.append(((int(doc[part[0]]) + len(rows)) % buckets, len(part), kind, pack([f[part] for f in fields])))
+        left = np.concatenate([np.flatnonzero(~known & ~crowded), signs])
+        sampled, whole, doc, mark, start, windows = (f[left] for f in (sampled, whole, *fields))
+        windows[len(left) - len(signs):] = 0
+        bucket = (sampled & np.uint64(0xFFFFFF)).astype(np.int64) % buckets
+        order = np.argsort(bucket, kind="stable")
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
-            part = np.sort(order[a:b])
-            keys = b"" if known[part[0]] else (
-                np.ascontiguousarray(sampled[part]).view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() + whole[part].tobytes())
+            part = order[a:b]
+            keys = np.ascontiguousarray(sampled[part]).view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() + whole[part].tobytes()
             rows.append((int(bucket[part[0]]), b - a, keys, pack([doc[part], mark[part], start[part], windows[part]])))
         yield pa.RecordBatch.from_arrays([
             pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
@@ -135,16 +164,18 @@ FOUND = "doc_id long, mark long, start long, stop long, tie long, wide boolean"
 
 def sort_bucket(bucket: pa.Table) -> pa.Table:
     """Stretches an earlier document has (``tie`` is null), and long ties."""
-    known, sampled, whole, fields = [], [], [], []
+    ready, sampled, whole, fields = [], [], [], []
     for count, keys, packed in zip(*(bucket.column(c).to_pylist() for c in ("count", "keys", "fields"))):
-        (fields if keys else known).append(unpack(packed, count))
-        if keys:
-            wide = np.zeros((count, 8), np.uint8)
-            wide[:, 3:] = np.frombuffer(keys, np.uint8, 5 * count).reshape(-1, 5)
-            sampled.append(wide.view(np.uint64).ravel())
-            whole.append(np.frombuffer(keys, np.uint64, offset=5 * count))
-    out = [np.concatenate(c) for c in zip(*known)] if known else [np.empty(0, t) for t in FIELDS]
-    tie, is_wide = np.full(len(out[0]), -1), np.zeros(len(out[0]), bool)
+        if keys in (FOUND_BEFORE, WIDE_TIE):
+            ready.append([*unpack(packed, count), np.full(count, -1 if keys == FOUND_BEFORE else 0), np.full(count, keys == WIDE_TIE)])
+            continue
+        fields.append(unpack(packed, count))
+        wide = np.zeros((count, 8), np.uint8)
+        wide[:, 3:] = np.frombuffer(keys, np.uint8, 5 * count).reshape(-1, 5)
+        sampled.append(wide.view(np.uint64).ravel())
+        whole.append(np.frombuffer(keys, np.uint64, offset=5 * count))
+    *out, tie, is_wide = ([np.concatenate(c) for c in zip(*ready)] if ready
+                          else [np.empty(0, t) for t in (*FIELDS, np.int64, bool)])
     if fields:
         sampled, whole = np.concatenate(sampled), np.concatenate(whole)
         fields = [np.concatenate(c) for c in zip(*fields)]
@@ -158,18 +189,19 @@ def sort_bucket(bucket: pa.Table) -> pa.Table:
         kinds = np.bincount(gram[new_region])[gram]
         at = np.flatnonzero(new_gram)
         docs = (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at))[gram]
-        tied = ~repeated & (kinds > 1) & docs
-        kept = repeated | tied
+        crowded = np.logical_or.reduceat(fields[3] == 0, at)[gram]
+        tied = ~repeated & (kinds > 1) & docs | ~repeated & crowded
+        kept = (repeated | tied) & (fields[3] > 0)
         out = [np.concatenate([a, b[kept]]) for a, b in zip(out, fields)]
         tie = np.concatenate([tie, np.where(tied, (sampled >> np.uint64(1)).astype(np.int64), -1)[kept]])
-        is_wide = np.concatenate([is_wide, (kinds > WIDE)[kept]])
+        is_wide = np.concatenate([is_wide, (crowded | (kinds > WIDE))[kept]])
     doc, mark, start, windows = (f.astype(np.int64) for f in out)
     return pa.table({"doc_id": doc, "mark": mark, "start": start, "stop": start + windows + WIDTH - 1,
                      "tie": pa.array(tie, mask=tie < 0), "wide": is_wide})
 
 
 def cut_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of tied regions; those of wide ties window by window."""
+    """The bytes of tied regions; of wide ties each window's fingerprint as ``tie``."""
     for batch in batches:
         out = []
         for doc, mark, packed, size, ties in zip(*(c.to_pylist() for c in batch.columns)):
@@ -178,7 +210,7 @@ def cut_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, stop = t["start"], t["stop"]
                 if t["wide"]:
                     grams = RangeHash(np.frombuffer(text[start:stop], np.uint8)).windows(WIDTH)
-                    out += [(doc, mark, start + k, text[start + k:start + k + WIDTH], int(g >> np.uint64(1)))
+                    out += [(doc, mark, start + k, None, int(g >> np.uint64(1)))
                             for k, g in enumerate(grams)]
                 else:
                     out.append((doc, mark, start, text[start:stop], t["tie"]))
@@ -280,11 +312,16 @@ def remove_repeats(documents: DataFrame, carry: bool = False) -> DataFrame:
     texts = rows.mapInArrow(squeeze, packed + own)
     ties = (found.where("tie is not null").groupBy("doc_id", "mark")
             .agg(F.collect_list(F.struct("start", "stop", "tie", "wide")).alias("ties")))
-    settled = (rows.select("doc_id", "mark", "text").mapInArrow(squeeze, packed).join(ties, ["doc_id", "mark"]).mapInArrow(
-        cut_ties, "doc_id long, mark long, start long, bytes binary, tie long")
-        .groupBy(F.pmod(F.xxhash64("tie"), F.lit(buckets)))
-        .applyInArrow(settle_ties, "doc_id long, mark long, start long, stop long"))
-    spans = (found.where("tie is null").select("doc_id", "mark", "start", "stop").unionByName(settled)
+    cut = (rows.select("doc_id", "mark", "text").mapInArrow(squeeze, packed).join(ties, ["doc_id", "mark"]).mapInArrow(
+        cut_ties, "doc_id long, mark long, start long, bytes binary, tie long")).checkpoint()
+    settled = (cut.where("bytes is not null").groupBy(F.pmod(F.xxhash64("tie"), F.lit(buckets)))
+               .applyInArrow(settle_ties, "doc_id long, mark long, start long, stop long"))
+    # A window on every page is one row here, so joining it back needs no task of its own.
+    windows = cut.where("bytes is null")
+    earliest = windows.groupBy("tie").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = windows.join(earliest, "tie").where("doc_id > first").select(
+        "doc_id", "mark", "start", (F.col("start") + WIDTH).alias("stop"))
+    spans = (found.where("tie is null").select("doc_id", "mark", "start", "stop").unionByName(settled).unionByName(shared)
              .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     return texts.join(spans, ["doc_id", "mark"], "left").select(

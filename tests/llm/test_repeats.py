@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from caterlink.llm import repeats
 
 
@@ -43,11 +45,23 @@ def test_removed_bytes_match_every_window(spark, monkeypatch):
              (20_006, "another text under the same id " + passages[3]), (-5, passages[4])]
     rng.shuffle(rows)
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as mark", "2 as tie")
-    for wide in (repeats.WIDE, 1):
+    for wide, crowded in ((repeats.WIDE, repeats.CROWDED), (1, repeats.CROWDED), (repeats.WIDE, 1), (repeats.WIDE, 2)):
         monkeypatch.setattr(repeats, "WIDE", wide)
+        monkeypatch.setattr(repeats, "CROWDED", crowded)
         found = repeats.remove_repeats(frame).collect()
         assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == brute_force(rows)
 
 
+def test_a_footer_on_every_page_fills_no_bucket():
+    rng = random.Random(4)
+    footer = " All rights reserved. Printed on recycled paper by the makers of this page. "
+    texts = [f"{rng.random()} {rng.random()} {rng.random()}{footer}{rng.random()} {rng.random()} {rng.random()}" for _ in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array([0] * 3000), pa.array(texts)], names=["doc_id", "mark", "text"])
+    sent = [row for out in repeats.scan(1 << 20)(iter([batch])) for row in out.to_pylist()]
+    sorted_here = [row["count"] for row in sent if row["keys"] not in (repeats.FOUND_BEFORE, repeats.WIDE_TIE)]
+    assert max(sorted_here) <= repeats.CROWDED + 1
+    assert sum(row["count"] for row in sent if row["keys"] == repeats.WIDE_TIE) >= 2 * 3000
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
