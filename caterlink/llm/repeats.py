@@ -201,7 +201,7 @@ def sort_bucket(bucket: pa.Table) -> pa.Table:
 
 
 def cut_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of tied regions; of wide ties each window's fingerprint as ``tie``."""
+    """The bytes of tied regions; of wide ties the fingerprints of their windows."""
     for batch in batches:
         out = []
         for doc, mark, packed, size, ties in zip(*(c.to_pylist() for c in batch.columns)):
@@ -210,14 +210,13 @@ def cut_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, stop = t["start"], t["stop"]
                 if t["wide"]:
                     grams = RangeHash(np.frombuffer(text[start:stop], np.uint8)).windows(WIDTH)
-                    out += [(doc, mark, start + k, None, int(g >> np.uint64(1)))
-                            for k, g in enumerate(grams)]
+                    out.append((doc, mark, start, None, None, grams.view(np.int64)))
                 else:
-                    out.append((doc, mark, start, text[start:stop], t["tie"]))
-        columns = zip(*out) if out else ((),) * 5
-        yield pa.RecordBatch.from_arrays([
-            pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
-            names=["doc_id", "mark", "start", "bytes", "tie"])
+                    out.append((doc, mark, start, text[start:stop], t["tie"], None))
+        columns = zip(*out) if out else ((),) * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
+            pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())))],
+            names=["doc_id", "mark", "start", "bytes", "tie", "windows"])
 
 
 def settle_ties(bucket: pa.Table) -> pa.Table:
@@ -313,14 +312,14 @@ def remove_repeats(documents: DataFrame, carry: bool = False) -> DataFrame:
     ties = (found.where("tie is not null").groupBy("doc_id", "mark")
             .agg(F.collect_list(F.struct("start", "stop", "tie", "wide")).alias("ties")))
     cut = (rows.select("doc_id", "mark", "text").mapInArrow(squeeze, packed).join(ties, ["doc_id", "mark"]).mapInArrow(
-        cut_ties, "doc_id long, mark long, start long, bytes binary, tie long")).checkpoint()
+        cut_ties, "doc_id long, mark long, start long, bytes binary, tie long, windows array<long>")).checkpoint()
     settled = (cut.where("bytes is not null").groupBy(F.pmod(F.xxhash64("tie"), F.lit(buckets)))
                .applyInArrow(settle_ties, "doc_id long, mark long, start long, stop long"))
     # A window on every page is one row here, so joining it back needs no task of its own.
-    windows = cut.where("bytes is null")
-    earliest = windows.groupBy("tie").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = windows.join(earliest, "tie").where("doc_id > first").select(
-        "doc_id", "mark", "start", (F.col("start") + WIDTH).alias("stop"))
+    windows = cut.where("windows is not null").select("doc_id", "mark", "start", F.posexplode("windows").alias("at", "window"))
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = windows.join(earliest, "window").where("doc_id > first").select(
+        "doc_id", "mark", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + WIDTH).alias("stop"))
     spans = (found.where("tie is null").select("doc_id", "mark", "start", "stop").unionByName(settled).unionByName(shared)
              .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
