@@ -13,7 +13,8 @@ each 50-byte window), which takes one position in 16.
    an earlier document has is removed.
 2. Regions that share the sampled bytes with an earlier document but differ
    elsewhere are the long ties.  Their texts are fetched, and their windows
-   compared one by one.
+   compared one by one.  Where very many regions tie, their windows are dealt
+   singly, and a task first settles those that it can itself.
 3. The removed stretches go back to their documents.
 """
 
@@ -24,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -32,8 +34,21 @@ from .texts import RangeHash, Texts, text_slices
 WIDTH, SAMPLED = 50, 19
 BUCKET_BYTES = 4 << 20
 FLUSH_REGIONS = 1 << 19
+#: Stretches settled by a scan are handed on in parts of this many.
+KNOWN_REGIONS = 1 << 12
 #: More different regions than this around the same sampled bytes are dealt by window.
-WIDE = 256
+#: Up to here, a task holds some 30 windows for each.
+WIDE = 1 << 14
+#: Regions of wide ties whose windows are compared before they are dealt.
+WIDE_REGIONS = 1 << 16
+BATCH_ROWS = 1 << 10
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, as each may be a long text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -89,7 +104,8 @@ def unpack(data: bytes, count: int) -> list[np.ndarray]:
 
 def scan(buckets: int) -> Callable:
     """Regions by bucket.  Of equal regions in a flush only that of the earliest
-    document is sent to be sorted; the others are sent as found."""
+    document is sent to be sorted; the others are sent as found, spread over all
+    buckets."""
 
     def flush(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         sampled, whole, doc, mark, start, windows = (np.concatenate(c) for c in zip(*held))
@@ -100,6 +116,7 @@ def scan(buckets: int) -> Callable:
         known = np.zeros(len(order), bool)
         known[order] = doc[order] > doc[first]
         bucket = (sampled & np.uint64(0xFFFFFF)).astype(np.int64) % buckets
+        bucket[known] = (np.arange(known.sum()) // KNOWN_REGIONS + bucket[0]) % buckets
         order = np.lexsort((known, bucket))
         edges = np.flatnonzero(np.diff(bucket[order] * 2 + known[order], prepend=-1, append=-1))
         rows = []
@@ -168,59 +185,106 @@ def sort_bucket(bucket: pa.Table) -> pa.Table:
                      "tie": pa.array(tie, mask=tie < 0), "wide": is_wide})
 
 
+def window_grams(regions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fingerprint of each window, its region and its place there."""
+    grams, row, place = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for texts in text_slices(regions, 1 << 22):
+        windows = np.maximum(np.diff(texts.bounds) - WIDTH + 1, 0)
+        own = np.repeat(np.arange(len(windows)), windows)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
+        begin = texts.bounds[own] + at
+        grams.append(RangeHash(texts.data).of(begin, begin + WIDTH))
+        row.append(own + texts.first)
+        place.append(at)
+    return np.concatenate(grams), np.concatenate(row), np.concatenate(place)
+
+
+def in_earlier(grams: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id has the same window."""
+    order = np.lexsort((doc, grams))
+    new = np.ones(len(order), bool)
+    new[1:] = grams[order[1:]] != grams[order[:-1]]
+    found = np.zeros(len(order), bool)
+    found[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
+    return found
+
+
+def stretches(doc: np.ndarray, mark: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows joined with their neighbours: document, mark, start and stop."""
+    order = np.lexsort((at, mark, doc))
+    doc, mark, at = doc[order], mark[order], at[order]
+    begins = np.ones(len(at), bool)
+    begins[1:] = (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1]) | (at[1:] > at[:-1] + 1)
+    ends = np.append(begins[1:], True)[:len(at)]
+    return doc[begins], mark[begins], at[begins], at[ends] + WIDTH
+
+
+#: A tied region has its ``bytes``, a single window only its fingerprint (``tie``), and a
+#: settled stretch its ``stop``.
+TIED = "doc_id long, mark long, start long, stop long, bytes binary, tie long"
+
+
+def tied_batch(doc, mark, start, stop=None, regions=None, tie=None) -> pa.RecordBatch:
+    none = lambda kind: pa.nulls(len(doc), kind)
+    return pa.RecordBatch.from_arrays([
+        pa.array(doc, pa.int64()), pa.array(mark, pa.int64()), pa.array(start, pa.int64()),
+        none(pa.int64()) if stop is None else pa.array(stop, pa.int64()),
+        none(pa.binary()) if regions is None else pa.array(regions, pa.binary()), pa.array(tie, pa.int64())],
+        names=["doc_id", "mark", "start", "stop", "bytes", "tie"])
+
+
+def deal_windows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """The windows of wide ties.  Of equal ones only those of the earliest document
+    are left to be compared, so a task gets few however many documents have them."""
+    doc, mark, start, regions = zip(*held)
+    grams, row, place = window_grams(pa.array(regions, pa.binary()))
+    doc, mark, at = np.array(doc)[row], np.array(mark)[row], np.array(start)[row] + place
+    known = in_earlier(grams, doc)
+    settled = stretches(doc[known], mark[known], at[known])
+    yield tied_batch(*settled, tie=settled[0])
+    yield tied_batch(doc[~known], mark[~known], at[~known], tie=grams[~known].view(np.int64))
+
+
 def cut_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of tied regions; those of wide ties window by window."""
-    for batch in batches:
+    held = []
+    for batch in small_batches(batches):
         out = []
         for doc, mark, packed, size, ties in zip(*(c.to_pylist() for c in batch.columns)):
             text = pa.decompress(packed, size, "zstd", asbytes=True)
             for t in ties:
-                start, stop = t["start"], t["stop"]
+                region = doc, mark, t["start"], text[t["start"]:t["stop"]]
                 if t["wide"]:
-                    grams = RangeHash(np.frombuffer(text[start:stop], np.uint8)).windows(WIDTH)
-                    out += [(doc, mark, start + k, text[start + k:start + k + WIDTH], int(g >> np.uint64(1)))
-                            for k, g in enumerate(grams)]
+                    held.append(region)
                 else:
-                    out.append((doc, mark, start, text[start:stop], t["tie"]))
-        columns = zip(*out) if out else ((),) * 5
-        yield pa.RecordBatch.from_arrays([
-            pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
-            names=["doc_id", "mark", "start", "bytes", "tie"])
+                    out.append((*region, t["tie"]))
+            if len(held) >= WIDE_REGIONS:
+                yield from deal_windows(held)
+                held = []
+        if out:
+            doc, mark, start, regions, tie = zip(*out)
+            yield tied_batch(doc, mark, start, regions=regions, tie=tie)
+    if held:
+        yield from deal_windows(held)
 
 
 def settle_ties(bucket: pa.Table) -> pa.Table:
-    """Compare the windows of tied regions."""
-    column = bucket.column("bytes").combine_chunks()
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    doc, mark, start = (bucket.column(c).to_numpy() for c in ("doc_id", "mark", "start"))
-    found = []
-    grams, row, place = [], [], []
-    for texts in text_slices(column, 1 << 22):
-        windows = np.maximum(np.diff(texts.bounds) - WIDTH + 1, 0)
-        own = np.repeat(np.arange(len(windows)), windows)
-        at = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
-        begin = texts.bounds[own] + at
-        grams.append(RangeHash(texts.data).of(begin, begin + WIDTH))
-        row.append(own + texts.first)
-        place.append(at)
-    grams, row, place = np.concatenate(grams), np.concatenate(row), np.concatenate(place)
-    order = np.lexsort((doc[row], grams))
-    grams, row, place = grams[order], row[order], place[order]
-    new = np.concatenate([[True], grams[1:] != grams[:-1]])
-    found = doc[row] > doc[row][new][np.cumsum(new) - 1]
-    row, at = row[found], start[row[found]] + place[found]
-    order = np.lexsort((at, row))  # join neighbouring windows
-    row, at = row[order], at[order]
-    begins = np.ones(len(row), bool)
-    begins[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
-    ends = np.append(begins[1:], True)[:len(row)]
-    return pa.table({"doc_id": doc[row[begins]], "mark": mark[row[begins]], "start": at[begins],
-                     "stop": at[ends] + WIDTH})
+    """Compare the windows of tied regions; settled stretches stay as they are."""
+    settled = bucket.filter(pc.is_valid(bucket["stop"])).select(["doc_id", "mark", "start", "stop"])
+    left = bucket.filter(pc.is_null(bucket["stop"]))
+    single = left.filter(pc.is_null(left["bytes"]))
+    left = left.filter(pc.is_valid(left["bytes"]))
+    grams, row, place = window_grams(left["bytes"].combine_chunks())
+    grams = np.concatenate([grams, single["tie"].to_numpy().view(np.uint64)])
+    doc, mark, at = (np.concatenate([left[c].to_numpy()[row], single[c].to_numpy()]) for c in ("doc_id", "mark", "start"))
+    at[:len(row)] += place
+    found = in_earlier(grams, doc)
+    return pa.concat_tables([settled, pa.table(dict(zip(settled.column_names, stretches(doc[found], mark[found], at[found]))))])
 
 
 def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for a shuffle."""
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([
             batch.column(0), batch.column(1), pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary()),
@@ -229,7 +293,7 @@ def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         out = []
         for doc, packed, size, spans in zip(*(c.to_pylist() for c in batch.columns[:4])):
             text = pa.decompress(packed, size, "zstd", asbytes=True)
@@ -281,7 +345,7 @@ def remove_repeats(documents: DataFrame, carry: bool = False) -> DataFrame:
     ties = (found.where("tie is not null").groupBy("doc_id", "mark")
             .agg(F.collect_list(F.struct("start", "stop", "tie", "wide")).alias("ties")))
     settled = (rows.select("doc_id", "mark", "text").mapInArrow(squeeze, packed).join(ties, ["doc_id", "mark"]).mapInArrow(
-        cut_ties, "doc_id long, mark long, start long, bytes binary, tie long")
+        cut_ties, TIED)
         .groupBy(F.pmod(F.xxhash64("tie"), F.lit(buckets)))
         .applyInArrow(settle_ties, "doc_id long, mark long, start long, stop long"))
     spans = (found.where("tie is null").select("doc_id", "mark", "start", "stop").unionByName(settled)

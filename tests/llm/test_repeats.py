@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from caterlink.llm import repeats
 
 
@@ -51,3 +53,32 @@ def test_removed_bytes_match_every_window(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_string_that_all_documents_share_is_compared_once():
+    # Made-up pages with one footer, each after words of its own.
+    footer = "please read the terms of use before you order from this cafe " * 2
+    texts = [f"{i:08d} {footer}".encode() for i in range(3_000)]
+    ties = [[{"start": 0, "stop": 80, "tie": 7, "wide": True}]] * len(texts)
+    batch = pa.RecordBatch.from_arrays([
+        pa.array(range(len(texts))), pa.array([0] * len(texts)), pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts]),
+        pa.array([len(t) for t in texts]), pa.array(ties)], names=["doc_id", "mark", "packed", "size", "ties"])
+    rows = pa.Table.from_batches(repeats.cut_ties([batch])).to_pylist()
+    left = [r["tie"] for r in rows if r["stop"] is None]
+    assert len(left) == len(set(left))
+    # The footer's windows start behind the number, or at its last digits where these are alike.
+    settled = [r for r in rows if r["stop"] is not None]
+    assert {r["doc_id"] for r in settled} == set(range(1, 3_000)) and {r["stop"] for r in settled} == {80}
+    assert all(texts[r["doc_id"]][r["start"]:80] in b"".join(texts[:r["doc_id"]]) for r in settled[::50])
+
+
+def test_known_regions_are_spread_over_buckets(monkeypatch):
+    monkeypatch.setattr(repeats, "KNOWN_REGIONS", 100)
+    # Made-up copies of one text.
+    text = "all of these pages have the same words on them, and nothing else at all"
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3_000)), pa.array([0] * 3_000), pa.array([text] * 3_000)],
+                                       names=["doc_id", "mark", "text"])
+    known = {}
+    for bucket, count, keys, _ in zip(*pa.Table.from_batches(repeats.scan(10)([batch])).to_pydict().values()):
+        known[bucket] = known.get(bucket, 0) + (0 if keys else count)
+    assert len(known) == 10 and max(known.values()) <= 2 * sum(known.values()) / 10
