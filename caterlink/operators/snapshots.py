@@ -84,8 +84,8 @@ class SnapshotStore:
         return name in self.latest()[1]
 
     def read(self, name: str, parts: list | None = None) -> DataFrame:
-        """A table as last committed.  With ``parts``, replaced partitions that are not
-        among them are left out."""
+        """A table as last committed.  With ``parts``, partitions that are not among them
+        may be left out."""
         entry = self.latest()[1].get(name, {"folder": None})
         live = entry.get("live", {})
         folders = [f for value, f in live.items() if f and (parts is None or value in map(str, parts))]
@@ -106,7 +106,9 @@ class SnapshotStore:
             raise KeyError(f"table {name} has no committed version")
         column = entry.get("column")
         if live:
-            gone = partition_of(whole, column).cast("string").isin(list(live))
+            # Where all the partitions asked for were replaced, no other file is read.
+            gone = (F.lit(True) if parts is not None and {*map(str, parts)} <= {*live} else
+                    partition_of(whole, column).cast("string").isin(list(live)))
             replaced = replaced.drop(column) if column not in whole.columns else replaced
             left = whole.where(~F.coalesce(gone, F.lit(False)))
             whole = left.unionByName(replaced, allowMissingColumns=True)
@@ -117,6 +119,14 @@ class SnapshotStore:
         rows = self.read(name, values)
         return rows.where(partition_of(rows, column).isin(values))
 
+    def divide(self, name: str, column: str, values: list) -> None:
+        """Give partitions folders of their own, with the rows as they are.  Runs that
+        write them again and again then no longer read the rest of the table."""
+        live = self.latest()[1].get(name, {}).get("live", {})
+        values = [v for v in values if str(v) not in live]
+        if values:
+            self.commit({}, {"divided": name}, {name: (column, values, self.read_parts(name, column, values))})
+
     def commit(self, frames: dict[str, DataFrame], meta: dict | None = None,
                partitions: dict[str, tuple[str, list, DataFrame]] | None = None) -> int:
         """Write whole tables and replaced partitions, then make all of them live.

@@ -103,15 +103,20 @@ def upsert_sales(target: DataFrame, rows: DataFrame, as_of):
     return new_target, outcomes.join(payloads, "key", "left")
 
 
+def sale_months(held: DataFrame, rows: DataFrame) -> list[int]:
+    """The months of the CRM's sales that keyed sale records touch: where it holds them,
+    and where they belong."""
+    months = sync.touched_partitions(held, rows, "sale_key", F.trim("ccd_sales_number"), "close_month")
+    new = partition_values(rows.select(F.to_date("transaction_dt").alias("close_date")), "close_month")
+    return sorted({*months, *new})
+
+
 def push_sales(store: SnapshotStore, rows: DataFrame, as_of):
     """Hand sale records to the CRM and upsert them into the months of its sales that
     they touch.  Returns the months as ``SnapshotStore.commit`` takes them, and the
     outcomes of ``upsert_sales``."""
     rows = rows.withColumn("sale_key", number_to_text("transaction_num")).checkpoint()
-    held = store.read("opportunities")
-    months = sync.touched_partitions(held, rows, "sale_key", F.trim("ccd_sales_number"), "close_month")
-    new = partition_values(rows.select(F.to_date("transaction_dt").alias("close_date")), "close_month")
-    months = sorted({*months, *new})
+    months = sale_months(store.read("opportunities"), rows)
     target, outcomes = upsert_sales(store.read_parts("opportunities", "close_month", months),
                                     rows.drop("sale_key"), as_of)
     outcomes = outcomes.checkpoint()
@@ -221,6 +226,8 @@ def sales_sync_catch_up(spark: SparkSession, root: str, since=sales_plan.SINCE,
         changed = changed_since(t.cafe_orders, "update_dttm", last, missing[-1])
         sold = sale_ops.eligible_orders(changed, t.cafes, t.members, t.wh_codes, start, end)
         sold = sold.select(*sale_ops.sale_columns(sold), "update_dttm").checkpoint()
+        store.divide("opportunities", "close_month", sale_months(
+            store.read("opportunities"), sold.withColumn("sale_key", number_to_text("transaction_num"))))
     for at in missing:
         def body(before):
             before = before or first

@@ -327,3 +327,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_divided_partitions_are_read_alone(spark, workdir, sf001):
+    store = SnapshotStore(spark, f"{workdir}/divided", base=sf001)
+    before = sorted(map(str, store.read("opportunities").collect()))
+    months = [202505, 202506]
+    store.divide("opportunities", "close_month", months)
+    assert sorted(map(str, store.read("opportunities").collect())) == before
+    version = store.latest()[0]
+    store.divide("opportunities", "close_month", months)
+    assert store.latest()[0] == version
+    rows = store.read_parts("opportunities", "close_month", months)
+    assert rows.columns == store.read("opportunities").columns
+    assert rows.count() == store.read("opportunities").where("year(close_date) = 2025 and month(close_date) in (5, 6)").count() > 0
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Union" not in plan
