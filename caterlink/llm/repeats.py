@@ -42,6 +42,9 @@ WIDE = 1 << 14
 #: Regions of wide ties whose windows are compared before they are dealt.
 WIDE_REGIONS = 1 << 16
 BATCH_ROWS = 1 << 10
+#: Bytes that are hashed at once, and bytes of tied regions whose windows are compared at
+#: once.  Each takes some 90 bytes of memory meanwhile.
+PART_BYTES = 1 << 18
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +136,7 @@ def scan(buckets: int) -> Callable:
         held, size = [], 0
         for batch in batches:
             docs, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for texts in text_slices(batch.column(2)):
+            for texts in text_slices(batch.column(2), PART_BYTES):
                 sampled, whole, row, start, windows = regions(texts)
                 if len(row):
                     held.append((sampled, whole, docs[texts.first + row], marks[texts.first + row], start, windows))
@@ -188,7 +191,7 @@ def sort_bucket(bucket: pa.Table) -> pa.Table:
 def window_grams(regions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fingerprint of each window, its region and its place there."""
     grams, row, place = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for texts in text_slices(regions, 1 << 22):
+    for texts in text_slices(regions, PART_BYTES):
         windows = np.maximum(np.diff(texts.bounds) - WIDTH + 1, 0)
         own = np.repeat(np.arange(len(windows)), windows)
         at = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -268,18 +271,36 @@ def cut_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from deal_windows(held)
 
 
+def whole_ties(tied: pa.Table) -> Iterator[pa.Table]:
+    """Parts of about ``PART_BYTES`` that split no tie.  Equal windows have the same
+    sampled bytes, so they never lie in different ties."""
+    if not tied.num_rows:
+        return
+    tied = tied.sort_by("tie")
+    tie = tied["tie"].to_numpy()
+    size = np.cumsum(pc.fill_null(pc.binary_length(tied["bytes"]), WIDTH).to_numpy().astype(np.int64))
+    ends = np.append(np.flatnonzero(tie[1:] != tie[:-1]) + 1, len(tie))
+    part = size[ends - 1] // PART_BYTES
+    first = 0
+    for end in ends[np.append(part[1:] != part[:-1], True)]:
+        yield tied.slice(first, end - first)
+        first = end
+
+
 def settle_ties(bucket: pa.Table) -> pa.Table:
     """Compare the windows of tied regions; settled stretches stay as they are."""
-    settled = bucket.filter(pc.is_valid(bucket["stop"])).select(["doc_id", "mark", "start", "stop"])
-    left = bucket.filter(pc.is_null(bucket["stop"]))
-    single = left.filter(pc.is_null(left["bytes"]))
-    left = left.filter(pc.is_valid(left["bytes"]))
-    grams, row, place = window_grams(left["bytes"].combine_chunks())
-    grams = np.concatenate([grams, single["tie"].to_numpy().view(np.uint64)])
-    doc, mark, at = (np.concatenate([left[c].to_numpy()[row], single[c].to_numpy()]) for c in ("doc_id", "mark", "start"))
-    at[:len(row)] += place
-    found = in_earlier(grams, doc)
-    return pa.concat_tables([settled, pa.table(dict(zip(settled.column_names, stretches(doc[found], mark[found], at[found]))))])
+    names = ["doc_id", "mark", "start", "stop"]
+    out = [bucket.filter(pc.is_valid(bucket["stop"])).select(names)]
+    for left in whole_ties(bucket.filter(pc.is_null(bucket["stop"]))):
+        single = left.filter(pc.is_null(left["bytes"]))
+        left = left.filter(pc.is_valid(left["bytes"]))
+        grams, row, place = window_grams(left["bytes"].combine_chunks())
+        grams = np.concatenate([grams, single["tie"].to_numpy().view(np.uint64)])
+        doc, mark, at = (np.concatenate([left[c].to_numpy()[row], single[c].to_numpy()]) for c in names[:3])
+        at[:len(row)] += place
+        found = in_earlier(grams, doc)
+        out.append(pa.table(dict(zip(names, stretches(doc[found], mark[found], at[found])))))
+    return pa.concat_tables(out)
 
 
 def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 
@@ -82,3 +83,19 @@ def test_known_regions_are_spread_over_buckets(monkeypatch):
     for bucket, count, keys, _ in zip(*pa.Table.from_batches(repeats.scan(10)([batch])).to_pydict().values()):
         known[bucket] = known.get(bucket, 0) + (0 if keys else count)
     assert len(known) == 10 and max(known.values()) <= 2 * sum(known.values()) / 10
+
+
+def test_ties_are_compared_in_bounded_parts():
+    # Made-up regions: each tie has one string in two documents, between ends of their own.
+    rng = random.Random(5)
+    shared = [b"%080x" % rng.getrandbits(320) for _ in range(20_000)]
+    docs, ties = list(range(2 * len(shared))), list(range(len(shared))) * 2
+    none = pa.nulls(len(docs), pa.int64())
+    bucket = pa.table({"doc_id": docs, "mark": [0] * len(docs), "start": [100] * len(docs), "stop": none,
+                       "bytes": [end * 10 + s + end * 10 for end in (b"x", b"y") for s in shared], "tie": ties})
+    tracemalloc.start()
+    found = repeats.settle_ties(bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(*found.to_pydict().values())) == [(doc, 0, 110, 190) for doc in docs[len(shared):]]
+    assert peak < 64e6
